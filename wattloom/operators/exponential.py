@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from wattloom.operators.arrow import column_values, in_order
+
 SUMMARY_TYPE = ArrayType(ArrayType(DoubleType()))
 
 
@@ -74,7 +76,7 @@ def summarize_stretches(
     labels = [*stretch_keys, order]
 
     def summarize_group(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(order)
+        rows = in_order(rows, [order])
         summary = [list(summarize(column_values(rows, column), span)) for column, span in means]
         last = rows.select(labels).slice(rows.num_rows - 1)
         return last.append_column("n_rows", [[rows.num_rows]]).append_column("summary", pa.array([summary]))
@@ -104,11 +106,6 @@ def chain_stretches(summaries: DataFrame, keys: Sequence[str], order: Sequence[s
     return by_series.sortWithinPartitions(*keys, *order).mapInArrow(scan, summaries.schema)
 
 
-def column_values(rows: pa.Table, column: str) -> np.ndarray:
-    """A numeric column as floats, with NaN for null."""
-    return rows[column].to_numpy().astype(float, copy=False)
-
-
 def _retained(span: int, nulls: float | np.ndarray) -> float | np.ndarray:
     """The share of the old mean that survives a value which comes after that many null rows."""
     alpha = 2 / (span + 1)

@@ -7,21 +7,23 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.market import AREA
+from wattloom.operators.arrow import in_order
 from wattloom.operators.blocks import number_by_range, overlapping_blocks
 from wattloom.operators.dedupe import first_per_instant
 from wattloom.operators.exponential import Stretch, chain_stretches, summarize_stretches
 from wattloom.operators.joins import join_per_series
 from wattloom.operators.windows import BlockStart, ExponentialMean, Feature, FeatureColumns
-from wattloom.scratch import materialize
+from wattloom.scratch import checkpoint
 
 BLOCK_ROWS_SETTING = "spark.wattloom.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 MAX_LISTED_SERIES = 10_000
+MANY_FEATURES = 32
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -104,7 +106,7 @@ class Series:
 
         def by_join(rows: DataFrame) -> DataFrame:
             facts = rows.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items()))
-            return join_per_series(rows, materialize(facts), self.keys)
+            return join_per_series(rows, checkpoint(facts), self.keys)
 
         return self._apply(by_window, by_join)
 
@@ -149,7 +151,7 @@ class Series:
 
         if means:
             summaries = self._summaries_before_blocks(numbered, means, before)
-            paired = blocks.groupBy(*group).cogroup(summaries.groupBy(*group))
+            paired = _grouped(blocks, group, layout).cogroup(summaries.groupBy(*group))
             featured = paired.applyInArrow(continue_from, StructType([*blocks.schema, *layout.fields]))
         else:
             featured = _add_features(blocks, group, ["_pos"], layout)
@@ -170,10 +172,17 @@ def _add_features(df: DataFrame, group: Sequence[str], order: Sequence[str], lay
         window = Window.partitionBy(*group).orderBy(*order)
         return df.withColumns({feature.name: feature.over(window).cast("double") for feature in layout.features})
     schema = StructType([*df.schema, *layout.fields])
-    return df.groupBy(*group).applyInArrow(lambda rows: _compute(rows, order, layout, {}), schema)
+    return _grouped(df, group, layout).applyInArrow(lambda rows: _compute(rows, order, layout, {}), schema)
+
+
+def _grouped(df: DataFrame, group: Sequence[str], layout: FeatureColumns) -> GroupedData:
+    if group and len(layout.features) > MANY_FEATURES:
+        # Spark would merge partitions by their size before the features multiply it. A stated count prevents that.
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group)
+    return df.groupBy(*group)
 
 
 def _compute(rows: pa.Table, order: Sequence[str], layout: FeatureColumns, earlier: Mapping[str, Stretch]) -> pa.Table:
-    rows = rows.sort_by([(column, "ascending") for column in order])
+    rows = in_order(rows, order)
     first_pos = rows["_pos"][0].as_py() if "_pos" in order else 0
     return layout.append_to(rows, BlockStart(first_pos, earlier))

@@ -9,12 +9,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField
 
 from wattloom.market import HORIZON
-from wattloom.operators.exponential import Stretch, column_values, running_mean
+from wattloom.operators.arrow import column_values
+from wattloom.operators.exponential import Stretch, running_mean
 from wattloom.operators.rolling import shifted, sliding_median, sliding_median_estimate, sliding_std
 
 # In rows of an hourly series: the distances of lags and differences, and a day, a week and a fortnight.
@@ -107,6 +108,13 @@ class ExponentialMean(Feature):
         return running_mean(values, self.span, start.earlier.get(self.name, Stretch()))
 
 
+class LatestValue(ExponentialMean, NativeFeature):
+    """An exponential mean of span 1 forgets all but the last value, which lets it cross any number of blocks."""
+
+    def over(self, window: WindowSpec) -> Column:
+        return F.last(self.column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -self.shift))
+
+
 def lags(column: str, distances: Iterable[int] = DISTANCES, shift: int = 1, prefix: str = "") -> list[Feature]:
     """The value `shift + i` rows earlier."""
     return [Offset(f"{prefix or column}_lag_{i}_sh{shift}", column, shift + i) for i in distances]
@@ -135,8 +143,8 @@ def exponential_means(
 
 
 def latest_value(column: str, name: str) -> Feature:
-    """The most recent non-null value, the row's own included: an exponential mean that remembers nothing."""
-    return ExponentialMean(name, column, shift=0, span=1)
+    """The most recent non-null value, the row's own included."""
+    return LatestValue(name, column, shift=0, span=1)
 
 
 def targets(column: str, horizons: Iterable[int] = range(1, HORIZON + 1)) -> list[Feature]:

@@ -17,7 +17,7 @@ from wattloom.operators.enrich import with_holidays, with_tariff
 from wattloom.operators.grid import resample, time_bounds
 from wattloom.operators.scaling import apply_scales, fit_scales
 from wattloom.operators.series import Series
-from wattloom.scratch import materialize
+from wattloom.scratch import checkpoint
 from wattloom.sources import schemas
 from wattloom.sources.inputs import read_input, read_market_inputs
 from wattloom.sources.tables import Warehouse
@@ -91,8 +91,8 @@ def fit_features(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 267 inputs of the forecaster for every market hour. A row's own price is not among them."""
-    market = materialize(market_hours(*read_market_inputs(spark, data_dir)))
-    state = materialize(learn_state(market))
+    market = checkpoint(market_hours(*read_market_inputs(spark, data_dir)))
+    state = checkpoint(learn_state(market))
     rows = Series.of(market).transform(lambda hours: apply_state(hours, state)).with_features(HISTORY_FEATURES).frame
     calendar = read_input(spark, data_dir, schemas.HOLIDAYS)
     return with_row_features(rows, calendar).selectExpr(*AREA, "ts", *FEATURE_COLUMNS)

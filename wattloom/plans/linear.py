@@ -14,7 +14,7 @@ from wattloom.models.protocol import FIRST_STAGE_OUTPUT, Learner
 from wattloom.models.stacking import Stack, out_of_fold
 from wattloom.operators.folds import origins, with_target_array
 from wattloom.operators.series import Series
-from wattloom.scratch import materialize
+from wattloom.scratch import checkpoint
 from wattloom.session import run_together
 from wattloom.sources import schemas
 from wattloom.sources.inputs import read_input
@@ -53,7 +53,7 @@ def ridge_forecast(
     scored = model.predict(_last_rows(rows.where("price IS NOT NULL")), "prediction")
     run, log = run_together(
         spark,
-        lambda: materialize(log_rows(scored, "prediction", as_of)),
+        lambda: checkpoint(log_rows(scored, "prediction", as_of)),
         lambda: Warehouse(spark, out_dir).adopt(schemas.FORECAST_LOG, read_input(spark, data_dir, schemas.FORECAST_LOG, untouched=True)),
     )
     log.append(run, Batch(f"ridge forecast {as_of.timestamp()}"))

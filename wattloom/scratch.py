@@ -32,6 +32,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like `materialize`, for results that are always read whole, where encoding them by column is wasted."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_shared_root(spark))
+    saved = df.checkpoint()
+    _schedule_removal(Storage(spark, saved._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+    return saved
+
+
 @contextmanager
 def temporary_steps() -> Iterator[None]:
     """Remove what is materialized inside the block when it ends, so that a long-running job leaves no pile."""
