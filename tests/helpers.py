@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from wattloom.market import ZONE
 from wattloom.sources.schemas import TableSpec
+from wattloom.sources.tables import Warehouse
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -52,6 +53,11 @@ def land(data_dir: Path, spec: TableSpec, rows) -> None:
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 
+def written(spark, out_dir: Path, name: str) -> DataFrame:
+    """A table that a job has written."""
+    return Warehouse(spark, out_dir).read(name)
+
+
 def in_utc(table: pa.Table | DataFrame) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     zoned = [pa.types.is_timestamp(field.type) and field.type.tz for field in table.schema]

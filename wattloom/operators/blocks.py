@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.scratch import materialize
+from wattloom.operators.joins import broadcast_if_small
+from wattloom.scratch import checkpoint
 
 
 def number_by_range(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -15,7 +16,7 @@ def number_by_range(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     run is numbered by itself; only the run lengths are then added up per series.
     """
     columns = [*keys, *order]
-    runs = materialize(
+    runs = checkpoint(
         df.repartitionByRange(*columns)
         .sortWithinPartitions(*columns)
         .withColumns({"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
@@ -29,7 +30,7 @@ def number_by_range(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         (F.sum("_rows").over(so_far) - F.col("_rows") - F.col("_first")).alias("_shift"),
         F.sum("_rows").over(whole).alias("_length"),
     )
-    numbered = runs.join(materialize(shifts), [*keys, "_run"])
+    numbered = runs.join(broadcast_if_small(checkpoint(shifts)), [*keys, "_run"])
     return numbered.select(*df.columns, F.expr("_serial + _shift AS _pos"), "_length")
 
 

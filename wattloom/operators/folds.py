@@ -32,11 +32,12 @@ def block_start(block: Column | int, rows: Column, folds: int = FOLDS) -> Column
     return rows - (folds + 1 - F.lit(block)) * F.floor(rows / (folds + 1))
 
 
-def with_blocks(numbered: DataFrame, folds: int = FOLDS) -> DataFrame:
+def with_blocks(numbered: DataFrame, folds: int = FOLDS, gap: int = 0) -> DataFrame:
     """Cut each numbered series into blocks for expanding-window validation.
 
     Blocks 1 to `folds` are equally long and block 0 holds the earliest rest. Fold `j` is tested on
-    `block` j after training on the `n_train` rows before it. Series too short for that drop out.
+    `block` j after training on the first `n_train` rows: all before the block, less the `gap`. Series
+    with fewer rows than blocks drop out.
     """
     rows = F.col("series_rows")
     blocks_behind = F.floor((rows - 1 - F.col("pos")) / F.greatest(F.floor(rows / (folds + 1)), F.lit(1)))
@@ -44,7 +45,7 @@ def with_blocks(numbered: DataFrame, folds: int = FOLDS) -> DataFrame:
     return (
         numbered.where(rows > folds)
         .withColumn("block", F.greatest(folds - blocks_behind, F.lit(0)).cast("int"))
-        .withColumn("n_train", F.when(block > 0, block_start(block, rows, folds)).otherwise(0))
+        .withColumn("n_train", F.greatest(F.when(block > 0, block_start(block, rows, folds) - gap), F.lit(0)))
     )
 
 

@@ -1,4 +1,4 @@
-"""Joining a few facts per series to all of the series' rows."""
+"""Joins whose smaller side grows with the number of series, and so is broadcast only after a count."""
 
 from collections.abc import Sequence
 
@@ -7,18 +7,27 @@ from pyspark.sql import functions as F
 
 from wattloom.market import AREA
 
-MAX_BROADCAST_SERIES = 200_000
+MAX_BROADCAST_ROWS = 200_000
 SALTS = 64
 
 
+def broadcast_if_small(saved: DataFrame) -> DataFrame:
+    """Mark a written or checkpointed table of narrow rows for broadcast, if it has few enough of them."""
+    return F.broadcast(saved) if _is_small(saved) else saved
+
+
 def join_per_series(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = AREA, how: str = "inner") -> DataFrame:
-    """Give each row the columns that `facts`, a written table of a few numbers per series, holds for it.
+    """Give each row the few numbers that `facts`, a written or checkpointed table, holds for its series.
 
-    The facts are counted, and broadcast only if they are few. Beyond that a salt spreads each hot
-    series over many partitions, which adaptive execution splits further if they are still too large.
+    If the facts are too many to broadcast, a salt spreads each hot series over many partitions, which
+    adaptive execution splits further if they are still too large.
     """
-    few = facts.count() <= MAX_BROADCAST_SERIES
-    salts = 1 if few else SALTS
+    small = _is_small(facts)
+    salts = 1 if small else SALTS
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash("ts"), salts))
     salted_facts = facts.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    return salted_rows.join(F.broadcast(salted_facts) if few else salted_facts, [*keys, "_salt"], how).drop("_salt")
+    return salted_rows.join(F.broadcast(salted_facts) if small else salted_facts, [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_small(saved: DataFrame) -> bool:
+    return saved.count() <= MAX_BROADCAST_ROWS

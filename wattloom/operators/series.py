@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ from wattloom.scratch import checkpoint
 BLOCK_ROWS_SETTING = "spark.wattloom.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 MAX_LISTED_SERIES = 10_000
+MIN_PARTITION_ROWS = 10_000
 MANY_FEATURES = 32
 
 Step = Callable[[DataFrame], DataFrame]
@@ -53,25 +54,30 @@ class Series:
         block_rows = int(df.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
         counts = df.selectExpr(f"{fingerprint} AS fingerprint").groupBy("fingerprint").count()
-        too_long = counts.where(f"count > {block_rows}").orderBy("fingerprint").take(MAX_LISTED_SERIES + 1)
+        longest = counts.orderBy(F.desc("count")).take(MAX_LISTED_SERIES)
+        too_long = [f"{key}L" for key, rows in longest if rows > block_rows]
         if not too_long:
             short, long = df, None
-        elif len(too_long) > MAX_LISTED_SERIES or not keys:
+        elif len(too_long) == len(longest):
             short, long = None, df
         else:
-            is_long = F.expr(f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in too_long)})")
+            is_long = F.expr(f"{fingerprint} IN ({', '.join(too_long)})")
             short, long = df.where(~is_long), df.where(is_long)
+
+        if short is not None and keys:
+            # This one shuffle serves all later steps. Its size is stated because they cost far more than
+            # the shuffled bytes suggest, by which Spark would merge partitions.
+            partitions = _shuffle_partitions(df)
+            if len(longest) < MAX_LISTED_SERIES:
+                short_rows = sum(rows for _, rows in longest if rows <= block_rows)
+                partitions = min(partitions, short_rows // MIN_PARTITION_ROWS + 2)
+            short = short.repartition(partitions, *keys)
         return cls(short, long, tuple(keys), tuple(order), block_rows)
 
     @classmethod
     def stored(cls, df: DataFrame, keys: Sequence[str] = AREA) -> Series:
         """The series of a stored table, which keep the row with the lowest `row_id` of each instant."""
-
-        def dedupe(rows: DataFrame) -> DataFrame:
-            return first_per_instant(rows, keys).drop("row_id")
-
-        # For short series a single shuffle by key serves this step and all that follow.
-        return cls.of(df, keys)._apply(lambda rows: dedupe(rows.repartition(*keys) if keys else rows), dedupe)
+        return cls.of(df, keys).transform(lambda rows: first_per_instant(rows, keys).drop("row_id"))
 
     @property
     def frame(self) -> DataFrame:
@@ -143,6 +149,8 @@ class Series:
             numbered = number_by_range(rows, self.keys, self.order)
         blocks = overlapping_blocks(numbered, self.block_rows, before, after)
         group = [*self.keys, "_block"]
+        if len(layout.features) > MANY_FEATURES:
+            blocks = blocks.repartition(_shuffle_partitions(rows), *group)
         means = [feature for feature in layout.features if isinstance(feature, ExponentialMean)]
 
         def continue_from(block: pa.Table, earlier: pa.Table) -> pa.Table:
@@ -151,7 +159,7 @@ class Series:
 
         if means:
             summaries = self._summaries_before_blocks(numbered, means, before)
-            paired = _grouped(blocks, group, layout).cogroup(summaries.groupBy(*group))
+            paired = blocks.groupBy(*group).cogroup(summaries.groupBy(*group))
             featured = paired.applyInArrow(continue_from, StructType([*blocks.schema, *layout.fields]))
         else:
             featured = _add_features(blocks, group, ["_pos"], layout)
@@ -172,14 +180,11 @@ def _add_features(df: DataFrame, group: Sequence[str], order: Sequence[str], lay
         window = Window.partitionBy(*group).orderBy(*order)
         return df.withColumns({feature.name: feature.over(window).cast("double") for feature in layout.features})
     schema = StructType([*df.schema, *layout.fields])
-    return _grouped(df, group, layout).applyInArrow(lambda rows: _compute(rows, order, layout, {}), schema)
+    return df.groupBy(*group).applyInArrow(lambda rows: _compute(rows, order, layout, {}), schema)
 
 
-def _grouped(df: DataFrame, group: Sequence[str], layout: FeatureColumns) -> GroupedData:
-    if group and len(layout.features) > MANY_FEATURES:
-        # Spark would merge partitions by their size before the features multiply it. A stated count prevents that.
-        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group)
-    return df.groupBy(*group)
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _compute(rows: pa.Table, order: Sequence[str], layout: FeatureColumns, earlier: Mapping[str, Stretch]) -> pa.Table:

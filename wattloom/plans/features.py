@@ -12,14 +12,15 @@ from wattloom.market import AREA, HORIZON, WEATHER_MEASURES
 from wattloom.models.features import FEATURE_COLUMNS, HISTORY_FEATURES, apply_state, learn_state, with_row_features
 from wattloom.operators import folds, windows
 from wattloom.operators.assemble import market_hours, with_demand
-from wattloom.operators.dedupe import first_per_instant
 from wattloom.operators.enrich import with_holidays, with_tariff
-from wattloom.operators.grid import resample, time_bounds
+from wattloom.operators.grid import time_bounds
 from wattloom.operators.scaling import apply_scales, fit_scales
 from wattloom.operators.series import Series
+from wattloom.plans.frames import resample_mean
 from wattloom.scratch import checkpoint
+from wattloom.session import run_together
 from wattloom.sources import schemas
-from wattloom.sources.inputs import read_input, read_market_inputs
+from wattloom.sources.inputs import read_holidays, read_input, read_market_inputs
 from wattloom.sources.tables import Warehouse
 
 FORTNIGHT_ROWS = 336
@@ -38,12 +39,12 @@ def regime_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every price row, whether its local date is a national holiday, and which."""
-    return with_holidays(_price_times(spark, data_dir), read_input(spark, data_dir, schemas.HOLIDAYS))
+    return with_holidays(_price_times(spark, data_dir), read_holidays(spark, data_dir))
 
 
 def tariff_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-of-use band of every price row, under the scheme in force on its date."""
-    labelled = with_tariff(_price_times(spark, data_dir), read_input(spark, data_dir, schemas.HOLIDAYS))
+    labelled = with_tariff(_price_times(spark, data_dir), read_holidays(spark, data_dir))
     return labelled.select("row_id", *AREA, "ts", "tariff_period")
 
 
@@ -92,10 +93,10 @@ def fit_features(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 267 inputs of the forecaster for every market hour. A row's own price is not among them."""
     market = checkpoint(market_hours(*read_market_inputs(spark, data_dir)))
-    state = checkpoint(learn_state(market))
-    rows = Series.of(market).transform(lambda hours: apply_state(hours, state)).with_features(HISTORY_FEATURES).frame
-    calendar = read_input(spark, data_dir, schemas.HOLIDAYS)
-    return with_row_features(rows, calendar).selectExpr(*AREA, "ts", *FEATURE_COLUMNS)
+    series, state = run_together(spark, lambda: Series.of(market), lambda: checkpoint(learn_state(market)))
+    calendar = read_holidays(spark, data_dir)
+    dated = series.transform(lambda hours: with_row_features(apply_state(hours, state), calendar))
+    return dated.with_features(HISTORY_FEATURES).frame.selectExpr(*AREA, "ts", *FEATURE_COLUMNS)
 
 
 def lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,7 @@ def long_series_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_aligned_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and targets on the filled hour grid, where an offset means elapsed hours even across gaps."""
-    hourly = resample(first_per_instant(read_input(spark, data_dir, schemas.PRICES)), {"price": F.avg("price")})
+    hourly = resample_mean(spark, data_dir)
     return Series.of(hourly).with_features(windows.lags("price") + windows.targets("price", [1, HORIZON])).frame
 
 

@@ -9,13 +9,14 @@ from wattloom.functions.calendar import CALENDAR_FIELDS, MARKET_REGIMES
 from wattloom.functions.terms import NET_LOAD_FIELDS
 from wattloom.market import AREA, DEFAULT_AS_OF, MARKET_MEASURES
 from wattloom.operators.assemble import recent_hours, with_demand, with_prices
+from wattloom.operators.dedupe import first_per_instant
 from wattloom.operators.enrich import with_calendar, with_net_load
-from wattloom.operators.grid import demand_statistics, resample
+from wattloom.operators.grid import demand_statistics, per_hour, resample
 from wattloom.operators.quality import clean_rows
 from wattloom.operators.series import Series
 from wattloom.scratch import materialize
 from wattloom.sources import schemas
-from wattloom.sources.inputs import read_input, read_market_inputs
+from wattloom.sources.inputs import read_holidays, read_input, read_market_inputs
 from wattloom.sources.loads import set_aside_untimed
 from wattloom.sources.tables import Warehouse
 
@@ -32,6 +33,16 @@ REPORT_COLUMNS = (
 )
 
 
+def bucket_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean demand for each area and hour that has readings."""
+    return per_hour(read_input(spark, data_dir, schemas.DEMAND), {"demand_value": F.avg("demand_value")})
+
+
+def resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored prices as a dense hourly series without repeats, null in the hours that have none."""
+    return resample(first_per_instant(read_input(spark, data_dir, schemas.PRICES)), {"price": F.avg("price")})
+
+
 def resample_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand as a dense hourly series of count, minimum, maximum, mean and deviation."""
     demand = read_input(spark, data_dir, schemas.DEMAND)
@@ -53,7 +64,7 @@ def scoring_frame(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
 def report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete, distinct rows of the market frame with calendar, holiday, net-load and tariff columns."""
     rows = clean_series(market_frame(spark, data_dir)).frame
-    return with_calendar(rows, read_input(spark, data_dir, schemas.HOLIDAYS)).select(*REPORT_COLUMNS)
+    return with_calendar(rows, read_holidays(spark, data_dir)).select(*REPORT_COLUMNS)
 
 
 def market_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,16 @@ from wattloom.plans.common_sql import (
     MARKET_FRAME,
     REPORT_ROWS,
     WEATHER_LIST,
+    dense_hourly_prices,
     hour_grid,
     hourly_demand,
     instant,
 )
 
+MEAN_HOURLY_DEMAND = f"SELECT geo_id, ts, demand_hourly_mean AS demand_value FROM {hourly_demand()}"
+
+DENSE_HOURLY_PRICES = f"SELECT * FROM {dense_hourly_prices(KEPT_PRICES)}"
+
 DENSE_HOURLY_DEMAND = f"""SELECT * REPLACE (coalesce(n, 0) AS n)
     FROM {hour_grid("energy_demand")} LEFT JOIN {hourly_demand()} USING (geo_id, ts)"""
 

@@ -17,7 +17,7 @@ from wattloom.operators.series import Series
 from wattloom.scratch import checkpoint
 from wattloom.session import run_together
 from wattloom.sources import schemas
-from wattloom.sources.inputs import read_input
+from wattloom.sources.inputs import read_input, working_copy
 from wattloom.sources.tables import Batch, Warehouse
 
 
@@ -28,7 +28,7 @@ def ridge_direct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge predictions for each time block from the blocks before it, beside their targets."""
-    predicted = out_of_fold(SeasonalRidge(), origins(_price_rows(spark, data_dir)).frame)
+    predicted = out_of_fold(SeasonalRidge(), _origins(_price_rows(spark, data_dir)))
     return predicted.selectExpr(
         *AREA,
         "ts",
@@ -40,7 +40,7 @@ def oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_backtest(spark: SparkSession, data_dir: str, gap: int = 0) -> DataFrame:
     """The errors of the ridge model on five expanding folds, optionally with a `gap` before each test block."""
-    tested = out_of_fold(SeasonalRidge(), origins(_price_rows(spark, data_dir)).frame, gap=gap)
+    tested = out_of_fold(SeasonalRidge(), _origins(_price_rows(spark, data_dir)), gap=gap)
     return fold_scores(tested.withColumnRenamed("block", "fold"), FIRST_STAGE_OUTPUT).drop("test_start")
 
 
@@ -54,7 +54,7 @@ def ridge_forecast(
     run, log = run_together(
         spark,
         lambda: checkpoint(log_rows(scored, "prediction", as_of)),
-        lambda: Warehouse(spark, out_dir).adopt(schemas.FORECAST_LOG, read_input(spark, data_dir, schemas.FORECAST_LOG, untouched=True)),
+        lambda: working_copy(Warehouse(spark, out_dir), data_dir, schemas.FORECAST_LOG),
     )
     log.append(run, Batch(f"ridge forecast {as_of.timestamp()}"))
     return run
@@ -68,7 +68,7 @@ def stacked_custom(
     If the second stage is a calibration line, its slope and intercept are shown too.
     """
     series = _price_rows(spark, data_dir)
-    model, _ = Stack(first, second).fit(origins(series).frame)
+    model, _ = Stack(first, second).fit(_origins(series))
     scored = model.predict(_last_rows(series.frame), "predicted_price")
     shown = [FIRST_STAGE_OUTPUT, "predicted_price"]
     if isinstance(model.second, CalibrationModel):
@@ -83,5 +83,9 @@ def _price_rows(spark: SparkSession, data_dir: str) -> Series:
     return started.transform(lambda rows: rows.withColumn("trend", trend()).drop("first_ts"))
 
 
+def _origins(prices: Series) -> DataFrame:
+    return checkpoint(origins(prices).frame)
+
+
 def _last_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*AREA).agg(F.max("ts").alias("ts"), F.max_by("trend", "ts").alias("trend"))

@@ -19,7 +19,7 @@ from wattloom.plans.quality import assess_market
 from wattloom.scratch import materialize
 from wattloom.session import run_together
 from wattloom.sources import schemas
-from wattloom.sources.inputs import read_input, read_market_inputs
+from wattloom.sources.inputs import read_holidays, read_input, read_market_inputs
 from wattloom.sources.tables import Warehouse
 
 # Each profile's name, and the calendar fields that give its lines and its horizontal axis.
@@ -33,7 +33,7 @@ DEFAULT_SELECTIONS = {"year": (2024, None), "month": (None, 10), "year_month": (
 def tariff_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """What power costs on average in each area and tariff band, with every hour weighted equally."""
     prices = read_input(spark, data_dir, schemas.PRICES).where("price IS NOT NULL")
-    hours = with_tariff(per_hour(prices, {"price": F.avg("price")}), _holidays(spark, data_dir))
+    hours = with_tariff(per_hour(prices, {"price": F.avg("price")}), read_holidays(spark, data_dir))
     return hours.groupBy(*AREA, "tariff_period").agg(F.count("*").alias("n_hours"), F.avg("price").alias("mean_price"))
 
 
@@ -44,13 +44,13 @@ def ohlc_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ohlc_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price candle for each area and local week, noting the weeks that hold a holiday."""
-    prices = with_holidays(_kept_prices(spark, data_dir), _holidays(spark, data_dir))
+    prices = with_holidays(_kept_prices(spark, data_dir), read_holidays(spark, data_dir))
     return summaries.candles(prices, summaries.week_of())
 
 
 def ohlc_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holiday markers of the daily candle chart."""
-    marked = with_holidays(read_input(spark, data_dir, schemas.PRICES), _holidays(spark, data_dir))
+    marked = with_holidays(read_input(spark, data_dir, schemas.PRICES), read_holidays(spark, data_dir))
     on_holidays = first_per_instant(marked.where("is_national_holiday = 1").drop("holiday_name"))
     return summaries.holiday_markers(summaries.candles(on_holidays, summaries.day_of()))
 
@@ -68,7 +68,7 @@ def bar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price distribution of each area and tariff band: quartiles, whiskers and outliers."""
     prices = Series.stored(read_input(spark, data_dir, schemas.PRICES))
-    labelled = prices.transform(partial(with_tariff, calendar=_holidays(spark, data_dir)))
+    labelled = prices.transform(partial(with_tariff, calendar=read_holidays(spark, data_dir)))
     return summaries.boxes(labelled, ["tariff_period"])
 
 
@@ -87,7 +87,7 @@ def approx_demand_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_tariff_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price quartiles of all areas together, per year and tariff band, to within 0.1% of rank."""
-    labelled = with_tariff(_kept_prices(spark, data_dir), _holidays(spark, data_dir))
+    labelled = with_tariff(_kept_prices(spark, data_dir), read_holidays(spark, data_dir))
     dated = labelled.withColumn("year", F.year(local_date()))
     quartiles = summaries.estimated_quartiles(dated, ["year", "tariff_period"], "price", rank_error=0.001)
     return quartiles.drop("lowest", "highest")
@@ -135,7 +135,7 @@ def dashboard_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     _, reports = run_together(
         spark,
         lambda: warehouse.publish("market_quality", assess_market(warehouse, market)),
-        lambda: _publish_charts(warehouse, _chart_tables(market, _holidays(spark, data_dir), year)),
+        lambda: _publish_charts(warehouse, _chart_tables(market, read_holidays(spark, data_dir), year)),
     )
     return _long_form(reports)
 
@@ -178,7 +178,3 @@ def _long_form(reports: dict[str, DataFrame]) -> DataFrame:
 
 def _kept_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_per_instant(read_input(spark, data_dir, schemas.PRICES))
-
-
-def _holidays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, schemas.HOLIDAYS)

@@ -1,6 +1,7 @@
 """Jobs that reorganise stored series: by period, in time order, without repeats, or from their text form."""
 
 from datetime import datetime
+from functools import partial, reduce
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from wattloom.errors import BadTimestampError, EmptyInputError
 from wattloom.functions.clock import floor_hour, floor_moment, local_date, local_midnight, local_text, local_time
 from wattloom.functions.parsing import parse_stored_time
-from wattloom.market import AREA, HISTORY_DAYS, ZONE
+from wattloom.market import AREA, HISTORY_DAYS, WEATHER_MEASURES, ZONE
 from wattloom.operators.dedupe import first_per_instant
+from wattloom.operators.quality import has_any
 from wattloom.operators.series import Series
+from wattloom.session import run_together
 from wattloom.sources import schemas
-from wattloom.sources.inputs import read_input
+from wattloom.sources.inputs import nan_to_null, read_input, read_untouched
+from wattloom.sources.schemas import TableSpec
 from wattloom.sources.tables import Warehouse
 
 DEFAULT_SCAN_START = datetime(2024, 3, 25, 10, 30, tzinfo=ZoneInfo(ZONE))
@@ -46,6 +50,11 @@ def dedupe_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_per_instant(read_input(spark, data_dir, schemas.DEMAND), count_as="n_rows")
 
 
+def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored weather rows that have at least one measure."""
+    return read_input(spark, data_dir, schemas.WEATHER).where(has_any(WEATHER_MEASURES))
+
+
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instant of every text-stamped row, null where the text is unreadable."""
     rows = read_input(spark, data_dir, schemas.TEXT_SERIES)
@@ -59,21 +68,36 @@ def validate_timestamps(
 
     An empty input is an error, and so is any unreadable time in `strict` mode.
     """
-    rows = read_input(spark, data_dir, schemas.TEXT_SERIES, untouched=True)
-    if rows.isEmpty():
-        raise EmptyInputError(f"{schemas.TEXT_SERIES.name} has no rows to validate.")
-    bad = Warehouse(spark, out_dir).publish("unreadable_times", rows.where(parse_stored_time("ts_text").isNull()))
-    if strict:
-        faults = bad.groupBy("source_table").count().orderBy("source_table").take(MAX_TABLES_IN_MESSAGE)
-        if faults:
-            raise BadTimestampError("Unreadable timestamps: " + ", ".join(f"{n} in {table}" for table, n in faults))
-
+    rows = read_untouched(spark, data_dir, schemas.TEXT_SERIES)
+    bad = _quarantine_unreadable(Warehouse(spark, out_dir), rows, strict)
     series = ["source_table", *AREA]
     sizes = rows.groupBy(*series).agg(F.count("*").alias("n_rows"))
     faults = bad.groupBy(*series).agg(F.count("*").alias("n_bad"), F.min("row_id").alias("first_bad_row_id"))
     return sizes.join(faults, series, "left").fillna({"n_bad": 0}).withColumn("passed", F.col("n_bad") == 0)
 
 
+def import_text_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Move text-stamped history into the typed price and demand tables, and return what these then hold.
+
+    Instants that a table already has are left alone, and rows with unreadable times are quarantined.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    rows = read_untouched(spark, data_dir, schemas.TEXT_SERIES)
+    _quarantine_unreadable(warehouse, rows, strict)
+    parsed = nan_to_null(rows).withColumn("ts", parse_stored_time("ts_text"))
+
+    def move(spec: TableSpec, measure: str) -> DataFrame:
+        own = parsed.where(F.col("source_table") == spec.name).selectExpr("row_id", *AREA, "ts", f"reading AS {measure}")
+        table = warehouse.table(spec)
+        table.append_new(first_per_instant(own), [*AREA, "ts"])
+        return table.read().select(F.lit(spec.name).alias("source_table"), *AREA, "ts", F.col(measure).alias("reading"))
+
+    moves = [partial(move, schemas.PRICES, "price"), partial(move, schemas.DEMAND, "demand_value")]
+    return reduce(DataFrame.union, run_together(spark, *moves))
+
+
 def local_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price row's time on the local clock, floored, as stored text, and with the dates a run derives."""
     day = local_date()
@@ -87,3 +111,13 @@ def local_clock(spark: SparkSession, data_dir: str) -> DataFrame:
         F.date_add(day, 1).alias("forecast_end"),
         F.last_day(day).alias("month_end"),
     )
+
+
+def _quarantine_unreadable(warehouse: Warehouse, rows: DataFrame, strict: bool) -> DataFrame:
+    """Write the rows whose time cannot be read, untouched, to `unreadable_times` and return them."""
+    if rows.isEmpty():
+        raise EmptyInputError(f"{schemas.TEXT_SERIES.name} has no rows.")
+    bad = warehouse.publish("unreadable_times", rows.where(parse_stored_time("ts_text").isNull()))
+    if strict and (faults := bad.groupBy("source_table").count().orderBy("source_table").take(MAX_TABLES_IN_MESSAGE)):
+        raise BadTimestampError("Unreadable timestamps: " + ", ".join(f"{n} in {table}" for table, n in faults))
+    return bad

@@ -1,6 +1,6 @@
 """The results of the table upkeep jobs, stated in DuckDB SQL."""
 
-from wattloom.plans.common_sql import BY_TIME, DEMAND, HOUR, first_stored, instant, local
+from wattloom.plans.common_sql import BY_TIME, DEMAND, HOUR, WEATHER, WEATHER_LIST, first_stored, instant, local
 
 DEMAND_IN_RANGE = f"""SELECT * FROM {DEMAND}
     WHERE ts BETWEEN {instant("'2024-03-25 10:00'")} AND {instant("'2024-12-20 18:00'")}"""
@@ -11,6 +11,8 @@ ORDERED_DEMAND = f"""SELECT row_id, geo_id, row_number() OVER ({BY_TIME}, row_id
 FIRST_READINGS = f"""SELECT geo_id, ts, row_id, demand_value, n_rows
     FROM {first_stored(f"(SELECT *, count(*) OVER (PARTITION BY geo_id, ts) AS n_rows FROM {DEMAND})")}"""
 
+WEATHER_WITH_A_MEASURE = f"SELECT * FROM {WEATHER} WHERE coalesce({WEATHER_LIST}) IS NOT NULL"
+
 _PARSED_ROWS = r"""(SELECT row_id, source_table, geo_id, reading,
         CASE WHEN regexp_full_match(stamp, '\d{9,10}') THEN to_timestamp(CAST(stamp AS BIGINT))
             WHEN part.day != '' THEN TRY_CAST(
@@ -24,6 +26,10 @@ _PARSED_ROWS = r"""(SELECT row_id, source_table, geo_id, reading,
 
 PARSED_TIMES = f"SELECT * EXCLUDE (reading) FROM {_PARSED_ROWS}"
 
+IMPORTED_READINGS = f"""SELECT source_table, geo_id, ts, reading FROM {_PARSED_ROWS}
+    WHERE ts IS NOT NULL AND source_table IN ('energy_prices', 'energy_demand')
+    QUALIFY row_number() OVER (PARTITION BY source_table, geo_id, ts ORDER BY row_id) = 1"""
+
 TIME_VERDICTS = f"""SELECT source_table, geo_id, count(*) AS n_rows, count(*) - count(ts) AS n_bad,
         min(row_id) FILTER (ts IS NULL) AS first_bad_row_id, count(*) = count(ts) AS passed
     FROM {_PARSED_ROWS} GROUP BY 1, 2"""

@@ -23,6 +23,20 @@ SETTINGS = {
     ),
     # Recording the Python call site of every column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One application runs one job, so generated code can be shared and kept for the whole of it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine inputs are small and listing a folder is cheap, so work is cut finer and listed in place.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -30,7 +44,8 @@ MAX_CONCURRENT_JOBS = 8
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one that spark-submit names applies."""
-    builder = SparkSession.builder.appName("wattloom").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("wattloom").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

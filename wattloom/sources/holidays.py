@@ -24,7 +24,7 @@ FIXED_HOLIDAYS = {
 GOOD_FRIDAY = "Viernes Santo"
 
 
-def spanish_holidays(spark: SparkSession, years: Iterable[int]) -> DataFrame:
+def spanish_holidays(spark: SparkSession, years: Iterable[int] = range(2000, 2100)) -> DataFrame:
     """The ten national holidays of each year. Days moved by yearly decree are not included."""
     rows = []
     for year in years:

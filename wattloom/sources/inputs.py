@@ -1,10 +1,22 @@
-"""Readers of the input tables, each of which is a Parquet file or folder named `<table>.parquet`."""
+"""Readers of the input tables.
 
+In a data folder a table is a Parquet file or folder named `<table>.parquet`. If jobs have written a
+table of that name to the same folder, theirs is the current one, so one job's output feeds the next.
+"""
+
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.sources.schemas import DEMAND, PRICES, WEATHER, TableSpec
+from wattloom.sources.holidays import spanish_holidays
+from wattloom.sources.schemas import DEMAND, HOLIDAYS, PRICES, WEATHER, TableSpec
+from wattloom.sources.storage import Storage
+from wattloom.sources.tables import Table, Warehouse
+
+log = logging.getLogger(__name__)
+
+MARKET_TABLES = (WEATHER, PRICES, DEMAND)
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -14,15 +26,35 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     )
 
 
-def read_input(spark: SparkSession, data_dir: str, spec: TableSpec, *, untouched: bool = False) -> DataFrame:
-    """An input table under its declared schema, with NaN as null unless it is wanted `untouched`."""
-    rows = spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet")
-    return rows if untouched else nan_to_null(rows)
+def read_untouched(spark: SparkSession, data_dir: str, spec: TableSpec, *, missing_ok: bool = False) -> DataFrame:
+    """A table under its declared schema. With `missing_ok` an absent one reads as empty; other errors are raised."""
+    written = Warehouse(spark, data_dir).table(spec)
+    if written.exists() or (missing_ok and not _is_given(spark, data_dir, spec)):
+        return written.read()
+    return spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet")
+
+
+def read_input(spark: SparkSession, data_dir: str, spec: TableSpec, *, missing_ok: bool = False) -> DataFrame:
+    """A table as the operators expect it, with NaN as null."""
+    return nan_to_null(read_untouched(spark, data_dir, spec, missing_ok=missing_ok))
 
 
 def read_market_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Stored weather, prices and demand, in the order in which the market frame joins them."""
-    return [read_input(spark, data_dir, spec) for spec in (WEATHER, PRICES, DEMAND)]
+    return [read_input(spark, data_dir, spec) for spec in MARKET_TABLES]
+
+
+def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holiday calendar of the data folder, or the built-in one if it has none."""
+    if _is_given(spark, data_dir, HOLIDAYS):
+        return read_untouched(spark, data_dir, HOLIDAYS)
+    log.warning("%s has no %s; using the built-in holidays.", data_dir, HOLIDAYS.name)
+    return spanish_holidays(spark)
+
+
+def working_copy(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> Table:
+    """The warehouse's table of that name, which on first use starts as an exact copy of the input, if any."""
+    return warehouse.adopt(spec, read_untouched(warehouse.spark, data_dir, spec, missing_ok=True))
 
 
 def stream_input(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
@@ -33,3 +65,7 @@ def stream_input(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_
     # The file source wants a folder or a pattern, and only a pattern also matches a single-file table.
     folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
     return nan_to_null(reader.parquet(f"{folder}/{{{spec.name}.parquet}}"))
+
+
+def _is_given(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    return Storage(spark, str(data_dir)).exists(f"{spec.name}.parquet")

@@ -13,7 +13,7 @@ from wattloom.market import AREA, DEMAND_INDICATOR, PRICE_INDICATOR, WEATHER_MEA
 from wattloom.operators.grid import per_hour, resample
 from wattloom.operators.quality import has_any
 from wattloom.operators.ranges import covered_hours, past_the_mark, uncovered_rows, winning_rows
-from wattloom.scratch import materialize
+from wattloom.scratch import checkpoint
 from wattloom.session import run_together
 from wattloom.sources import schemas
 from wattloom.sources.indicator_feed import DecodedResponses, decode_responses, first_points
@@ -42,7 +42,7 @@ def accept_weather_responses(warehouse: Warehouse, responses: DataFrame) -> Data
     rejected = warehouse.table(schemas.REJECTED_WEATHER_RESPONSES)
     points, _ = run_together(
         warehouse.spark,
-        lambda: materialize(flatten_responses(responses)),
+        lambda: checkpoint(flatten_responses(responses)),
         lambda: rejected.append_new(invalid_responses(responses), ["response_id"]),
     )
     return points
@@ -100,11 +100,6 @@ def top_up(table: Table, readings: DataFrame, first: datetime, last: datetime, *
     return stored().withColumn("is_new", F.col("row_id") > last_id)
 
 
-def adopt_weather(warehouse: Warehouse, weather: DataFrame) -> Table:
-    """The written weather table, which starts as a copy of rows that came from no known response."""
-    return warehouse.adopt(schemas.REVISED_WEATHER, weather.withColumn("response_id", F.lit(None).cast("long")))
-
-
 def revise_weather(table: Table, points: DataFrame) -> int:
     """Let each response overwrite the time range it spans, newer over older, in one atomic write.
 
@@ -112,7 +107,7 @@ def revise_weather(table: Table, points: DataFrame) -> int:
     """
     cover, blank_rows = run_together(
         table.spark,
-        lambda: materialize(covered_hours(points, WEATHER_MEASURES)),
+        lambda: checkpoint(covered_hours(points, WEATHER_MEASURES)),
         points.where(~has_any(WEATHER_MEASURES)).count,
     )
     periods = table.periods_of(cover)

@@ -23,6 +23,11 @@ class Storage:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(name)))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name that sorts last among the files matching a glob pattern."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

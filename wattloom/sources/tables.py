@@ -2,8 +2,8 @@
 
 Overwriting Parquet in place loses the table if the job stops halfway. Here every write goes to a new
 folder and then publishes a small numbered file that lists the folders now in use. Readers see a
-write completely or not at all, and a DataFrame read earlier stays valid. Superseded folders are left
-for the storage's own retention rules. A table has one writer at a time.
+write completely or not at all, and a DataFrame read earlier stays valid. No job removes what another
+wrote; `unused_folders` lists what an operator may clear away. A table has one writer at a time.
 """
 
 import json
@@ -84,6 +84,15 @@ class Table:
         """The periods that rows fall into: at most twelve a year, however many rows there are."""
         return {row[0] for row in rows.select(self._period(rows)).distinct().collect()}
 
+    def unused_folders(self) -> list[str]:
+        """The paths of superseded and interrupted writes, and of any write that is under way."""
+        writes = [name for name in self._storage.names() if name.startswith("write-")]
+        used = set(self._current().folders)
+        partly_used = {folder.partition("/")[0] for folder in used}
+        unused = [name for name in writes if name not in partly_used]
+        unused += [folder for name in partly_used for folder in self._period_folders(name) if folder not in used]
+        return sorted(f"{self.path}/{folder}" for folder in unused)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Add rows; without any, the table stays as it is. Periods that many appends have splintered are merged."""
         if not self._write(rows, lambda period: False, batch, even_if_empty=False):
@@ -132,8 +141,8 @@ class Table:
         return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED))
 
     def _current(self) -> _Version:
-        names = [name for name in self._storage.names("_versions") if name.endswith(".json")]
-        return _Version(**json.loads(self._storage.read_text(f"_versions/{names[-1]}"))) if names else _Version()
+        name = self._storage.last_match("_versions/*.json")
+        return _Version(**json.loads(self._storage.read_text(f"_versions/{name}"))) if name else _Version()
 
     def _write(
         self, rows: DataFrame, supersedes: Callable[[int], bool], batch: Batch | None, even_if_empty: bool
@@ -164,11 +173,14 @@ class Table:
             # Rebalancing splits a heavy month over many tasks and packs light months into one.
             divided = divided.hint("rebalance", "period").sortWithinPartitions("period", self.spec.divided_by)
         divided.write.partitionBy("period").parquet(f"{self.path}/{name}")
-        added = [f"{name}/{entry}" for entry in self._storage.names(name) if entry.startswith("period=")]
+        added = self._period_folders(name)
         if not added:
             self._storage.discard(name)
         return added
 
+    def _period_folders(self, write: str) -> list[str]:
+        return [f"{write}/{entry}" for entry in self._storage.names(write) if entry.startswith("period=")]
+
 
 def _period_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
@@ -184,6 +196,10 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.root}/{spec.name}", spec)
 
+    def read(self, name: str) -> DataFrame:
+        """Any table that a job has written here."""
+        return self.table(TableSpec(name)).read()
+
     def adopt(self, spec: TableSpec, rows: DataFrame) -> Table:
         """The table, which starts as a copy of `rows` the first time it is asked for."""
         table = self.table(spec)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattloom.market import AREA, DEMAND_STATS, WEATHER_MEASURES
 from wattloom.operators.grid import demand_statistics
 from wattloom.operators.ranges import covered_hours, newest_cover, winning_rows
-from wattloom.scratch import materialize
+from wattloom.scratch import checkpoint
 from wattloom.session import run_together
 from wattloom.sources import schemas
 from wattloom.sources.indicator_feed import first_points
@@ -61,12 +61,15 @@ def stream_weather_revisions(
 
     def revise(responses: DataFrame, batch: Batch) -> None:
         points = accept_weather_responses(warehouse, responses)
-        claims = materialize(covered_hours(points, WEATHER_MEASURES))
+        claims = checkpoint(covered_hours(points, WEATHER_MEASURES))
         periods = owners.periods_of(claims)
         cover = newest_cover(owners.read(periods).unionByName(claims))
         candidates = table.read(periods).unionByName(points).dropDuplicates(["response_id", "pos"])
-        owners.replace_periods(periods, cover)
-        table.replace_periods(periods, winning_rows(candidates, cover, WEATHER_MEASURES))
+        run_together(
+            spark,
+            lambda: owners.replace_periods(periods, cover),
+            lambda: table.replace_periods(periods, winning_rows(candidates, cover, WEATHER_MEASURES)),
+        )
 
     responses = stream_input(spark, data_dir, schemas.WEATHER_RESPONSES, pace.files_per_batch)
     run_stream(responses, revise, warehouse, WEATHER_POINTS.name, pace)
@@ -90,7 +93,7 @@ def stream_demand_hourly(
     hours = readings.groupBy(*AREA, F.window("ts", "1 hour")).agg(*(of.alias(name) for name, of in statistics.items()))
 
     def upsert(changed: DataFrame, batch: Batch) -> None:
-        table.upsert(materialize(changed.selectExpr(*AREA, "window.start AS ts", *statistics)), [*AREA, "ts"])
+        table.upsert(checkpoint(changed.selectExpr(*AREA, "window.start AS ts", *statistics)), [*AREA, "ts"])
 
     run_stream(hours, upsert, warehouse, HOURLY_DEMAND.name, pace, output_mode="update")
     return table.read()

@@ -11,7 +11,7 @@ from wattloom.operators.exponential import Stretch, chain_stretches, summarize_s
 from wattloom.operators.series import Series
 from wattloom.operators.summaries import candles
 from wattloom.operators.windows import WINDOW_SIZES
-from wattloom.scratch import materialize
+from wattloom.scratch import checkpoint
 from wattloom.session import run_together
 from wattloom.sources import schemas
 from wattloom.sources.inputs import read_input, stream_input
@@ -101,7 +101,7 @@ def stream_high_water_mark(
         if marks.includes(batch):
             return
         hours, periods = run_together(
-            spark, lambda: materialize(_judge_hours(rows, marks.read())), lambda: accepted.table.periods_of(rows)
+            spark, lambda: checkpoint(_judge_hours(rows, marks.read())), lambda: accepted.table.periods_of(rows)
         )
         earlier = accepted.before(batch, periods).union(skipped.before(batch, periods))
         winners = hours.where("accepted").select("row_id")
