@@ -68,7 +68,8 @@ def in_utc(table: pa.Table | DataFrame) -> pa.Table:
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with times in UTC."""
     table = in_utc(df.select(*columns) if columns else df)
-    return [tuple(row.values()) for row in table.sort_by([(name, "ascending") for name in table.column_names]).to_pylist()]
+    ordered = table.sort_by([(name, "ascending") for name in table.column_names])
+    return [tuple(row.values()) for row in ordered.to_pylist()]
 
 
 def to_pandas(df: DataFrame | pa.Table, *order: str) -> pd.DataFrame:

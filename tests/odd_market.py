@@ -34,7 +34,8 @@ ODD_TIME_TEXTS = [
     *("2024-03-01 10:61", "2024-03-01 10:00:60", "2024-03-01Z", "2024-03-01 10:00:00.1234567", "2024-3-1", "12345678"),
     *("２０２４-０１-０５ 10:00:00", "2024-03-01 10:00\n", "\t2024-03-01", "2024-03-01 10:00+01", "#" * 500),
     *("2024-02-29", "2024-03-10 02:30", "2024-03-01T10:00Z", "2024-03-01 10:00-03:30", " 1709283600 ", "999999999"),
-    *("2024-10-27 02:00:00+02:00", "2024-10-27 02:00:00+01:00", "2024-11-03T01:30:00.25", "2024-03-01 10:00:00.000001Z"),
+    *("2024-10-27 02:00:00+02:00", "2024-10-27 02:00:00+01:00"),
+    *("2024-11-03T01:30:00.25", "2024-03-01 10:00:00.000001Z"),
 ]
 
 
@@ -123,13 +124,14 @@ def _indicator_responses() -> list[tuple]:
     faults = [{"value": "1.5"}, {"value": True}, {"geo_id": "1"}, {"geo_id": 1.5}, {"geo_id": None}, {"datetime": 5}]
     faults += [{"datetime": "2024-02-30T00:00:00Z"}, {"datetime": "10:00:00"}, {"value": "NaN"}]
     broken += [body([good, good | fault]) for fault in faults]
-    readings = [entry(area, ts + timedelta(minutes=m), 2900.0 + m) for area in (HOT, 11) for ts in hours for m in (0, 30)]
+    readings = [entry(area, hour(m / 60, ts), 2900.0 + m) for area in (HOT, 11) for ts in hours for m in (0, 30)]
     readings += [entry(11, "2024-12-29T10:00:00", 1), entry(11, "2024-12-29T10:00:00.5Z", None)]
+    without_value = {"geo_id": HOT, "datetime": hours[30].isoformat()}
     prices = indicator_response(5, "600", body([entry(a, ts, price_at(a, ts)) for a in (HOT, OPEN) for ts in hours]))
     return [
         indicator_response(1, "600", body([good]), status=500),
         indicator_response(2, "600", body([good]), status=None),
-        indicator_response(3, "600", body([{"geo_id": HOT, "datetime": hours[30].isoformat()}, entry(HOT, hours[30], 9)])),
+        indicator_response(3, "600", body([without_value, entry(HOT, hours[30], 9)])),
         indicator_response(4, "600", body([entry(AUTUMN, ts, i) for i, ts in enumerate(reversed(quarters))])),
         *[prices] * 3,
         indicator_response(6, "1293", body(readings)),

@@ -18,7 +18,7 @@ from wattloom.sources.inputs import read_holidays
 def described(spark, times, *columns):
     df = frame(spark, "label string, ts timestamp", [(time, local(time)) for time in times])
     dated = with_calendar(df, spanish_holidays(spark, range(2020, 2025)))
-    return {label: values[0] if len(values) == 1 else tuple(values) for label, *values in rows_of(dated, "label", *columns)}
+    return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows_of(dated, "label", *columns)}
 
 
 def test_tariff_bands_at_their_edges(spark):

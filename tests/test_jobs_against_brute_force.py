@@ -14,6 +14,8 @@ from wattloom.plans import common_sql, features, linear, reports
 from wattloom.sources import schemas
 from wattloom.sources.inputs import read_untouched
 
+RIDGE_INPUTS = ["trend", *(f"s_{j}" for j in range(2, 25))]
+
 
 @pytest.fixture(autouse=True)
 def small_blocks(block_rows):
@@ -36,7 +38,7 @@ def test_ridge_coefficients(spark, odd_dir, prices):
     for geo_id, fitted in result.groupby("geo_id"):
         area = areas[geo_id]
         by_term = fitted.pivot(index="term", columns="h", values="coefficient")
-        assert_close(by_term.loc[["intercept", "trend", *(f"s_{j}" for j in range(2, 25))]], area.ridge(area.origins)[0])
+        assert_close(by_term.loc[["intercept", *RIDGE_INPUTS]], area.ridge(area.origins)[0])
         assert set(fitted.n_origins) == {len(area.origins)}
 
 
@@ -127,7 +129,7 @@ def test_feature_matrix(spark, odd_dir):
     described = common_sql.with_calendar(common_sql.with_net_load(common_sql.MARKET_HOURS))
     expected = []
     for area in brute_force.areas(to_pandas(run_sql(f"SELECT * FROM {described}", odd_dir), "ts"), 0).values():
-        columns = dict(zip(["trend", *(f"s_{j}" for j in range(2, 25))], area.inputs.T)) | {"const": 1.0}
+        columns = dict(zip(RIDGE_INPUTS, area.inputs.T)) | {"const": 1.0}
         for name in LAGGED_MEASURES:
             past = area.rows[name].shift(1)
             for i in (0, 1, 8, 16, 24, 48, 72, 168, 336):

@@ -78,7 +78,8 @@ def test_later_rows_and_other_series_never_affect_a_row(uneven):
 
 def test_packed_features_hold_the_same_values(uneven):
     columns = to_pandas(Series.of(uneven).with_features(FEATURES).frame, "geo_id", "ts")
-    packed = to_pandas(Series.of(uneven).with_features(windows.FeatureArray(FEATURES, "all", -9.0)).frame, "geo_id", "ts")
+    layout = windows.FeatureArray(FEATURES, "all", missing=-9.0)
+    packed = to_pandas(Series.of(uneven).with_features(layout).frame, "geo_id", "ts")
     np.testing.assert_allclose(np.stack(packed["all"]), columns[list(WORKED_BY_HAND)].fillna(-9.0), rtol=1e-6)
 
 

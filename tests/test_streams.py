@@ -14,7 +14,11 @@ from wattloom.streaming.runner import Pace
 # Each stream's statement, the tables it reads as streams, and the table that holds its result.
 STREAMS = {
     feeds.stream_indicator_load: (ingest_sql.FIRST_POINTS, [schemas.INDICATOR_RESPONSES], "indicator_points"),
-    feeds.stream_weather_revisions: (ingest_sql.SURVIVING_WEATHER_POINTS, [schemas.WEATHER_RESPONSES], "weather_points"),
+    feeds.stream_weather_revisions: (
+        ingest_sql.SURVIVING_WEATHER_POINTS,
+        [schemas.WEATHER_RESPONSES],
+        "weather_points",
+    ),
     feeds.stream_demand_hourly: (results_sql.HOURLY_DEMAND, [schemas.DEMAND], "hourly_demand"),
     feeds.stream_market_join: (results_sql.MARKET_PAIRS, [schemas.PRICES, schemas.WEATHER], "market_pairs"),
     prices.stream_daily_candles: (reports_sql.DAILY_CANDLES, [schemas.PRICES], "daily_candles"),

@@ -10,6 +10,7 @@ from wattloom.functions.clock import within_hours
 from wattloom.market import AREA, WEATHER_MEASURES, history_start, outlook_end
 from wattloom.operators.dedupe import first_per_instant
 from wattloom.operators.grid import demand_statistics, per_hour
+from wattloom.operators.joins import splittable
 
 
 def with_prices(weather: DataFrame, prices: DataFrame, how: str = "inner", keys: Sequence[str] = AREA) -> DataFrame:
@@ -23,6 +24,12 @@ def with_demand(hours: DataFrame, demand: DataFrame, keys: Sequence[str] = AREA)
     return hours.join(per_hour(demand, demand_statistics(), keys), [*keys, "ts"], "left")
 
 
+def market_pairs(weather: DataFrame, prices: DataFrame, demand: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
+    """Every pair of a weather row and a price row of one instant, repeats included, with hourly demand."""
+    hourly = splittable(per_hour(demand, demand_statistics(), keys))
+    return with_prices(weather, prices, keys=keys).join(hourly, [*keys, "ts"], "left")
+
+
 def market_hours(weather: DataFrame, prices: DataFrame, demand: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
     """One row for each instant that has both weather and a price row, from the rows stored first."""
     paired = with_prices(first_per_instant(weather, keys), first_per_instant(prices, keys), keys=keys)

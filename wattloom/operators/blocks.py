@@ -2,11 +2,19 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wattloom.operators.arrow import in_order
+from wattloom.operators.exponential import Stretch, chain_stretches, summarize_stretches
 from wattloom.operators.joins import broadcast_if_small
+from wattloom.operators.windows import BlockStart, FeatureColumns
 from wattloom.scratch import checkpoint
+from wattloom.session import shuffle_partitions
+
+MANY_FEATURES = 32
 
 
 def number_by_range(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -40,3 +48,47 @@ def overlapping_blocks(numbered: DataFrame, block_rows: int, before: int, after:
     last = f"least(_pos + {before}, _length - 1) DIV {block_rows}"
     copies = numbered.withColumn("_block", F.expr(f"explode(sequence({first}, {last}))"))
     return copies.withColumn("_own", F.expr(f"_pos DIV {block_rows} = _block"))
+
+
+def own_rows(blocks: DataFrame) -> DataFrame:
+    """Undo `overlapping_blocks`."""
+    return blocks.where("_own").drop("_pos", "_length", "_block", "_own")
+
+
+def features_of_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], layout: FeatureColumns) -> DataFrame:
+    """Add features to series that are known to fit in one block."""
+
+    def compute(rows: pa.Table) -> pa.Table:
+        return layout.append_to(in_order(rows, order), BlockStart())
+
+    return df.groupBy(*keys).applyInArrow(compute, StructType([*df.schema, *layout.fields]))
+
+
+def features_in_blocks(numbered: DataFrame, keys: Sequence[str], block_rows: int, layout: FeatureColumns) -> DataFrame:
+    """Add features to series of any length. Each block gets its overlap and the summary of all rows before that."""
+    group = [*keys, "_block"]
+    blocks = overlapping_blocks(numbered, block_rows, layout.rows_before, layout.rows_after)
+    if len(layout.features) > MANY_FEATURES:
+        # Left to itself, Spark would merge partitions by their size before the features multiply it.
+        blocks = blocks.repartition(shuffle_partitions(blocks.sparkSession), *group)
+    schema = StructType([*blocks.schema, *layout.fields])
+
+    def compute(block: pa.Table, earlier: pa.Table | None) -> pa.Table:
+        rows = in_order(block, ["_pos"])
+        summary = earlier["summary"][0].as_py() if earlier else []
+        stretches = {mean.name: Stretch(*part) for mean, part in zip(layout.means, summary)}
+        return layout.append_to(rows, BlockStart(rows["_pos"][0].as_py(), stretches))
+
+    if not layout.means:
+        return own_rows(blocks.groupBy(*group).applyInArrow(lambda block: compute(block, None), schema))
+    summaries = _summaries_before_blocks(numbered, keys, block_rows, layout)
+    return own_rows(blocks.groupBy(*group).cogroup(summaries.groupBy(*group)).applyInArrow(compute, schema))
+
+
+def _summaries_before_blocks(
+    numbered: DataFrame, keys: Sequence[str], block_rows: int, layout: FeatureColumns
+) -> DataFrame:
+    next_block = F.expr(f"(_pos + {layout.rows_before}) DIV {block_rows} + 1")
+    stretches = numbered.withColumn("_block", next_block).where(f"_block * {block_rows} < _length")
+    summaries = summarize_stretches(stretches, [*keys, "_block"], "_pos", [(m.column, m.span) for m in layout.means])
+    return chain_stretches(summaries, keys, ["_block"], [mean.span for mean in layout.means])

@@ -1,6 +1,6 @@
 """Forecast origins, their targets, and expanding time folds over them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.market import FOLDS, HORIZON
@@ -14,17 +14,13 @@ def with_targets(series: Series, column: str = "price", horizon: int = HORIZON)
     return ahead.transform(lambda rows: rows.where(f"pos + {horizon} < series_rows").drop("pos", "series_rows"))
 
 
-def with_target_array(series: Series, column: str = "price", horizon: int = HORIZON) -> Series:
-    """Add `target`, an array of the next `horizon` values. It is null unless all of them are present."""
-    features = targets(column, range(1, horizon + 1))
-    names = [feature.name for feature in features]
-    target = F.expr(f"IF({' + '.join(names)} IS NULL, NULL, array({', '.join(names)}))")
-    return series.with_features(features).transform(lambda rows: rows.withColumn("target", target).drop(*names))
+def origins(series: Series, column: str = "price", horizon: int = HORIZON) -> Series:
+    """The rows that a model can learn from or be tested on: those whose next `horizon` values, the `target`, exist."""
 
+    def upcoming(window: WindowSpec) -> dict[str, Column]:
+        return {"target": F.collect_list(column).over(window.rowsBetween(1, horizon))}
 
-def origins(series: Series) -> Series:
-    """The rows that have a `target`, which a model can learn from or be tested on, numbered in time order."""
-    return series.transform(lambda rows: rows.where("target IS NOT NULL")).numbered()
+    return series.with_windows(upcoming, after=horizon).transform(lambda rows: rows.where(F.size("target") == horizon))
 
 
 def block_start(block: Column | int, rows: Column, folds: int = FOLDS) -> Column:

@@ -25,8 +25,8 @@ def hour_grid(bounds: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
     chunks = spans.withColumn("_from", F.expr(f"explode(sequence(0L, _last, {GRID_CHUNK_HOURS}L))"))
     # Chunks are tiny until they are expanded. A stated count keeps Spark from packing them into one task.
     spread = chunks.repartition(bounds.sparkSession.sparkContext.defaultParallelism, *keys, "_from")
-    hours = spread.withColumn("_hour", F.expr(f"explode(sequence(_from, least(_from + {GRID_CHUNK_HOURS - 1}, _last)))"))
-    return hours.select(*keys, add_hours("first_ts", F.col("_hour")).alias("ts"))
+    hours = F.expr(f"explode(sequence(_from, least(_from + {GRID_CHUNK_HOURS - 1}, _last)))")
+    return spread.withColumn("_hour", hours).select(*keys, add_hours("first_ts", F.col("_hour")).alias("ts"))
 
 
 def per_hour(df: DataFrame, statistics: Mapping[str, Column], keys: Sequence[str] = AREA) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins whose smaller side grows with the number of series, and so is broadcast only after a count."""
+"""Joins that stay balanced when one series or one instant holds much of the data."""
 
 from collections.abc import Sequence
 
@@ -29,5 +29,14 @@ def join_per_series(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = ARE
     return salted_rows.join(F.broadcast(salted_facts) if small else salted_facts, [*keys, "_salt"], how).drop("_salt")
 
 
+def splittable(per_instant: DataFrame) -> DataFrame:
+    """Prepare an aggregate by series and `ts` for a join with rows that may repeat one instant without end.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Restating
+    the time keeps Spark from reusing the aggregate's partitioning, which would rule that out.
+    """
+    return per_instant.withColumn("ts", F.timestamp_micros(F.unix_micros("ts")))
+
+
 def _is_small(saved: DataFrame) -> bool:
     return saved.count() <= MAX_BROADCAST_ROWS

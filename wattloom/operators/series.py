@@ -6,27 +6,30 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wattloom.market import AREA
-from wattloom.operators.arrow import in_order
-from wattloom.operators.blocks import number_by_range, overlapping_blocks
+from wattloom.operators.blocks import (
+    features_in_blocks,
+    features_of_groups,
+    number_by_range,
+    overlapping_blocks,
+    own_rows,
+)
 from wattloom.operators.dedupe import first_per_instant
-from wattloom.operators.exponential import Stretch, chain_stretches, summarize_stretches
 from wattloom.operators.joins import join_per_series
-from wattloom.operators.windows import BlockStart, ExponentialMean, Feature, FeatureColumns
+from wattloom.operators.windows import Feature, FeatureColumns
 from wattloom.scratch import checkpoint
+from wattloom.session import shuffle_partitions
 
 BLOCK_ROWS_SETTING = "spark.wattloom.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 MAX_LISTED_SERIES = 10_000
 MIN_PARTITION_ROWS = 10_000
-MANY_FEATURES = 32
 
 Step = Callable[[DataFrame], DataFrame]
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class Series:
         if short is not None and keys:
             # This one shuffle serves all later steps. Its size is stated because they cost far more than
             # the shuffled bytes suggest, by which Spark would merge partitions.
-            partitions = _shuffle_partitions(df)
+            partitions = shuffle_partitions(df.sparkSession)
             if len(longest) < MAX_LISTED_SERIES:
                 short_rows = sum(rows for _, rows in longest if rows <= block_rows)
                 partitions = min(partitions, short_rows // MIN_PARTITION_ROWS + 2)
@@ -93,7 +96,7 @@ class Series:
 
     def numbered(self) -> Series:
         """Add `pos`, the position in the series from 0, and `series_rows`, the length of the series."""
-        ordered = Window.partitionBy(*self.keys).orderBy(*self.order)
+        ordered = self._window()
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         columns = {"pos": F.row_number().over(ordered).cast("long") - 1, "series_rows": F.count("*").over(whole)}
 
@@ -116,20 +119,36 @@ class Series:
 
         return self._apply(by_window, by_join)
 
+    def with_windows(self, columns: WindowColumns, before: int = 0, after: int = 0) -> Series:
+        """Add columns of Spark window functions whose frames reach at most that many rows back and ahead."""
+
+        def in_blocks(rows: DataFrame) -> DataFrame:
+            blocks = overlapping_blocks(self._positions(rows), self.block_rows, before, after)
+            return own_rows(blocks.withColumns(columns(Window.partitionBy(*self.keys, "_block").orderBy("_pos"))))
+
+        return self._apply(lambda rows: rows.withColumns(columns(self._window())), in_blocks)
+
     def with_features(self, features: Sequence[Feature] | FeatureColumns) -> Series:
         """Add window features, all in one pass. Python runs only if Spark has no fast function for one."""
         layout = features if isinstance(features, FeatureColumns) else FeatureColumns(features)
-        return self._apply(
-            lambda rows: _add_features(rows, self.keys, self.order, layout),
-            lambda rows: self._add_features_in_blocks(rows, layout),
-        )
+        if layout.is_native and not layout.means:
+            return self.with_windows(layout.over, layout.rows_before, layout.rows_after)
+
+        def whole(rows: DataFrame) -> DataFrame:
+            if layout.is_native:
+                return rows.withColumns(layout.over(self._window()))
+            return features_of_groups(rows, self.keys, self.order, layout)
+
+        def in_blocks(rows: DataFrame) -> DataFrame:
+            return features_in_blocks(self._positions(rows), self.keys, self.block_rows, layout)
+
+        return self._apply(whole, in_blocks)
 
     def in_blocks(self) -> DataFrame:
         """The rows with the number of their `block`, which counts along each series from 0."""
 
         def cut(rows: DataFrame) -> DataFrame:
-            numbered = number_by_range(rows, self.keys, self.order)
-            return numbered.select(*rows.columns, F.expr(f"_pos DIV {self.block_rows} AS block"))
+            return self._positions(rows).select(*rows.columns, F.expr(f"_pos DIV {self.block_rows} AS block"))
 
         return self._apply(lambda rows: rows.withColumn("block", F.lit(0).cast("long")), cut).frame
 
@@ -140,54 +159,10 @@ class Series:
             long=None if self.long is None else to_long(self.long),
         )
 
-    def _add_features_in_blocks(self, rows: DataFrame, layout: FeatureColumns) -> DataFrame:
-        before = max(feature.rows_before for feature in layout.features)
-        after = max(feature.rows_after for feature in layout.features)
-        if self.is_numbered:
-            numbered = rows.selectExpr("*", "pos AS _pos", "series_rows AS _length")
-        else:
-            numbered = number_by_range(rows, self.keys, self.order)
-        blocks = overlapping_blocks(numbered, self.block_rows, before, after)
-        group = [*self.keys, "_block"]
-        if len(layout.features) > MANY_FEATURES:
-            blocks = blocks.repartition(_shuffle_partitions(rows), *group)
-        means = [feature for feature in layout.features if isinstance(feature, ExponentialMean)]
-
-        def continue_from(block: pa.Table, earlier: pa.Table) -> pa.Table:
-            summary = earlier["summary"][0].as_py() if earlier.num_rows else []
-            return _compute(block, ["_pos"], layout, {mean.name: Stretch(*part) for mean, part in zip(means, summary)})
-
-        if means:
-            summaries = self._summaries_before_blocks(numbered, means, before)
-            paired = blocks.groupBy(*group).cogroup(summaries.groupBy(*group))
-            featured = paired.applyInArrow(continue_from, StructType([*blocks.schema, *layout.fields]))
-        else:
-            featured = _add_features(blocks, group, ["_pos"], layout)
-        return featured.where("_own").drop("_pos", "_length", "_block", "_own")
-
-    def _summaries_before_blocks(self, numbered: DataFrame, means: Sequence[ExponentialMean], before: int) -> DataFrame:
-        """For each block, the summary of all rows that precede it and its `before` rows of overlap."""
-        next_block = F.expr(f"(_pos + {before}) DIV {self.block_rows} + 1")
-        stretches = numbered.withColumn("_block", next_block).where(f"_block * {self.block_rows} < _length")
-        spans = [(mean.column, mean.span) for mean in means]
-        summaries = summarize_stretches(stretches, [*self.keys, "_block"], "_pos", spans)
-        return chain_stretches(summaries, self.keys, ["_block"], [mean.span for mean in means])
-
-
-def _add_features(df: DataFrame, group: Sequence[str], order: Sequence[str], layout: FeatureColumns) -> DataFrame:
-    """Compute features within groups that are known to fit in a block."""
-    if layout.is_native:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return df.withColumns({feature.name: feature.over(window).cast("double") for feature in layout.features})
-    schema = StructType([*df.schema, *layout.fields])
-    return df.groupBy(*group).applyInArrow(lambda rows: _compute(rows, order, layout, {}), schema)
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _compute(rows: pa.Table, order: Sequence[str], layout: FeatureColumns, earlier: Mapping[str, Stretch]) -> pa.Table:
-    rows = in_order(rows, order)
-    first_pos = rows["_pos"][0].as_py() if "_pos" in order else 0
-    return layout.append_to(rows, BlockStart(first_pos, earlier))
+    def _positions(self, long_rows: DataFrame) -> DataFrame:
+        if self.is_numbered:
+            return long_rows.selectExpr("*", "pos AS _pos", "series_rows AS _length")
+        return number_by_range(long_rows, self.keys, self.order)

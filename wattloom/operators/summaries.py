@@ -122,7 +122,7 @@ def estimated_quartiles(df: DataFrame, by: Sequence[str], value: str, rank_error
 
     Each task reduces its rows to a small mergeable sketch per group, so group size does not matter.
     """
-    sketch = F.percentile_approx(value, list(QUARTILES.values()), accuracy=int(2 / rank_error))
+    sketch = F.percentile_approx(value, list(QUARTILES.values()), accuracy=int(4 / rank_error))
     summary = df.dropna(subset=[*by, value]).groupBy(*by).agg(
         F.count("*").alias("n"), F.min(value).alias("lowest"), F.max(value).alias("highest"), sketch.alias("_found")
     )

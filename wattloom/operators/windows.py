@@ -166,10 +166,26 @@ class FeatureColumns:
     def is_native(self) -> bool:
         return all(isinstance(feature, NativeFeature) for feature in self.features)
 
+    @property
+    def means(self) -> list[ExponentialMean]:
+        """The features that depend on all earlier rows."""
+        return [feature for feature in self.features if isinstance(feature, ExponentialMean)]
+
+    @property
+    def rows_before(self) -> int:
+        return max(feature.rows_before for feature in self.features)
+
+    @property
+    def rows_after(self) -> int:
+        return max(feature.rows_after for feature in self.features)
+
+    def over(self, window: WindowSpec) -> dict[str, Column]:
+        return {feature.name: feature.over(window).cast("double") for feature in self.features}
+
     def append_to(self, rows: pa.Table, start: BlockStart) -> pa.Table:
         """Add the features to consecutive, ordered rows of one series."""
         inputs = {column: column_values(rows, column) for column in {feature.column for feature in self.features}}
-        results = [shifted(feature.unshifted(inputs[feature.column], start), feature.shift) for feature in self.features]
+        results = [shifted(each.unshifted(inputs[each.column], start), each.shift) for each in self.features]
         names = [*rows.column_names, *(added.name for added in self.fields)]
         wide = pa.table([*rows.columns, *self._arrays(results)], names=names)
         return pa.Table.from_batches(wide.to_batches(ARROW_BATCH_ROWS))

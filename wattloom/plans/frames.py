@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.calendar import CALENDAR_FIELDS, MARKET_REGIMES
 from wattloom.functions.terms import NET_LOAD_FIELDS
 from wattloom.market import AREA, DEFAULT_AS_OF, MARKET_MEASURES
-from wattloom.operators.assemble import recent_hours, with_demand, with_prices
+from wattloom.operators.assemble import market_pairs, recent_hours
 from wattloom.operators.dedupe import first_per_instant
 from wattloom.operators.enrich import with_calendar, with_net_load
 from wattloom.operators.grid import demand_statistics, per_hour, resample
@@ -51,9 +51,9 @@ def resample_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_frame(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """The market frame over all history. Demand readings without a time are set aside, or fail if `strict`."""
-    demand = read_input(spark, data_dir, schemas.DEMAND)
+    weather, prices, demand = read_market_inputs(spark, data_dir)
     set_aside_untimed(Warehouse(spark, out_dir), demand, schemas.DEMAND.name, strict=strict)
-    return market_frame(spark, data_dir)
+    return market_pairs(weather, prices, demand)
 
 
 def scoring_frame(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -63,16 +63,10 @@ def scoring_frame(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
 
 def report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete, distinct rows of the market frame with calendar, holiday, net-load and tariff columns."""
-    rows = clean_series(market_frame(spark, data_dir)).frame
+    rows = clean_series(market_pairs(*read_market_inputs(spark, data_dir))).frame
     return with_calendar(rows, read_holidays(spark, data_dir)).select(*REPORT_COLUMNS)
 
 
-def market_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of a weather row and a price row of one instant, repeats included, with hourly demand."""
-    weather, prices, demand = read_market_inputs(spark, data_dir)
-    return with_demand(with_prices(weather, prices), demand)
-
-
 def clean_series(market: DataFrame) -> Series:
     """The rows that reports use, with net load relative to the sun and wind of just these rows."""
     return with_net_load(Series.of(materialize(clean_rows(market))))

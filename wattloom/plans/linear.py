@@ -12,7 +12,7 @@ from wattloom.models.linear import Calibration, CalibrationModel, HourlyMean, Se
 from wattloom.models.metrics import fold_scores, per_horizon
 from wattloom.models.protocol import FIRST_STAGE_OUTPUT, Learner
 from wattloom.models.stacking import Stack, out_of_fold
-from wattloom.operators.folds import origins, with_target_array
+from wattloom.operators.folds import origins
 from wattloom.operators.series import Series
 from wattloom.scratch import checkpoint
 from wattloom.session import run_together
@@ -23,7 +23,7 @@ from wattloom.sources.tables import Batch, Warehouse
 
 def ridge_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of one ridge regression per area and horizon, on trend and hour of day."""
-    return SeasonalRidge().coefficients(_price_rows(spark, data_dir).frame.where("target IS NOT NULL"))
+    return SeasonalRidge().coefficients(origins(_price_rows(spark, data_dir)).frame)
 
 
 def oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,9 @@ def ridge_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Forecast the 24 hours after each area's last price with the ridge model alone, and log them once."""
-    rows = _price_rows(spark, data_dir).frame
-    model = SeasonalRidge().fit(rows.where("target IS NOT NULL"))
-    scored = model.predict(_last_rows(rows.where("price IS NOT NULL")), "prediction")
+    prices = _price_rows(spark, data_dir)
+    model = SeasonalRidge().fit(origins(prices).frame)
+    scored = model.predict(_last_rows(prices.frame.where("price IS NOT NULL")), "prediction")
     run, log = run_together(
         spark,
         lambda: checkpoint(log_rows(scored, "prediction", as_of)),
@@ -77,14 +77,14 @@ def stacked_custom(
 
 
 def _price_rows(spark: SparkSession, data_dir: str) -> Series:
-    """Each area's prices with their `trend` and `target`."""
+    """Each area's prices with their `trend`."""
     prices = Series.stored(read_input(spark, data_dir, schemas.PRICES))
-    started = with_target_array(prices).with_totals({"first_ts": F.min("ts")})
+    started = prices.with_totals({"first_ts": F.min("ts")})
     return started.transform(lambda rows: rows.withColumn("trend", trend()).drop("first_ts"))
 
 
 def _origins(prices: Series) -> DataFrame:
-    return checkpoint(origins(prices).frame)
+    return checkpoint(origins(prices).numbered().frame)
 
 
 def _last_rows(rows: DataFrame) -> DataFrame:

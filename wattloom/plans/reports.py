@@ -9,12 +9,12 @@ from wattloom.functions.calendar import calendar_fields, in_period
 from wattloom.functions.clock import local_date, local_hour
 from wattloom.market import AREA, WEATHER_MEASURES
 from wattloom.operators import summaries
-from wattloom.operators.assemble import market_hours
+from wattloom.operators.assemble import market_hours, market_pairs
 from wattloom.operators.dedupe import first_per_instant
 from wattloom.operators.enrich import with_holidays, with_tariff
 from wattloom.operators.grid import per_hour
 from wattloom.operators.series import Series
-from wattloom.plans.frames import clean_series, market_frame
+from wattloom.plans.frames import clean_series
 from wattloom.plans.quality import assess_market
 from wattloom.scratch import materialize
 from wattloom.session import run_together
@@ -74,7 +74,7 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dual_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of price and of net load by weekday, side by side."""
-    clean = clean_series(market_frame(spark, data_dir))
+    clean = clean_series(market_pairs(*read_market_inputs(spark, data_dir)))
     dated = clean.transform(lambda rows: rows.withColumn("dow", F.weekday(local_date())))
     return summaries.boxes_of_measures(dated, ["dow"], list(WEEKDAY_BOXES))
 
@@ -131,7 +131,7 @@ def dashboard_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables. Returns the six reports in long form, one row per area, report, group and statistic.
     """
     warehouse = Warehouse(spark, out_dir)
-    market = materialize(market_frame(spark, data_dir))
+    market = materialize(market_pairs(*read_market_inputs(spark, data_dir)))
     _, reports = run_together(
         spark,
         lambda: warehouse.publish("market_quality", assess_market(warehouse, market)),

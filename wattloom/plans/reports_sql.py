@@ -27,7 +27,8 @@ def _boxes(rows: str, group: str, value: str) -> str:
         GROUP BY ALL"""
 
 
-_HOURLY_MEANS = f"(SELECT geo_id, {HOUR} AS ts, avg(price) AS price FROM {PRICES} WHERE price IS NOT NULL GROUP BY 1, 2)"
+_HOURLY_MEANS = f"""(SELECT geo_id, {HOUR} AS ts, avg(price) AS price
+    FROM {PRICES} WHERE price IS NOT NULL GROUP BY 1, 2)"""
 TARIFF_MEAN_PRICES = f"""SELECT geo_id, tariff_period, count(*) AS n_hours, avg(price) AS mean_price
     FROM {with_calendar(_HOURLY_MEANS)} GROUP BY 1, 2"""
 

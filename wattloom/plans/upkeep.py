@@ -89,9 +89,9 @@ def import_text_series(
     parsed = nan_to_null(rows).withColumn("ts", parse_stored_time("ts_text"))
 
     def move(spec: TableSpec, measure: str) -> DataFrame:
-        own = parsed.where(F.col("source_table") == spec.name).selectExpr("row_id", *AREA, "ts", f"reading AS {measure}")
+        own = parsed.where(F.col("source_table") == spec.name).select("row_id", *AREA, "ts", "reading")
         table = warehouse.table(spec)
-        table.append_new(first_per_instant(own), [*AREA, "ts"])
+        table.append_new(first_per_instant(own).withColumnRenamed("reading", measure), [*AREA, "ts"])
         return table.read().select(F.lit(spec.name).alias("source_table"), *AREA, "ts", F.col(measure).alias("reading"))
 
     moves = [partial(move, schemas.PRICES, "price"), partial(move, schemas.DEMAND, "demand_value")]

@@ -99,7 +99,9 @@ def stream_demand_hourly(
     return table.read()
 
 
-def stream_market_join(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_market_join(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append each pair of a price row and a weather row of one instant, in the batch that completes it."""
     warehouse = Warehouse(spark, out_dir)
     table = warehouse.table(MARKET_PAIRS)

@@ -55,7 +55,9 @@ def stream_daily_candles(
     return table.read()
 
 
-def stream_price_state(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_price_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each area's exponential price means current, so that scoring needs no long history.
 
     Every month of an area is kept as a short summary. A late row costs summarising its month again
@@ -72,14 +74,7 @@ def stream_price_state(spark: SparkSession, data_dir: str, out_dir: str | None =
         stretches.upsert(summarize_stretches(blocks, [*months.columns, "block"], "ts", means), months.columns, months)
 
         areas = months.select(*AREA).distinct()
-        chained = chain_stretches(stretches.read().join(areas, list(AREA), "left_semi"), AREA, ["ts"], WINDOW_SIZES)
-        mean = Stretch._fields.index("mean")
-        state = chained.groupBy(*AREA).agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.max("ts").alias("last_ts"),
-            *(F.expr(f"nanvl(max_by(summary[{i}][{mean}], ts), NULL) AS {name}") for i, name in enumerate(MEAN_COLUMNS)),
-        )
-        table.upsert(state, AREA, scope=areas)
+        table.upsert(_state_after(stretches.read().join(areas, list(AREA), "left_semi")), AREA, scope=areas)
 
     run_stream(_prices(spark, data_dir, pace), refresh, warehouse, PRICE_STATE.name, pace)
     return table.read()
@@ -101,7 +96,7 @@ def stream_high_water_mark(
         if marks.includes(batch):
             return
         hours, periods = run_together(
-            spark, lambda: checkpoint(_judge_hours(rows, marks.read())), lambda: accepted.table.periods_of(rows)
+            spark, lambda: checkpoint(_screen_hours(rows, marks.read())), lambda: accepted.table.periods_of(rows)
         )
         earlier = accepted.before(batch, periods).union(skipped.before(batch, periods))
         winners = hours.where("accepted").select("row_id")
@@ -110,7 +105,7 @@ def stream_high_water_mark(
             lambda: accepted.add(rows.join(winners, "row_id", "left_semi"), batch),
             lambda: skipped.add(rows.join(winners, "row_id", "left_anti"), batch),
         )
-        # The marks move last, so a batch that is repeated after a stop is judged as it was the first time.
+        # The marks move last, so a batch that is repeated after a stop is screened as it was the first time.
         marks.replace(_advance_marks(marks.read(), hours, earlier), batch)
 
     run_stream(_prices(spark, data_dir, pace), advance, warehouse, PRICE_MARKS.name, pace)
@@ -142,7 +137,9 @@ def stream_forecast_errors(
 
         areas = months.select(*AREA).distinct()
         totals = monthly.read().join(areas, list(AREA), "left_semi").groupBy(*AREA, "h").agg(
-            F.expr("sum(n) AS n"), F.expr("sqrt(sum(squared) / sum(n)) AS rmse"), F.expr("sum(absolute) / sum(n) AS mae")
+            F.expr("sum(n) AS n"),
+            F.expr("sqrt(sum(squared) / sum(n)) AS rmse"),
+            F.expr("sum(absolute) / sum(n) AS mae"),
         )
         table.upsert(totals, AREA, scope=areas)
 
@@ -150,13 +147,23 @@ def stream_forecast_errors(
     return table.read()
 
 
-def _judge_hours(rows: DataFrame, marks: DataFrame) -> DataFrame:
+def _state_after(stretches: DataFrame) -> DataFrame:
+    """Each area's rows, last time and exponential means after all of its summarised stretches."""
+    field = Stretch._fields.index("mean")
+    means = [F.expr(f"nanvl(max_by(summary[{i}][{field}], ts), NULL) AS {name}") for i, name in enumerate(MEAN_COLUMNS)]
+    chained = chain_stretches(stretches, AREA, ["ts"], WINDOW_SIZES)
+    return chained.groupBy(*AREA).agg(F.sum("n_rows").alias("n_rows"), F.max("ts").alias("last_ts"), *means)
+
+
+def _screen_hours(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Per area and hour of a batch: its rows, the first of them, and whether that one is `accepted`.
 
-    It is if the hour is past the mark and no later hour came before it. Judging hours instead of rows
+    It is if the hour is past the mark and no later hour came before it. Screening hours instead of rows
     bounds an area's window by the calendar.
     """
-    hours = rows.groupBy(*AREA, floor_hour().alias("hour")).agg(F.min("row_id").alias("row_id"), F.count("*").alias("n"))
+    hours = rows.groupBy(*AREA, floor_hour().alias("hour")).agg(
+        F.min("row_id").alias("row_id"), F.count("*").alias("n")
+    )
     first_from_here_on = F.min("row_id").over(Window.partitionBy(*AREA).orderBy(F.desc("hour")))
     return hours.join(marks.select(*AREA, "mark"), list(AREA), "left").withColumn(
         "accepted", (F.col("row_id") == first_from_here_on) & F.expr("mark IS NULL OR hour > mark")
@@ -164,7 +171,7 @@ def _judge_hours(rows: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def _advance_marks(marks: DataFrame, hours: DataFrame, earlier_rows: DataFrame) -> DataFrame:
-    """Add a batch's judged hours to the marks. An hour is lost if it is skipped the first time it is seen."""
+    """Add a batch's screened hours to the marks. An hour is lost if it is skipped the first time it is seen."""
     seen = earlier_rows.select(*AREA, floor_hour().alias("hour"), F.lit(True).alias("seen")).distinct()
     changes = hours.join(seen, [*AREA, "hour"], "left").selectExpr(
         *AREA,
