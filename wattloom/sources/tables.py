@@ -73,6 +73,9 @@ class Table:
         if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         folders = [folder for folder in version.folders if periods is None or _period_of(folder) in periods]
+        if not folders:
+            # The limit tells the optimizer that there are no rows, so it drops the joins and unions with them.
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def read_between(self, first: datetime, last: datetime) -> DataFrame:
