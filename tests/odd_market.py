@@ -163,7 +163,11 @@ def _weather_responses() -> list[tuple]:
 
 def _text_series() -> list[tuple]:
     rows = [(i, "energy_prices", 1 + i % 2, text, NAN if i % 3 else 1.0) for i, text in enumerate(ODD_TIME_TEXTS)]
-    return [*rows, (100, "energy_demand", 1, "2024-03-01 10:00:00+01:00", None), (101, "Energy_Demand", 1, "x", 1.0)]
+    return [
+        *rows,
+        (100, "energy_demand", 1, "2024-03-01 10:00:00+01:00", None),
+        (101, "Energy_Demand", 1, "2024-03-01 10:00-33:30", 1.0),
+    ]
 
 
 def _load_requests() -> list[tuple]:

@@ -3,7 +3,9 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_market
 from tests.helpers import assert_same_rows, hour, land, rows_of, run_sql, written
@@ -55,6 +57,14 @@ def test_applying_weather_responses_again_changes_nothing(spark, odd_dir, tmp_pa
     ]
 
 
+def test_refreshing_recent_weather_gives_the_same_recent_rows_and_leaves_the_rest(spark, odd_dir, tmp_path):
+    since = hour(-29, AS_OF)
+    recent = F.col("ts") >= since
+    table = ingest.refreshed_weather(Warehouse(spark, tmp_path), odd_dir, since).read()
+    assert_same_rows(table.where(recent).drop("row_id"), ingest.load_weather(spark, odd_dir).where(recent))
+    assert_same_rows(table.where(~recent), read_input(spark, odd_dir, schemas.REVISED_WEATHER).where(~recent))
+
+
 def test_a_response_deletes_off_hour_rows_only_up_to_its_last_instant(spark, tmp_path):
     stored = [(i, 1, hour(offset), *[9.0] * 5) for i, offset in enumerate([1.5, 2, 3.5, 4, 4.5, 5])]
     land(tmp_path, schemas.WEATHER, stored)
@@ -100,6 +110,13 @@ def test_a_repeated_backfill_gives_the_same_tables_and_they_feed_other_jobs(spar
     assert_same_rows(frames.training_frame(spark, tmp_path), run_sql(ingest_sql.BACKFILLED_MARKET, odd_dir))
 
 
+def test_the_ordered_table_is_ordered_on_disk(spark, sample_dir, tmp_path, block_rows):
+    block_rows(6000)
+    upkeep.sort_by_time(spark, sample_dir, tmp_path)
+    stored = pd.concat(map(pd.read_parquet, sorted(tmp_path.rglob("*.parquet"))))
+    assert stored.set_index(["geo_id", "pos"]).index.is_monotonic_increasing
+
+
 def test_readings_without_a_time_are_set_aside_and_fail_a_strict_run(spark, odd_dir, tmp_path):
     with pytest.raises(BadTimestampError, match="energy_demand has 3 rows"):
         frames.training_frame(spark, odd_dir, tmp_path, strict=True)
@@ -110,7 +127,7 @@ def test_unreadable_times_are_quarantined_untouched_and_fail_a_strict_run(spark,
     with pytest.raises(BadTimestampError, match="20 in energy_prices"):
         upkeep.validate_timestamps(spark, odd_dir, tmp_path, strict=True)
     texts = [text for _, text in rows_of(written(spark, tmp_path, "unreadable_times"), "row_id", "ts_text")]
-    assert texts == [*odd_market.ODD_TIME_TEXTS[:20], "x"]
+    assert texts == [*odd_market.ODD_TIME_TEXTS[:20], "2024-03-01 10:00-33:30"]
 
 
 def test_validating_nothing_is_an_error(spark, tmp_path):

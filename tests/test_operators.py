@@ -59,7 +59,7 @@ def test_box_with_one_outlier(spark, block_rows, size):
 def test_net_load_is_null_where_the_sun_never_shines(spark):
     rows = [(1, hour(0), 0.0, 5.0, 300.0), (1, hour(1), 800.0, 10.0, 300.0), (2, hour(0), 0.0, 5.0, 300.0)]
     schema = "geo_id bigint, ts timestamp, solar_radiation double, wind_speed_100m double, demand_hourly_mean double"
-    result = with_net_load(Series.of(frame(spark, schema, rows))).frame
+    result = with_net_load(frame(spark, schema, rows))
     expected = [(1, 0.5, 200), (1, 2, 100), (2, None, None)]
     assert rows_of(result, "geo_id", "renewable_potential_proxy", "net_load_proxy") == expected
 

@@ -1,13 +1,16 @@
 """Adding calendar, holiday, tariff and net-load columns to rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.calendar import Tariff, calendar_fields, regime_fields, tariff_band
 from wattloom.functions.clock import local_date, local_hour
 from wattloom.functions.terms import net_load_fields, weather_maxima
-from wattloom.market import COUNTRY, ZONE
-from wattloom.operators.series import Series
+from wattloom.market import AREA, COUNTRY, ZONE
+from wattloom.operators.joins import join_per_series
+from wattloom.scratch import checkpoint
 
 NOT_A_HOLIDAY = "Not Holiday"
 
@@ -39,7 +42,8 @@ def with_calendar(df: DataFrame, calendar: DataFrame, country: str = COUNTRY, zo
     return with_tariff(dated, calendar, country=country, zone=zone)
 
 
-def with_net_load(series: Series) -> Series:
+def with_net_load(df: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
     """Add the net-load columns, scaling sun and wind by their maxima over each whole series."""
     maxima = weather_maxima()
-    return series.with_totals(maxima).transform(lambda rows: rows.withColumns(net_load_fields()).drop(*maxima))
+    highest = checkpoint(df.groupBy(*keys).agg(*(maximum.alias(name) for name, maximum in maxima.items())))
+    return join_per_series(df, highest, keys).withColumns(net_load_fields()).drop(*maxima)

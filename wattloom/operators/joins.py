@@ -23,9 +23,10 @@ def join_per_series(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = ARE
     adaptive execution splits further if they are still too large.
     """
     small = _is_small(facts)
-    salts = 1 if small else SALTS
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash("ts"), salts))
-    salted_facts = facts.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    if small and keys:
+        return rows.join(F.broadcast(facts), list(keys), how)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash("ts"), SALTS))
+    salted_facts = facts.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return salted_rows.join(F.broadcast(salted_facts) if small else salted_facts, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -13,7 +13,6 @@ from wattloom.operators.dedupe import first_per_instant
 from wattloom.operators.enrich import with_calendar, with_net_load
 from wattloom.operators.grid import demand_statistics, per_hour, resample
 from wattloom.operators.quality import clean_rows
-from wattloom.operators.series import Series
 from wattloom.scratch import materialize
 from wattloom.sources import schemas
 from wattloom.sources.inputs import read_holidays, read_input, read_market_inputs
@@ -63,10 +62,10 @@ def scoring_frame(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
 
 def report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete, distinct rows of the market frame with calendar, holiday, net-load and tariff columns."""
-    rows = clean_series(market_pairs(*read_market_inputs(spark, data_dir))).frame
+    rows = reportable(market_pairs(*read_market_inputs(spark, data_dir)))
     return with_calendar(rows, read_holidays(spark, data_dir)).select(*REPORT_COLUMNS)
 
 
-def clean_series(market: DataFrame) -> Series:
+def reportable(market: DataFrame) -> DataFrame:
     """The rows that reports use, with net load relative to the sun and wind of just these rows."""
-    return with_net_load(Series.of(materialize(clean_rows(market))))
+    return with_net_load(materialize(clean_rows(market)))

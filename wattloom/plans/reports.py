@@ -14,7 +14,7 @@ from wattloom.operators.dedupe import first_per_instant
 from wattloom.operators.enrich import with_holidays, with_tariff
 from wattloom.operators.grid import per_hour
 from wattloom.operators.series import Series
-from wattloom.plans.frames import clean_series
+from wattloom.plans.frames import reportable
 from wattloom.plans.quality import assess_market
 from wattloom.scratch import materialize
 from wattloom.session import run_together
@@ -74,8 +74,8 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dual_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of price and of net load by weekday, side by side."""
-    clean = clean_series(market_pairs(*read_market_inputs(spark, data_dir)))
-    dated = clean.transform(lambda rows: rows.withColumn("dow", F.weekday(local_date())))
+    clean = reportable(market_pairs(*read_market_inputs(spark, data_dir)))
+    dated = Series.of(clean.withColumn("dow", F.weekday(local_date())))
     return summaries.boxes_of_measures(dated, ["dow"], list(WEEKDAY_BOXES))
 
 
@@ -141,8 +141,8 @@ def dashboard_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _chart_tables(market: DataFrame, holidays: DataFrame, year: int) -> dict[str, DataFrame]:
-    series = clean_series(market).transform(lambda rows: with_tariff(rows.withColumns(calendar_fields()), holidays))
-    rows = series.frame
+    rows = with_tariff(reportable(market).withColumns(calendar_fields()), holidays)
+    series = Series.of(rows)
     profiles = {
         f"{name}_profile": rows.groupBy(*AREA, *axes).agg(F.avg("price").alias("mean"))
         for name, axes in PROFILES.items()

@@ -13,14 +13,14 @@ FIRST_READINGS = f"""SELECT geo_id, ts, row_id, demand_value, n_rows
 
 WEATHER_WITH_A_MEASURE = f"SELECT * FROM {WEATHER} WHERE coalesce({WEATHER_LIST}) IS NOT NULL"
 
-_PARSED_ROWS = r"""(SELECT row_id, source_table, geo_id, reading,
+_PARSED_ROWS = r"""(SELECT row_id, source_table, geo_id, if(isnan(reading), NULL, reading) AS reading,
         CASE WHEN regexp_full_match(stamp, '\d{9,10}') THEN to_timestamp(CAST(stamp AS BIGINT))
             WHEN part.day != '' THEN TRY_CAST(
                 part.day || ' ' || coalesce(nullif(part.minute, ''), '00:00')
                 || coalesce(nullif(part.second, ''), ':00') || coalesce(nullif(part.zone, ''), 'Z') AS TIMESTAMPTZ)
         END AS ts
     FROM (SELECT *, trim(ts_text, ' ') AS stamp, regexp_extract(stamp,
-            '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d{1,6})?)?(Z|[+-]\d\d:[0-5]\d)?)?$',
+            '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d{1,6})?)?(Z|[+-][01]\d:[0-5]\d)?)?$',
             ['day', 'minute', 'second', 'zone']) AS part
         FROM text_series))"""
 

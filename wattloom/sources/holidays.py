@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from datetime import date, timedelta
 
+import pyarrow as pa
 from dateutil.easter import easter
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,4 +31,4 @@ def spanish_holidays(spark: SparkSession, years: Iterable[int] = range(2000, 210
     for year in years:
         rows += [(COUNTRY, date(year, month, day), name) for (month, day), name in FIXED_HOLIDAYS.items()]
         rows.append((COUNTRY, easter(year) - timedelta(days=2), GOOD_FRIDAY))
-    return spark.createDataFrame(rows, HOLIDAYS.schema)
+    return spark.createDataFrame(pa.table(list(zip(*rows)), names=HOLIDAYS.columns))

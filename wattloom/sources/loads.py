@@ -100,14 +100,16 @@ def top_up(table: Table, readings: DataFrame, first: datetime, last: datetime, *
     return stored().withColumn("is_new", F.col("row_id") > last_id)
 
 
-def revise_weather(table: Table, points: DataFrame) -> int:
+def revise_weather(table: Table, points: DataFrame, since: datetime | None = None) -> int:
     """Let each response overwrite the time range it spans, newer over older, in one atomic write.
 
-    Returns the number of response rows that were dropped for having no measure at all.
+    Hours before `since` are left as they are. Returns the number of response rows that were dropped
+    for having no measure at all.
     """
+    hours = covered_hours(points, WEATHER_MEASURES)
     cover, blank_rows = run_together(
         table.spark,
-        lambda: checkpoint(covered_hours(points, WEATHER_MEASURES)),
+        lambda: checkpoint(hours.where(F.col("ts") >= since) if since else hours),
         points.where(~has_any(WEATHER_MEASURES)).count,
     )
     periods = table.periods_of(cover)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattloom.market import AREA, DEMAND_STATS, WEATHER_MEASURES
 from wattloom.operators.grid import demand_statistics
 from wattloom.operators.ranges import covered_hours, newest_cover, winning_rows
-from wattloom.scratch import checkpoint
+from wattloom.scratch import checkpoint, materialize
 from wattloom.session import run_together
 from wattloom.sources import schemas
 from wattloom.sources.indicator_feed import first_points
@@ -93,7 +93,8 @@ def stream_demand_hourly(
     hours = readings.groupBy(*AREA, F.window("ts", "1 hour")).agg(*(of.alias(name) for name, of in statistics.items()))
 
     def upsert(changed: DataFrame, batch: Batch) -> None:
-        table.upsert(checkpoint(changed.selectExpr(*AREA, "window.start AS ts", *statistics)), [*AREA, "ts"])
+        # A stateful stream's own session has adaptive execution switched off, so the rows move to ours.
+        table.upsert(materialize(changed.selectExpr(*AREA, "window.start AS ts", *statistics), spark), [*AREA, "ts"])
 
     run_stream(hours, upsert, warehouse, HOURLY_DEMAND.name, pace, output_mode="update")
     return table.read()
