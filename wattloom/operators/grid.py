@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOUR_MICROS, add_hours, epoch_hour, floor_hour, hour_start
 from wattloom.market import AREA, DEMAND_STATS
+from wattloom.session import shuffle_partitions
 
 GRID_CHUNK_HOURS = 1024
+PARTITIONS_PER_GRID_TASK = 16
 
 
 def time_bounds(df: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
@@ -24,7 +26,9 @@ def hour_grid(bounds: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
     )
     chunks = spans.withColumn("_from", F.expr(f"explode(sequence(0L, _last, {GRID_CHUNK_HOURS}L))"))
     # Chunks are tiny until they are expanded. A stated count keeps Spark from packing them into one task.
-    spread = chunks.repartition(bounds.sparkSession.sparkContext.defaultParallelism, *keys, "_from")
+    spark = bounds.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // PARTITIONS_PER_GRID_TASK)
+    spread = chunks.repartition(tasks, *keys, "_from")
     hours = F.expr(f"explode(sequence(_from, least(_from + {GRID_CHUNK_HOURS - 1}, _last)))")
     return spread.withColumn("_hour", hours).select(*keys, add_hours("first_ts", F.col("_hour")).alias("ts"))
 

@@ -1,5 +1,6 @@
 """Jobs that produce the tables behind the price charts."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,7 +114,7 @@ def paired_series(
 
 
 def filter_period(
-    spark: SparkSession, data_dir: str, selections: dict[str, tuple[int | None, int | None]] = DEFAULT_SELECTIONS
+    spark: SparkSession, data_dir: str, selections: Mapping[str, tuple[int | None, int | None]] = DEFAULT_SELECTIONS
 ) -> DataFrame:
     """The price rows of a local year, of a month in every year, or of one month, per named selection."""
     prices = read_input(spark, data_dir, schemas.PRICES)

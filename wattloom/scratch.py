@@ -22,8 +22,8 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write `df` to shared storage and read it back, for results that several steps consume.
 
     The copy outlives any executor, readers skip the columns they do not need, and Spark knows its
-    true size when it chooses a join strategy. It is removed when the application ends, or
-    at the end of the enclosing `temporary_steps`. `spark` names another session to read it in.
+    true size when it chooses a join strategy. It is removed when the application ends, or at the end
+    of the enclosing `temporary_steps`. `spark` names another session to read it in.
     """
     spark = spark or df.sparkSession
     path = new_folder(spark, "step")

@@ -11,6 +11,7 @@ from wattloom.errors import BadTimestampError
 from wattloom.functions.clock import floor_moment, within_hours
 from wattloom.market import AREA, DEMAND_INDICATOR, PRICE_INDICATOR, WEATHER_MEASURES
 from wattloom.operators.grid import per_hour, resample
+from wattloom.operators.joins import broadcast_if_small
 from wattloom.operators.quality import has_any
 from wattloom.operators.ranges import covered_hours, past_the_mark, uncovered_rows, winning_rows
 from wattloom.scratch import checkpoint
@@ -112,7 +113,7 @@ def revise_weather(table: Table, points: DataFrame, since: datetime | None = Non
         lambda: checkpoint(hours.where(F.col("ts") >= since) if since else hours),
         points.where(~has_any(WEATHER_MEASURES)).count,
     )
-    periods = table.periods_of(cover)
+    periods, cover = table.periods_of(cover), broadcast_if_small(cover)
     fresh = winning_rows(points, cover, WEATHER_MEASURES).withColumnRenamed("pos", "row_id")
     table.replace_periods(periods, uncovered_rows(table.read(periods), cover).unionByName(fresh))
     log.info("Dropped %d weather rows without any measure.", blank_rows)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattloom.market import AREA, DEMAND_STATS, WEATHER_MEASURES
 from wattloom.operators.grid import demand_statistics
+from wattloom.operators.joins import broadcast_if_small
 from wattloom.operators.ranges import covered_hours, newest_cover, winning_rows
 from wattloom.scratch import checkpoint, materialize
 from wattloom.session import run_together
@@ -63,12 +64,11 @@ def stream_weather_revisions(
         points = accept_weather_responses(warehouse, responses)
         claims = checkpoint(covered_hours(points, WEATHER_MEASURES))
         periods = owners.periods_of(claims)
-        cover = newest_cover(owners.read(periods).unionByName(claims))
+        cover = checkpoint(newest_cover(owners.read(periods).unionByName(claims)))
         candidates = table.read(periods).unionByName(points).dropDuplicates(["response_id", "pos"])
+        winners = winning_rows(candidates, broadcast_if_small(cover), WEATHER_MEASURES)
         run_together(
-            spark,
-            lambda: owners.replace_periods(periods, cover),
-            lambda: table.replace_periods(periods, winning_rows(candidates, cover, WEATHER_MEASURES)),
+            spark, lambda: owners.replace_periods(periods, cover), lambda: table.replace_periods(periods, winners)
         )
 
     responses = stream_input(spark, data_dir, schemas.WEATHER_RESPONSES, pace.files_per_batch)

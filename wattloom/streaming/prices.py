@@ -8,6 +8,7 @@ from wattloom.market import AREA
 from wattloom.models.ledger import logged_predictions, with_price_at
 from wattloom.operators.dedupe import first_per_instant
 from wattloom.operators.exponential import Stretch, chain_stretches, summarize_stretches
+from wattloom.operators.joins import broadcast_if_small
 from wattloom.operators.series import Series
 from wattloom.operators.summaries import candles
 from wattloom.operators.windows import WINDOW_SIZES
@@ -99,7 +100,7 @@ def stream_high_water_mark(
             spark, lambda: checkpoint(_screen_hours(rows, marks.read())), lambda: accepted.table.periods_of(rows)
         )
         earlier = accepted.before(batch, periods).union(skipped.before(batch, periods))
-        winners = hours.where("accepted").select("row_id")
+        winners = broadcast_if_small(hours).where("accepted").select("row_id")
         run_together(
             spark,
             lambda: accepted.add(rows.join(winners, "row_id", "left_semi"), batch),
