@@ -45,6 +45,10 @@ class Storage:
             stream.close()
         return not self.exists(name) and self._fs.rename(draft, self._path(name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self._folder}.")
+
     def discard(self, name: str = "") -> None:
         """Remove something that this run created."""
         self._fs.delete(self._path(name), True)
