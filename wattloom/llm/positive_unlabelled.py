@@ -1,4 +1,4 @@
-"""Logistic regression from positive and unlabelled rows, by the non-negative risk estimator (Kiryo et al., 2017)."""
+"""A linear classifier from positive and unlabelled rows, by the non-negative risk estimator (Kiryo et al., 2017)."""
 
 import numpy as np
 
@@ -10,11 +10,11 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_non_negative(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, *, penalty: float = 1e-4, steps: int = 400
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, *, penalty: float = 1e-5, steps: int = 300
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise `prior * R(positive, 1) + max(0, R(unlabelled, 0) - prior * R(positive, 0))`.
 
-    R(rows, y) is the mean logistic loss of giving those rows the label y. The second term estimates the loss on the
+    R(rows, y) is the mean sigmoid loss of giving those rows the label y. The second term estimates the loss on the
     negative class, by taking out the positives that hide among the unlabelled rows. It can fall below zero only by
     overfitting, and a step that finds it there climbs back instead of descending.
     """
@@ -22,16 +22,16 @@ def fit_non_negative(
     decay = np.append(np.full(positive.shape[1] - 1, penalty), 0)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        on_positive, on_unlabelled = (rows @ weights.astype(rows.dtype) for rows in (positive, unlabelled))
-        negative_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
-        of_negative_risk = _mean(sigmoid(on_unlabelled), unlabelled) - prior * _mean(sigmoid(on_positive), positive)
-        if negative_risk < 0:
+        on_positive, on_unlabelled = (sigmoid(rows @ weights.astype(rows.dtype)) for rows in (positive, unlabelled))
+        of_positive_risk = -prior * _slope_of_mean(on_positive, positive)
+        of_negative_risk = _slope_of_mean(on_unlabelled, unlabelled) + of_positive_risk
+        if on_unlabelled.mean() < prior * on_positive.mean():
             return decay * weights - of_negative_risk
-        return decay * weights + of_negative_risk - prior * _mean(sigmoid(-on_positive), positive)
+        return decay * weights + of_positive_risk + of_negative_risk
 
     weights = descend(gradient, np.zeros(len(decay)), steps, rate=0.1)
     return weights[:-1], float(weights[-1])
 
 
-def _mean(factors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return factors @ rows / len(rows)
+def _slope_of_mean(scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return scores * (1 - scores) @ rows / len(rows)

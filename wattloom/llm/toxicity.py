@@ -27,7 +27,7 @@ _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the rates of `terms`, which are hashed words and word beginnings."""
+    """A linear model over the rates of `terms`, which are hashed words and word beginnings."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -42,7 +42,7 @@ class ToxicityModel:
         *,
         max_confirmed: int = 4000,
         max_unlabelled: int = 16000,
-        max_terms: int = 384,
+        max_terms: int = 512,
         seed: int = 0,
     ) -> ToxicityModel:
         """Learn from the `doc_id`s in `confirmed` and from `documents`, of which the share `prior` is toxic.
