@@ -80,7 +80,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word passages of the benchmark, of which items, and where."""
+    """How many words of each document lie in 13-word passages of the benchmark, and of which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
@@ -89,7 +89,6 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        _listed(F.col("spans"), "start", "end").alias("removal_spans"),
     )
 
 
@@ -113,8 +112,8 @@ def personal_data_report(documents: DataFrame, labelled: DataFrame) -> DataFrame
     return tagger.find(documents).select(
         "doc_id",
         *map(count, fixed),
-        F.sha2(_listed(base, "kind", "start", "end"), 256).alias("base_sha256"),
-        _listed(F.array_sort(F.transform("spans", sortable)), "kind", "start", "end").alias("spans"),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.array_sort(F.transform("spans", sortable))).alias("spans"),
     )
 
 
@@ -176,5 +175,5 @@ def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def _listed(spans: Column, *fields: str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span["end"])), ",")
