@@ -23,14 +23,15 @@ def join_per_series(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = ARE
     """Give each row the few numbers that `facts`, a written or checkpointed table, holds for its series.
 
     If the facts are too many to broadcast, a salt spreads each hot series over many partitions, which
-    adaptive execution splits further if they are still too large.
+    adaptive execution splits further if they are still too large. The salt also depends on the partition
+    that a row comes from, so even one instant stored over and over is spread.
     """
     small = _is_small(facts)
     if small and keys:
         return rows.join(F.broadcast(facts), list(keys), how)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash("ts"), SALTS))
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash("ts", F.spark_partition_id()), SALTS))
     salted_facts = facts.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted_rows.join(F.broadcast(salted_facts) if small else salted_facts, [*keys, "_salt"], how).drop("_salt")
+    return salted_rows.join(salted_facts.hint("broadcast" if small else "merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def splittable(per_instant: DataFrame) -> DataFrame:
