@@ -1,11 +1,14 @@
 """Streams must end in the same table whatever the order of arrival, the batches and the stops."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_same_rows, hour, land, rows_of, run_sql, written
-from wattloom.plans import ingest_sql, reports_sql
+from tests.odd_market import body, entry, indicator_response, weather_response
+from wattloom.errors import NotStreamableError
+from wattloom.plans import ingest, ingest_sql, reports_sql
 from wattloom.sources import schemas
 from wattloom.sources.storage import Storage
 from wattloom.streaming import feeds, prices, results_sql
@@ -80,6 +83,33 @@ def test_a_late_null_that_was_stored_first_withdraws_a_result(spark, tmp_path, j
     assert job(spark, tmp_path, tmp_path / "out").count() == 0
 
 
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_one_new_row_in_a_month_of_many_areas_writes_a_few_rows(spark, tmp_path, job):
+    def deliver(first_id, areas, offsets):
+        keys = [(first_id + i, *key) for i, key in enumerate((a, hour(o)) for a in areas for o in offsets)]
+        landing = {
+            schemas.PRICES: [(*key, 5.0) for key in keys],
+            schemas.DEMAND: [(*key, 5.0) for key in keys],
+            schemas.WEATHER: [(*key, *[5.0] * 5) for key in keys],
+            schemas.INDICATOR_RESPONSES: [indicator_response(i, "600", body([entry(a, ts, 5)])) for i, a, ts in keys],
+            schemas.WEATHER_RESPONSES: [weather_response(*key, [5.0]) for key in keys],
+            schemas.FORECAST_LOG: [(area, hour(0), ts, 6.0, hour(0), 1) for _, area, ts in keys],
+        }
+        for spec, rows in landing.items():
+            land(tmp_path, spec, rows)
+        job(spark, tmp_path, tmp_path / "out")
+        return sum(pq.read_metadata(file).num_rows for file in (tmp_path / "out").rglob("*.parquet"))
+
+    before = deliver(0, range(40), range(0, 100, 10))
+    assert 0 < deliver(1000, [7], [101]) - before <= 5
+
+
+def test_a_stream_refuses_a_table_that_a_load_has_written(spark, odd_dir, tmp_path):
+    ingest.load_prices(spark, odd_dir, tmp_path)
+    with pytest.raises(NotStreamableError, match="energy_prices"):
+        prices.stream_daily_candles(spark, tmp_path)
+
+
 def test_an_hour_skipped_in_two_batches_is_lost_once(spark, tmp_path):
     for row_id, offset in enumerate([5, 2, 2.5]):
         land(tmp_path, schemas.PRICES, [(row_id, 1, hour(offset), 1.0)])

@@ -10,7 +10,7 @@ from tests.helpers import frame, local, rows_of
 from wattloom import scratch
 from wattloom.errors import ConcurrentWriteError
 from wattloom.session import run_together
-from wattloom.sources import tables
+from wattloom.sources import schemas, tables
 from wattloom.sources.schemas import TableSpec
 from wattloom.sources.tables import Batch, Table, Warehouse
 
@@ -74,11 +74,30 @@ def test_a_batch_is_written_once(table, rows):
     assert values(table.read()) == [1, 2, 3, 4, 4, 4]
 
 
-def test_upsert_replaces_keys_and_can_empty_a_period(table, rows):
-    table.upsert(rows((FEBRUARY, 5), (MARCH, 6)), ["ts"])
-    assert values(table.read()) == [1, 3, 5, 6]
-    table.upsert(rows(), ["ts"], scope=rows((JANUARY, 0)))
-    assert values(table.read()) == [3, 5, 6]
+def test_revisions_replace_keys_and_withdrawals_outlast_merging(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PERIOD", 2)
+    warehouse, later = Warehouse(spark, tmp_path), local("2024-02-09 00:00")
+    table = warehouse.table(TableSpec("revised", SPEC.schema, "ts", revised_by=("ts",)))
+    table.revise(rows((JANUARY, 1), (FEBRUARY, 2), (later, 3)))
+    table.revise(rows((FEBRUARY, 4), (FEBRUARY, 5), (MARCH, 6)))
+    assert values(table.read()) == [1, 3, 4, 5, 6]
+    table.revise(rows((FEBRUARY, 7)))
+    merged_once = set(table.read({202402}).inputFiles())
+    table.revise(rows(), scope=rows((JANUARY, 0), (later, 0)))
+    for x in (8, 9):
+        table.revise(rows((FEBRUARY, x)), scope=rows((FEBRUARY, 0)))
+    assert values(warehouse.read("revised")) == [6, 9]
+    assert len(set(table.read({202402}).inputFiles()) - merged_once) == 1
+    assert merged_once < set(table.read({202402}).inputFiles())
+
+
+def test_a_numbered_table_knows_its_last_id_without_reading_rows(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).table(schemas.PRICES)
+    for row_id in (40, 7):
+        table.append(frame(spark, schemas.PRICES.schema, [(row_id, 1, MARCH, 1.0)]))
+    for file in Path(table.path).glob("*/*/*.parquet"):
+        file.write_text("damaged on purpose")
+    assert table.last_row_id() == 40
 
 
 def test_splintered_periods_are_merged(table, rows, monkeypatch):
@@ -93,9 +112,9 @@ def test_splintered_periods_are_merged(table, rows, monkeypatch):
 def test_the_slower_of_two_writers_fails(spark, table, rows, monkeypatch):
     write_files = table._write_files
 
-    def overtaken(new_rows):
+    def overtaken(*arguments):
         Table(spark, table.path, SPEC).append(rows((MARCH, 4)))
-        return write_files(new_rows)
+        return write_files(*arguments)
 
     monkeypatch.setattr(table, "_write_files", overtaken)
     with pytest.raises(ConcurrentWriteError):

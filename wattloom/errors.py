@@ -13,5 +13,9 @@ class ModelNotFoundError(FileNotFoundError):
     """No completely saved model lies at the given path."""
 
 
+class NotStreamableError(ValueError):
+    """A stream was pointed at a table that jobs rewrite, instead of one in which files only land."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table while this one was writing to it."""

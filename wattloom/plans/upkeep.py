@@ -16,7 +16,8 @@ from wattloom.operators.quality import has_any
 from wattloom.operators.series import Series
 from wattloom.session import run_together
 from wattloom.sources import schemas
-from wattloom.sources.inputs import nan_to_null, read_input, read_untouched
+from wattloom.sources.inputs import nan_to_null, read_input, read_untouched, working_copy
+from wattloom.sources.loads import with_row_ids
 from wattloom.sources.schemas import TableSpec
 from wattloom.sources.tables import Warehouse
 
@@ -81,7 +82,8 @@ def import_text_series(
 ) -> DataFrame:
     """Move text-stamped history into the typed price and demand tables, and return what these then hold.
 
-    Instants that a table already has are left alone, and rows with unreadable times are quarantined.
+    Every stored row stays, instants that a table already has are left alone, and rows
+    with unreadable times are quarantined.
     """
     warehouse = Warehouse(spark, out_dir)
     rows = read_untouched(spark, data_dir, schemas.TEXT_SERIES)
@@ -90,9 +92,12 @@ def import_text_series(
 
     def move(spec: TableSpec, measure: str) -> DataFrame:
         own = parsed.where(F.col("source_table") == spec.name).select("row_id", *AREA, "ts", "reading")
-        table = warehouse.table(spec)
-        table.append_new(first_per_instant(own).withColumnRenamed("reading", measure), [*AREA, "ts"])
-        return table.read().select(F.lit(spec.name).alias("source_table"), *AREA, "ts", F.col(measure).alias("reading"))
+        readings = first_per_instant(own).withColumnRenamed("reading", measure)
+        table = working_copy(warehouse, data_dir, spec)
+        new = readings.join(table.read(table.periods_of(readings)), [*AREA, "ts"], "left_anti")
+        table.append(with_row_ids(new, after=table.last_row_id()))
+        held = nan_to_null(table.read())
+        return held.select(F.lit(spec.name).alias("source_table"), *AREA, "ts", F.col(measure).alias("reading"))
 
     moves = [partial(move, schemas.PRICES, "price"), partial(move, schemas.DEMAND, "demand_value")]
     return reduce(DataFrame.union, run_together(spark, *moves))

@@ -1,6 +1,16 @@
 """The results of the table upkeep jobs, stated in DuckDB SQL."""
 
-from wattloom.plans.common_sql import BY_TIME, DEMAND, HOUR, WEATHER, WEATHER_LIST, first_stored, instant, local
+from wattloom.plans.common_sql import (
+    BY_TIME,
+    DEMAND,
+    HOUR,
+    PRICES,
+    WEATHER,
+    WEATHER_LIST,
+    first_stored,
+    instant,
+    local,
+)
 
 DEMAND_IN_RANGE = f"""SELECT * FROM {DEMAND}
     WHERE ts BETWEEN {instant("'2024-03-25 10:00'")} AND {instant("'2024-12-20 18:00'")}"""
@@ -26,9 +36,14 @@ _PARSED_ROWS = r"""(SELECT row_id, source_table, geo_id, if(isnan(reading), NULL
 
 PARSED_TIMES = f"SELECT * EXCLUDE (reading) FROM {_PARSED_ROWS}"
 
-IMPORTED_READINGS = f"""SELECT source_table, geo_id, ts, reading FROM {_PARSED_ROWS}
+_STORED_READINGS = f"""(SELECT 'energy_prices' AS source_table, geo_id, ts, price AS reading FROM {PRICES}
+    UNION ALL SELECT 'energy_demand', geo_id, ts, demand_value FROM {DEMAND})"""
+
+IMPORTED_READINGS = f"""SELECT * FROM {_STORED_READINGS} UNION ALL
+    (SELECT source_table, geo_id, ts, reading
+    FROM {_PARSED_ROWS} ANTI JOIN {_STORED_READINGS} USING (source_table, geo_id, ts)
     WHERE ts IS NOT NULL AND source_table IN ('energy_prices', 'energy_demand')
-    QUALIFY row_number() OVER (PARTITION BY source_table, geo_id, ts ORDER BY row_id) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY source_table, geo_id, ts ORDER BY row_id) = 1)"""
 
 TIME_VERDICTS = f"""SELECT source_table, geo_id, count(*) AS n_rows, count(*) - count(ts) AS n_bad,
         min(row_id) FILTER (ts IS NULL) AS first_bad_row_id, count(*) = count(ts) AS passed

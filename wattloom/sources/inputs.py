@@ -9,6 +9,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.errors import NotStreamableError
 from wattloom.sources.holidays import spanish_holidays
 from wattloom.sources.schemas import DEMAND, HOLIDAYS, PRICES, WEATHER, TableSpec
 from wattloom.sources.storage import Storage
@@ -59,6 +60,11 @@ def working_copy(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> Table:
 
 def stream_input(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that land in it, oldest first."""
+    if Warehouse(spark, data_dir).table(spec).exists():
+        raise NotStreamableError(
+            f"Jobs have written {spec.name} in {data_dir}, and a stream would miss their rows. "
+            f"Stream from a folder that holds only the files landing in {spec.name}.parquet."
+        )
     reader = spark.readStream.schema(spec.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

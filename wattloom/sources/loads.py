@@ -18,6 +18,7 @@ from wattloom.scratch import checkpoint
 from wattloom.session import run_together
 from wattloom.sources import schemas
 from wattloom.sources.indicator_feed import DecodedResponses, decode_responses, first_points
+from wattloom.sources.schemas import TableSpec
 from wattloom.sources.tables import Table, Warehouse
 from wattloom.sources.weather_feed import flatten_responses, invalid_responses
 
@@ -68,14 +69,14 @@ def replace_prices(warehouse: Warehouse, points: DataFrame) -> Table:
     """Make the dense hourly means of the price points the price table. An empty load keeps the old one."""
     hourly = resample(readings_of(points, PRICE_INDICATOR), {"price": F.avg("price")})
     table = warehouse.table(schemas.PRICES)
-    table.replace(_with_row_ids(hourly))
+    table.replace(with_row_ids(hourly))
     return table
 
 
 def replace_demand(warehouse: Warehouse, points: DataFrame) -> Table:
     """Make the demand points, at their own grain, the demand table. An empty load keeps the old one."""
     table = warehouse.table(schemas.DEMAND)
-    table.replace(_with_row_ids(readings_of(points, DEMAND_INDICATOR)))
+    table.replace(with_row_ids(readings_of(points, DEMAND_INDICATOR)))
     return table
 
 
@@ -90,36 +91,57 @@ def top_up(table: Table, readings: DataFrame, first: datetime, last: datetime, *
     def stored() -> DataFrame:
         return table.read_between(floor_moment(first), floor_moment(last) + timedelta(hours=1)).where(in_range)
 
-    due, last_id = run_together(
-        table.spark,
-        lambda: past_the_mark(readings.where(in_range), stored()),
-        lambda: table.read().agg(F.max("row_id")).first()[0] or 0,
-    )
+    due, last_id = past_the_mark(readings.where(in_range), stored()), table.last_row_id()
     if hourly:
         due = per_hour(due, {name: F.avg(name) for name in readings.columns if name not in (*AREA, "ts")})
-    table.append(_with_row_ids(due, after=last_id))
+    table.append(with_row_ids(due, after=last_id))
     return stored().withColumn("is_new", F.col("row_id") > last_id)
 
 
-def revise_weather(table: Table, points: DataFrame, since: datetime | None = None) -> int:
+def revise_weather(table: Table, points: DataFrame, only_hours: DataFrame | None = None) -> int:
     """Let each response overwrite the time range it spans, newer over older, in one atomic write.
 
-    Hours before `since` are left as they are. Returns the number of response rows that were dropped
-    for having no measure at all.
+    With `only_hours` (area and `ts`), all other hours are left as they are. New rows get unused ids, and a row that
+    is already there keeps its own. Returns the number of response rows that were dropped for having no measure at all.
     """
     hours = covered_hours(points, WEATHER_MEASURES)
     cover, blank_rows = run_together(
         table.spark,
-        lambda: checkpoint(hours.where(F.col("ts") >= since) if since else hours),
+        lambda: checkpoint(hours if only_hours is None else hours.join(only_hours, [*AREA, "ts"], "left_semi")),
         points.where(~has_any(WEATHER_MEASURES)).count,
     )
-    periods, cover = table.periods_of(cover), broadcast_if_small(cover)
-    fresh = winning_rows(points, cover, WEATHER_MEASURES).withColumnRenamed("pos", "row_id")
-    table.replace_periods(periods, uncovered_rows(table.read(periods), cover).unionByName(fresh))
+    periods, cover, source = table.periods_of(cover), broadcast_if_small(cover), [*AREA, "ts", "response_id"]
+    stored = table.read(periods)
+    in_place = stored.where("response_id IS NOT NULL").join(cover, source, "left_semi")
+    fresh = winning_rows(points, cover, WEATHER_MEASURES).join(in_place, source, "left_anti")
+    numbered = with_row_ids(fresh.repartition(*AREA, "ts"), table.last_row_id(), then_by=["pos"]).drop("pos")
+    table.replace_periods(periods, uncovered_rows(stored, cover).unionByName(in_place).unionByName(numbered))
     log.info("Dropped %d weather rows without any measure.", blank_rows)
     return blank_rows
 
 
-def _with_row_ids(rows: DataFrame, after: int = 0) -> DataFrame:
-    # Sorting first makes a task that is run again hand out the same ids.
-    return rows.sortWithinPartitions(*AREA, "ts").withColumn("row_id", F.monotonically_increasing_id() + (after + 1))
+def with_row_ids(rows: DataFrame, after: int = 0, then_by: Sequence[str] = ()) -> DataFrame:
+    """Number rows uniquely above `after`. Sorting first makes a task that is run again hand out the same ids."""
+    ordered = rows.sortWithinPartitions(*AREA, "ts", *then_by)
+    return ordered.withColumn("row_id", F.monotonically_increasing_id() + (after + 1))
+
+
+class Receipts:
+    """The ids of the landed responses that a load has dealt with, so that its next run can pass them over."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.table = warehouse.table(TableSpec(name, "response_id bigint"))
+
+    def outstanding(self, responses: DataFrame) -> DataFrame | None:
+        """The responses without a receipt, or None. Finding them reads only ids, whose range then prunes the scan."""
+        if not self.table.exists():
+            return responses
+        ids = checkpoint(responses.select("response_id").subtract(self.table.read()))
+        first, last = ids.agg(F.min("response_id"), F.max("response_id")).first()
+        if first is None:
+            return None
+        in_range = responses.where(F.col("response_id").between(first, last))
+        return in_range.join(broadcast_if_small(ids), "response_id", "left_semi")
+
+    def record(self, responses: DataFrame) -> None:
+        self.table.append(responses.select("response_id").distinct())

@@ -11,12 +11,16 @@ from wattloom.market import WEATHER_MEASURES
 class TableSpec:
     """A table's name and schema, and the time column by whose local month a written copy is divided.
 
-    Without a schema, the table takes that of the rows written to it.
+    Without a schema, the table takes that of the rows written to it. In a table that is `revised_by` some
+    columns, a write supersedes all earlier rows that agree with it in these. A `numbered` table keeps track
+    of its highest `row_id`.
     """
 
     name: str
     schema: str | None = None
     divided_by: str | None = None
+    revised_by: tuple[str, ...] = ()
+    numbered: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -28,9 +32,13 @@ def doubles(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} double" for name in names)
 
 
-PRICES = TableSpec("energy_prices", "row_id bigint, geo_id bigint, ts timestamp, price double", "ts")
-DEMAND = TableSpec("energy_demand", "row_id bigint, geo_id bigint, ts timestamp, demand_value double", "ts")
-WEATHER = TableSpec("weather_data", f"row_id bigint, geo_id bigint, ts timestamp, {doubles(WEATHER_MEASURES)}", "ts")
+def _series(name: str, measures: str) -> TableSpec:
+    return TableSpec(name, f"row_id bigint, geo_id bigint, ts timestamp, {measures}", "ts", numbered=True)
+
+
+PRICES = _series("energy_prices", "price double")
+DEMAND = _series("energy_demand", "demand_value double")
+WEATHER = _series("weather_data", doubles(WEATHER_MEASURES))
 
 INDICATOR_RESPONSES = TableSpec(
     "indicator_responses",
@@ -57,8 +65,9 @@ FORECAST_LOG = TableSpec(
 )
 HOLIDAYS = TableSpec("holiday_calendar", "country string, holiday_date date, holiday_name string")
 
-# The written weather table also names the response behind each row; `row_id` is then the position in it.
-REVISED_WEATHER = TableSpec(WEATHER.name, f"{WEATHER.schema}, response_id bigint", "ts")
+# The written weather table also names the response behind each row, and the written log the job.
+REVISED_WEATHER = _series(WEATHER.name, f"{doubles(WEATHER_MEASURES)}, response_id bigint")
+SIGNED_LOG = TableSpec(FORECAST_LOG.name, f"{FORECAST_LOG.schema}, logged_by string", "execution_timestamp")
 
 REJECTED_INDICATOR_RESPONSES = TableSpec(
     "rejected_indicator_responses", f"{INDICATOR_RESPONSES.schema}, outcome string"

@@ -6,28 +6,31 @@ write completely or not at all, and a DataFrame read earlier stays valid. No job
 wrote; `unused_folders` lists what an operator may clear away. A table has one writer at a time.
 """
 
+from __future__ import annotations
+
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from wattloom.errors import ConcurrentWriteError
-from wattloom.functions.clock import local_date
+from wattloom.functions.clock import HOUR_MICROS, local_date
 from wattloom.market import ZONE
 from wattloom.scratch import new_folder
 from wattloom.sources.schemas import TableSpec
 from wattloom.sources.storage import Storage
 
 UNDATED = 0
-MAX_FOLDERS_PER_PERIOD = 32
+MAX_FOLDERS_PER_PERIOD = 16
+REVISION_COLUMNS = "revision bigint, withdrawn boolean"
 
 
 class Batch(NamedTuple):
@@ -37,12 +40,42 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+@dataclass(frozen=True)
+class Extent:
+    """Where some rows lie: for each of their periods, the range of areas and of times in microseconds."""
+
+    ranges: dict[int, tuple[int, int, int, int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, margin_hours: int = 0) -> Extent:
+        """The extent of the rows that have a `ts`, widened in time, but never into other periods."""
+        micros, margin = F.unix_micros("ts"), margin_hours * HOUR_MICROS
+        periods = rows.where("ts IS NOT NULL").groupBy(_period_of_day(local_date()))
+        bounds = periods.agg(F.min("geo_id"), F.max("geo_id"), F.min(micros) - margin, F.max(micros) + margin)
+        return cls({period: tuple(ends) for period, *ends in bounds.collect()})
+
+    def covers(self, time_column: str) -> Column:
+        """A test that Spark pushes down to the Parquet scan."""
+        tests = [
+            f"geo_id >= {low}L AND geo_id <= {high}L AND "
+            f"{time_column} >= timestamp_micros({first}) AND {time_column} <= timestamp_micros({last})"
+            for low, high, first, last in self.ranges.values()
+        ]
+        return F.expr(" OR ".join(tests) or "false")
+
+    def covers_area(self) -> Column:
+        areas = [area for ends in self.ranges.values() for area in ends[:2]]
+        return F.col("geo_id").between(min(areas), max(areas)) if areas else F.lit(False)
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: str | None = None
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
+    revised_by: Sequence[str] = ()
+    last_row_id: int | None = None
 
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.writer, -1) >= batch.number
@@ -69,14 +102,13 @@ class Table:
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some periods. A missing table reads as empty; other errors are raised."""
         version = self._current()
-        schema = self.spec.schema or version.schema
-        if schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         folders = [folder for folder in version.folders if periods is None or _period_of(folder) in periods]
-        if not folders:
-            # The limit tells the optimizer that there are no rows, so it drops the joins and unions with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        rows = self._read_folders(version, folders)
+        return rows.where("withdrawn IS NULL").drop("revision", "withdrawn") if version.revised_by else rows
+
+    def read_within(self, extent: Extent) -> DataFrame:
+        """The rows in an extent, so that a small batch rereads little of a large table."""
+        return self.read(extent.ranges).where(extent.covers(self.spec.divided_by))
 
     def read_between(self, first: datetime, last: datetime) -> DataFrame:
         """Rows from `first` through `last`. Periods outside the range are not even listed."""
@@ -87,6 +119,11 @@ class Table:
         """The periods that rows fall into: at most twelve a year, however many rows there are."""
         return {row[0] for row in rows.select(self._period(rows)).distinct().collect()}
 
+    def last_row_id(self) -> int:
+        """A number that no `row_id` exceeds. A numbered table knows it without a scan."""
+        known = self._current().last_row_id
+        return _last_row_id(self.read()) if known is None else known
+
     def unused_folders(self) -> list[str]:
         """The paths of superseded and interrupted writes, and of any write that is under way."""
         writes = [name for name in self._storage.names() if name.startswith("write-")]
@@ -97,14 +134,23 @@ class Table:
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
-        """Add rows; without any, the table stays as it is. Periods that many appends have splintered are merged."""
-        if not self._write(rows, lambda period: False, batch, even_if_empty=False):
+        """Add rows; without any, the table stays as it is."""
+        if not self._write(rows, lambda folder: False, batch, even_if_empty=False):
             return False
-        folders = Counter(map(_period_of, self._current().folders))
-        if splintered := {period for period, count in folders.items() if count > MAX_FOLDERS_PER_PERIOD}:
-            self.replace_periods(splintered, self.read(splintered))
+        self._merge_splinters()
         return True
 
+    def revise(self, rows: DataFrame, scope: DataFrame | None = None, batch: Batch | None = None) -> bool:
+        """Put `rows` in place of the stored rows with the same keys, writing nothing but the change.
+
+        The keys in `scope` are replaced too, so those without a new row disappear.
+        """
+        changes = rows.withColumn("withdrawn", F.lit(None).cast("boolean"))
+        if scope is not None and self.exists():
+            withdrawn = scope.select(*self.spec.revised_by, F.lit(True).alias("withdrawn"))
+            changes = changes.unionByName(withdrawn, allowMissingColumns=True)
+        return self.append(changes.withColumn("revision", F.lit(self._current().number + 1)), batch)
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> bool:
         """Add the rows whose keys the table does not hold yet, which makes repeating the call harmless."""
         if self.exists():
@@ -113,64 +159,93 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, *, even_if_empty: bool = False) -> bool:
         """Make `rows` the whole table. By default an empty load keeps the old table."""
-        return self._write(rows, lambda period: True, batch, even_if_empty)
+        return self._write(rows, lambda folder: True, batch, even_if_empty)
 
     def replace_periods(self, periods: Collection[int], rows: DataFrame, batch: Batch | None = None) -> bool:
         """Make `rows` the whole content of some periods, and leave the others alone."""
-        return bool(periods) and self._write(rows, lambda period: period in periods, batch, even_if_empty=True)
+        return bool(periods) and self._write(rows, lambda folder: _period_of(folder) in periods, batch, True)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> bool:
         """Add rows, letting `resolve` choose among them and the stored rows of the periods they touch."""
         periods = self.periods_of(rows)
         return self.replace_periods(periods, resolve(self.read(periods).unionByName(rows)))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None) -> bool:
-        """Put `rows` in place of the stored rows with the same keys, rewriting only the periods touched.
+    def _read_folders(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders; of a revised table, only the latest revision of each key."""
+        schema = self.spec.schema or version.schema
+        if schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+        if version.revised_by:
+            schema = f"{schema}, {REVISION_COLUMNS}"
+        if not folders:
+            # The limit tells the optimizer that there are no rows, so it drops the joins and unions with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        if not version.revised_by or len(set(map(_period_of, folders))) == len(folders):
+            return rows
+        recency = F.rank().over(Window.partitionBy(*version.revised_by).orderBy(F.desc("revision")))
+        return rows.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+
+    def _merge_splinters(self) -> None:
+        """Merge a period's folders once too many have been merged equally often.
 
-        With a `scope`, its keys are the ones replaced, so a key that has no new row disappears.
+        Large folders are thus left alone while small ones gather, and a row is rewritten a logarithmic number of times.
         """
-        if not self.exists():
-            return self.append(rows)
-        scope = rows if scope is None else scope
-        periods = self.periods_of(scope)
-        kept = self.read(periods).join(scope.select(*keys), list(keys), "left_anti")
-        return self.replace_periods(periods, kept.unionByName(rows))
+        version, peers = self._current(), defaultdict(list)
+        for folder in version.folders:
+            peers[_merges_of(folder), _period_of(folder)].append(folder)
+        crowded = {tier: folders for tier, folders in peers.items() if len(folders) > MAX_FOLDERS_PER_PERIOD}
+        if crowded:
+            merges, _ = min(crowded)
+            folders = [folder for tier, of_period in crowded.items() if tier[0] == merges for folder in of_period]
+            self._write(self._read_folders(version, folders), folders.__contains__, None, True, merges + 1)
+            self._merge_splinters()
 
     def _period(self, rows: DataFrame) -> Column:
         column = self.spec.divided_by
         if column is None:
             return F.lit(UNDATED)
         day = F.col(column) if rows.schema[column].dataType == DateType() else local_date(column)
-        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED))
+        return F.coalesce(_period_of_day(day), F.lit(UNDATED))
 
     def _current(self) -> _Version:
         name = self._storage.last_match("_versions/*.json")
         return _Version(**json.loads(self._storage.read_text(f"_versions/{name}"))) if name else _Version()
 
     def _write(
-        self, rows: DataFrame, supersedes: Callable[[int], bool], batch: Batch | None, even_if_empty: bool
+        self,
+        rows: DataFrame,
+        supersedes: Callable[[str], bool],
+        batch: Batch | None,
+        even_if_empty: bool,
+        merges: int = 0,
     ) -> bool:
         base = self._current()
         if base.includes(batch):
             return False
-        if self.spec.schema:
-            rows = rows.to(StructType.fromDDL(self.spec.schema))
-        added = self._write_files(rows)
+        if schema := self.spec.schema:
+            rows = rows.to(StructType.fromDDL(f"{schema}, {REVISION_COLUMNS}" if self.spec.revised_by else schema))
+        added = self._write_files(rows, merges)
         if not added and not even_if_empty:
             return False
+        kept = [folder for folder in base.folders if not supersedes(folder)]
         version = _Version(
             number=base.number + 1,
-            schema=", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes),
-            folders=[folder for folder in base.folders if not supersedes(_period_of(folder))] + added,
+            schema=schema or ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes),
+            folders=kept + added,
             last_batches=base.last_batches | ({batch.writer: batch.number} if batch else {}),
+            revised_by=self.spec.revised_by,
         )
+        if self.spec.numbered:
+            highest = max(self.last_row_id() if kept else 0, _last_row_id(self._read_folders(version, added)))
+            version = replace(version, last_row_id=highest)
         if not self._storage.publish_text(f"_versions/{version.number:012d}.json", json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"Another job wrote version {version.number} of {self.path} first.")
         return True
 
-    def _write_files(self, rows: DataFrame) -> list[str]:
+    def _write_files(self, rows: DataFrame, merges: int) -> list[str]:
         """Write rows to a folder that no version lists yet, and return its period folders."""
-        name = f"write-{uuid.uuid4().hex}"
+        name = f"write-{uuid.uuid4().hex}" + "-merged" * merges
         divided = rows.withColumn("period", self._period(rows))
         if self.spec.divided_by:
             # Rebalancing splits a heavy month over many tasks and packs light months into one.
@@ -189,6 +264,18 @@ def _period_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _period_of_day(day: Column) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def _merges_of(folder: str) -> int:
+    return folder.count("-merged")
+
+
+def _last_row_id(rows: DataFrame) -> int:
+    return max(rows.agg(F.max("row_id")).first()[0] or 0, 0)
+
+
 class Warehouse:
     """The folder that holds a job's tables and models. Without `root`, a new one on shared storage."""
 

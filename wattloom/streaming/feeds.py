@@ -14,19 +14,29 @@ from wattloom.sources.indicator_feed import first_points
 from wattloom.sources.inputs import stream_input
 from wattloom.sources.loads import accept_indicator_responses, accept_weather_responses
 from wattloom.sources.schemas import TableSpec, doubles
-from wattloom.sources.tables import Batch, Warehouse
+from wattloom.sources.tables import Batch, Extent, Warehouse
 from wattloom.streaming.runner import Arrivals, Pace, merged_streams, rows_of, run_stream
 
+INSTANT = (*AREA, "ts")
+
 INDICATOR_POINTS = TableSpec(
     "indicator_points",
     "indicator_id string, geo_id bigint, ts timestamp, value double, response_id bigint, pos int",
     "ts",
+    revised_by=("indicator_id", *INSTANT),
 )
 WEATHER_POINTS = TableSpec(
-    "weather_points", f"response_id bigint, pos int, geo_id bigint, ts timestamp, {doubles(WEATHER_MEASURES)}", "ts"
+    "weather_points",
+    f"response_id bigint, pos int, geo_id bigint, ts timestamp, {doubles(WEATHER_MEASURES)}",
+    "ts",
+    revised_by=INSTANT,
+)
+WEATHER_COVER = TableSpec(
+    "weather_cover", "geo_id bigint, ts timestamp, response_id bigint, whole_hour boolean", "ts", revised_by=INSTANT
+)
+HOURLY_DEMAND = TableSpec(
+    "hourly_demand", f"geo_id bigint, ts timestamp, n bigint, {doubles(DEMAND_STATS)}", "ts", revised_by=INSTANT
 )
-WEATHER_COVER = TableSpec("weather_cover", "geo_id bigint, ts timestamp, response_id bigint, whole_hour boolean", "ts")
-HOURLY_DEMAND = TableSpec("hourly_demand", f"geo_id bigint, ts timestamp, n bigint, {doubles(DEMAND_STATS)}", "ts")
 MARKET_PAIRS = TableSpec(
     "market_pairs",
     f"price_row_id bigint, weather_row_id bigint, geo_id bigint, ts timestamp, {doubles(('price', *WEATHER_MEASURES))}",
@@ -42,7 +52,10 @@ def stream_indicator_load(
     table = warehouse.table(INDICATOR_POINTS)
 
     def merge(responses: DataFrame, batch: Batch) -> None:
-        table.merge(accept_indicator_responses(warehouse, responses).points(), first_points)
+        points = accept_indicator_responses(warehouse, responses).points()
+        stored = table.read_within(Extent.of(points))
+        first = first_points(stored.unionByName(points))
+        table.revise(first.join(stored, ["response_id", "pos"], "left_anti"))
 
     responses = stream_input(spark, data_dir, schemas.INDICATOR_RESPONSES, pace.files_per_batch)
     run_stream(responses, merge, warehouse, INDICATOR_POINTS.name, pace)
@@ -63,13 +76,14 @@ def stream_weather_revisions(
     def revise(responses: DataFrame, batch: Batch) -> None:
         points = accept_weather_responses(warehouse, responses)
         claims = checkpoint(covered_hours(points, WEATHER_MEASURES))
-        periods = owners.periods_of(claims)
-        cover = checkpoint(newest_cover(owners.read(periods).unionByName(claims)))
-        candidates = table.read(periods).unionByName(points).dropDuplicates(["response_id", "pos"])
-        winners = winning_rows(candidates, broadcast_if_small(cover), WEATHER_MEASURES)
-        run_together(
-            spark, lambda: owners.replace_periods(periods, cover), lambda: table.replace_periods(periods, winners)
+        extent, claimed = Extent.of(claims), broadcast_if_small(claims)
+        earlier_owners, earlier_points = (
+            stored.read_within(extent).join(claimed, list(INSTANT), "left_semi") for stored in (owners, table)
         )
+        cover = checkpoint(newest_cover(earlier_owners.unionByName(claims)))
+        candidates = earlier_points.unionByName(points).dropDuplicates(["response_id", "pos"])
+        winners = winning_rows(candidates, broadcast_if_small(cover), WEATHER_MEASURES)
+        run_together(spark, lambda: owners.revise(cover), lambda: table.revise(winners, scope=cover))
 
     responses = stream_input(spark, data_dir, schemas.WEATHER_RESPONSES, pace.files_per_batch)
     run_stream(responses, revise, warehouse, WEATHER_POINTS.name, pace)
@@ -94,7 +108,7 @@ def stream_demand_hourly(
 
     def upsert(changed: DataFrame, batch: Batch) -> None:
         # A stateful stream's own session has adaptive execution switched off, so the rows move to ours.
-        table.upsert(materialize(changed.selectExpr(*AREA, "window.start AS ts", *statistics), spark), [*AREA, "ts"])
+        table.revise(materialize(changed.selectExpr(*AREA, "window.start AS ts", *statistics), spark))
 
     run_stream(hours, upsert, warehouse, HOURLY_DEMAND.name, pace, output_mode="update")
     return table.read()
@@ -115,9 +129,9 @@ def stream_market_join(
 
     def append_pairs(rows: DataFrame, batch: Batch) -> None:
         prices, weather = rows_of(rows, schemas.PRICES), rows_of(rows, schemas.WEATHER)
-        periods = table.periods_of(rows)
-        weather_so_far = all_weather.before(batch, periods).drop("batch_number").unionByName(weather)
-        pairs = pair(prices, weather_so_far).union(pair(all_prices.before(batch, periods), weather))
+        extent = Extent.of(rows)
+        weather_so_far = all_weather.before(batch, extent).drop("batch_number").unionByName(weather)
+        pairs = pair(prices, weather_so_far).union(pair(all_prices.before(batch, extent), weather))
         run_together(
             spark,
             lambda: table.append(pairs, batch),

@@ -10,34 +10,46 @@ from wattloom.operators.dedupe import first_per_instant
 from wattloom.operators.exponential import Stretch, chain_stretches, summarize_stretches
 from wattloom.operators.joins import broadcast_if_small
 from wattloom.operators.series import Series
-from wattloom.operators.summaries import candles
+from wattloom.operators.summaries import candles, day_of
 from wattloom.operators.windows import WINDOW_SIZES
 from wattloom.scratch import checkpoint
 from wattloom.session import run_together
 from wattloom.sources import schemas
 from wattloom.sources.inputs import read_input, stream_input
 from wattloom.sources.schemas import TableSpec, doubles
-from wattloom.sources.tables import Batch, Warehouse
+from wattloom.sources.tables import Batch, Extent, Warehouse
 from wattloom.streaming.runner import Arrivals, Pace, run_stream
 
 MEAN_COLUMNS = tuple(f"ewma_{span}" for span in WINDOW_SIZES)
 
+LONGEST_DAY_HOURS, LONGEST_MONTH_HOURS = 25, 31 * 24 + 1
+
 DAILY_CANDLES = TableSpec(
     "daily_candles",
     "geo_id bigint, local_date date, open double, high double, low double, close double, n bigint",
     "local_date",
+    revised_by=(*AREA, "local_date"),
+)
+PRICE_STATE = TableSpec(
+    "price_state", f"geo_id bigint, n_rows bigint, last_ts timestamp, {doubles(MEAN_COLUMNS)}", revised_by=AREA
 )
-PRICE_STATE = TableSpec("price_state", f"geo_id bigint, n_rows bigint, last_ts timestamp, {doubles(MEAN_COLUMNS)}")
 PRICE_STRETCHES = TableSpec(
     "price_state_stretches",
     "geo_id bigint, month date, block bigint, ts timestamp, n_rows bigint, summary array<array<double>>",
+    revised_by=(*AREA, "month"),
 )
 PRICE_MARKS = TableSpec(
-    "price_marks", "geo_id bigint, mark timestamp, n_accepted bigint, n_skipped bigint, lost_hours bigint"
+    "price_marks",
+    "geo_id bigint, mark timestamp, n_accepted bigint, n_skipped bigint, lost_hours bigint",
+    revised_by=AREA,
+)
+FORECAST_ERRORS = TableSpec(
+    "forecast_errors", "geo_id bigint, h int, n bigint, rmse double, mae double", revised_by=AREA
 )
-FORECAST_ERRORS = TableSpec("forecast_errors", "geo_id bigint, h int, n bigint, rmse double, mae double")
 MONTHLY_ERRORS = TableSpec(
-    "forecast_errors_by_month", "geo_id bigint, month date, h int, n bigint, squared double, absolute double"
+    "forecast_errors_by_month",
+    "geo_id bigint, month date, h int, n bigint, squared double, absolute double",
+    revised_by=(*AREA, "month"),
 )
 
 
@@ -49,8 +61,8 @@ def stream_daily_candles(
     table, arrivals = warehouse.table(DAILY_CANDLES), Arrivals(warehouse, "daily_candles_prices", schemas.PRICES)
 
     def refresh(rows: DataFrame, batch: Batch) -> None:
-        days, prices = arrivals.add_and_revisit(rows, batch, "local_date", local_date())
-        table.upsert(candles(first_per_instant(prices), F.col("local_date")), days.columns, scope=days)
+        days, prices, _ = arrivals.add_and_revisit(rows, batch, day_of(), LONGEST_DAY_HOURS)
+        table.revise(candles(first_per_instant(prices), F.col("local_date")), scope=days)
 
     run_stream(_prices(spark, data_dir, pace), refresh, warehouse, DAILY_CANDLES.name, pace)
     return table.read()
@@ -69,13 +81,13 @@ def stream_price_state(
     arrivals = Arrivals(warehouse, "price_state_prices", schemas.PRICES)
 
     def refresh(rows: DataFrame, batch: Batch) -> None:
-        months, prices = arrivals.add_and_revisit(rows, batch, "month", _month())
+        months, prices, extent = arrivals.add_and_revisit(rows, batch, _month(), LONGEST_MONTH_HOURS)
         blocks = Series.stored(prices, months.columns).in_blocks()
         means = [("price", span) for span in WINDOW_SIZES]
-        stretches.upsert(summarize_stretches(blocks, [*months.columns, "block"], "ts", means), months.columns, months)
+        stretches.revise(summarize_stretches(blocks, [*months.columns, "block"], "ts", means))
 
-        areas = months.select(*AREA).distinct()
-        table.upsert(_state_after(stretches.read().join(areas, list(AREA), "left_semi")), AREA, scope=areas)
+        of_areas = stretches.read().where(extent.covers_area()).join(months, list(AREA), "left_semi")
+        table.revise(_state_after(of_areas))
 
     run_stream(_prices(spark, data_dir, pace), refresh, warehouse, PRICE_STATE.name, pace)
     return table.read()
@@ -96,10 +108,10 @@ def stream_high_water_mark(
     def advance(rows: DataFrame, batch: Batch) -> None:
         if marks.includes(batch):
             return
-        hours, periods = run_together(
-            spark, lambda: checkpoint(_screen_hours(rows, marks.read())), lambda: accepted.table.periods_of(rows)
-        )
-        earlier = accepted.before(batch, periods).union(skipped.before(batch, periods))
+        extent = Extent.of(rows, margin_hours=1)
+        current = marks.read().where(extent.covers_area())
+        hours = checkpoint(_screen_hours(rows, current))
+        earlier = accepted.before(batch, extent).union(skipped.before(batch, extent))
         winners = broadcast_if_small(hours).where("accepted").select("row_id")
         run_together(
             spark,
@@ -107,7 +119,8 @@ def stream_high_water_mark(
             lambda: skipped.add(rows.join(winners, "row_id", "left_anti"), batch),
         )
         # The marks move last, so a batch that is repeated after a stop is screened as it was the first time.
-        marks.replace(_advance_marks(marks.read(), hours, earlier), batch)
+        moving = current.join(hours.select(*AREA).distinct(), list(AREA), "left_semi")
+        marks.revise(_advance_marks(moving, hours, earlier), batch=batch)
 
     run_stream(_prices(spark, data_dir, pace), advance, warehouse, PRICE_MARKS.name, pace)
     return marks.read()
@@ -126,23 +139,25 @@ def stream_forecast_errors(
     arrivals = Arrivals(warehouse, "forecast_errors_prices", schemas.PRICES)
 
     def refresh(rows: DataFrame, batch: Batch) -> None:
-        months, prices = arrivals.add_and_revisit(rows, batch, "month", _month())
-        log = read_input(spark, data_dir, schemas.FORECAST_LOG).withColumn("month", _month("forecast_timestamp"))
-        due = logged_predictions(log.join(months, months.columns, "left_semi"))
+        months, prices, extent = arrivals.add_and_revisit(rows, batch, _month(), LONGEST_MONTH_HOURS)
+        log = read_input(spark, data_dir, schemas.FORECAST_LOG).where(extent.covers("forecast_timestamp"))
+        dated = log.select("*", _month("forecast_timestamp"))
+        due = logged_predictions(dated.join(months, months.columns, "left_semi"))
         scored = with_price_at(due, first_per_instant(prices), "forecast_timestamp", "actual")
         error = F.expr("predicted_price - actual")
         sums = scored.groupBy(*months.columns, "h").agg(
             F.count("*").alias("n"), F.sum(error * error).alias("squared"), F.sum(F.abs(error)).alias("absolute")
         )
-        monthly.upsert(sums, months.columns, scope=months)
+        monthly.revise(sums, scope=months)
 
         areas = months.select(*AREA).distinct()
-        totals = monthly.read().join(areas, list(AREA), "left_semi").groupBy(*AREA, "h").agg(
+        of_areas = monthly.read().where(extent.covers_area()).join(areas, list(AREA), "left_semi")
+        totals = of_areas.groupBy(*AREA, "h").agg(
             F.expr("sum(n) AS n"),
             F.expr("sqrt(sum(squared) / sum(n)) AS rmse"),
             F.expr("sum(absolute) / sum(n) AS mae"),
         )
-        table.upsert(totals, AREA, scope=areas)
+        table.revise(totals, scope=areas)
 
     run_stream(_prices(spark, data_dir, pace), refresh, warehouse, FORECAST_ERRORS.name, pace)
     return table.read()
@@ -190,4 +205,4 @@ def _prices(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 
 def _month(ts: str = "ts") -> Column:
-    return F.trunc(local_date(ts), "month")
+    return F.trunc(local_date(ts), "month").alias("month")
