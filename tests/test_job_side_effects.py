@@ -5,13 +5,12 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests import odd_market
-from tests.helpers import assert_same_rows, hour, land, rows_of, run_sql, written
+from tests.helpers import assert_same_rows, hour, land, local, rows_of, run_sql, written
 from tests.odd_market import AS_OF, body, entry, indicator_response
 from wattloom.errors import BadTimestampError, EmptyInputError
-from wattloom.plans import frames, ingest, ingest_sql, monitoring, reports, upkeep
+from wattloom.plans import frames, ingest, ingest_sql, linear, monitoring, reports, upkeep
 from wattloom.sources import loads, schemas
 from wattloom.sources.inputs import read_input
 from wattloom.sources.tables import Warehouse
@@ -57,20 +56,37 @@ def test_applying_weather_responses_again_changes_nothing(spark, odd_dir, tmp_pa
     ]
 
 
-def test_refreshing_recent_weather_gives_the_same_recent_rows_and_leaves_the_rest(spark, odd_dir, tmp_path):
-    since = hour(-29, AS_OF)
-    recent = F.col("ts") >= since
-    table = ingest.refreshed_weather(Warehouse(spark, tmp_path), odd_dir, since).read()
-    assert_same_rows(table.where(recent).drop("row_id"), ingest.load_weather(spark, odd_dir).where(recent))
-    assert_same_rows(table.where(~recent), read_input(spark, odd_dir, schemas.REVISED_WEATHER).where(~recent))
+def test_weather_responses_give_one_table_in_whichever_order_they_land(spark, odd_dir, tmp_path):
+    land(tmp_path, schemas.WEATHER, run_sql("SELECT * FROM weather_data", odd_dir))
+    for remainder in (0, 1):
+        responses = run_sql(f"SELECT * FROM weather_responses WHERE response_id % 2 = {remainder}", odd_dir)
+        land(tmp_path, schemas.WEATHER_RESPONSES, responses)
+        result = ingest.load_weather(spark, tmp_path, tmp_path)
+    assert_same_rows(result, run_sql(ingest_sql.REVISED_WEATHER, odd_dir))
+    assert written(spark, tmp_path, "weather_data").select("row_id").distinct().count() == result.count()
+    files = files_in(tmp_path)
+    ingest.load_weather(spark, tmp_path, tmp_path)
+    assert files_in(tmp_path) == files
+
+
+def test_a_body_is_one_json_value_and_times_take_any_calendar_layout(spark, tmp_path):
+    valid = body([entry(1, hour(0), 5)])
+    # Deliberately corrupted bodies: each goes on after its JSON value has ended.
+    trailing = [',"x":1', ',"complete":true}<html>', ",{}", "]}", "}", '],"x":[1', " null"]
+    times = ["20240301T100000Z", "20240301T1130+0130", "2024-03-01T10", "2024-03-01T10:00:00,000", "20240301T09-01"]
+    bodies = [valid + junk for junk in trailing] + [body([entry(1, time, 5)]) for time in [*times, "20240230T10Z"]]
+    land(tmp_path, schemas.INDICATOR_RESPONSES, [indicator_response(i, "600", text) for i, text in enumerate(bodies)])
+    audit = rows_of(ingest.indicator_response_audit(spark, tmp_path), "response_id", "outcome", "first_ts")
+    expected = [("malformed", None)] * len(trailing) + [("ok", local("2024-03-01 11:00"))] * len(times)
+    assert [row[1:] for row in audit] == [*expected, ("bad_entry", None)]
 
 
 def test_a_response_deletes_off_hour_rows_only_up_to_its_last_instant(spark, tmp_path):
     stored = [(i, 1, hour(offset), *[9.0] * 5) for i, offset in enumerate([1.5, 2, 3.5, 4, 4.5, 5])]
     land(tmp_path, schemas.WEATHER, stored)
-    absurd = odd_market.weather_response(2, 1, hour(0), [1.0], step=2**62)
-    land(tmp_path, schemas.WEATHER_RESPONSES, [odd_market.weather_response(1, 1, hour(2), [None, 1.0, 2.0]), absurd])
-    expected = [(hour(offset), rain) for offset, rain in {1.5: 9, 3: 1, 4: 2, 4.5: 9, 5: 9}.items()]
+    lone = odd_market.weather_response(2, 1, hour(0), [7.0], step=2**62)
+    land(tmp_path, schemas.WEATHER_RESPONSES, [odd_market.weather_response(1, 1, hour(2), [None, 1.0, 2.0]), lone])
+    expected = [(hour(offset), rain) for offset, rain in {0: 7, 1.5: 9, 3: 1, 4: 2, 4.5: 9, 5: 9}.items()]
     assert rows_of(ingest.load_weather(spark, tmp_path), "ts", "rain") == expected
 
 
@@ -88,6 +104,47 @@ def test_a_top_up_appends_only_new_hours_and_only_once(spark, odd_dir, tmp_path)
     assert_same_rows(again.drop("is_new"), run_sql(ingest_sql.TOPPED_UP_PRICES, odd_dir).drop_columns("is_new"))
 
 
+def test_a_later_top_up_decodes_only_new_responses_and_reads_no_old_month(spark, tmp_path, monkeypatch):
+    def deliver(response_id, *entries):
+        land(tmp_path, schemas.INDICATOR_RESPONSES, [indicator_response(response_id, "600", body(entries))])
+        return ingest.top_up_prices(spark, tmp_path, tmp_path)
+
+    def counting(responses, decode=loads.decode_responses):
+        decoded.extend(rows_of(responses, "response_id"))
+        return decode(responses)
+
+    land(tmp_path, schemas.PRICES, [(50, 1, hour(0), 1.0)])
+    deliver(9, entry(1, hour(1), 2), entry(1, hour(-1, AS_OF), 3))
+    for file in tmp_path.glob("*/*/period=202401/*.parquet"):
+        file.write_text("damaged on purpose")
+    decoded = []
+    monkeypatch.setattr(loads, "decode_responses", counting)
+    assert rows_of(deliver(4, entry(1, AS_OF, 4)), "price", "is_new") == [(3, False), (4, True)]
+    assert decoded == [(4,)]
+
+
+def test_an_import_into_the_data_folder_keeps_every_stored_row(spark, tmp_path):
+    stored = [(1, 1, hour(0), 5.0), (2, 1, hour(0), 6.0), (3, 2, hour(900), 7.0)]
+    land(tmp_path, schemas.PRICES, stored)
+    land(tmp_path, schemas.TEXT_SERIES, [(i, "energy_prices", 1, hour(i).isoformat(), 8.0) for i in (0, 1)])
+    upkeep.import_text_series(spark, tmp_path, tmp_path)
+    *kept, added = rows_of(read_input(spark, tmp_path, schemas.PRICES))
+    assert (kept, added[1:]) == (stored, (1, hour(1), 8.0))
+
+
+def test_a_rerun_logs_a_late_area_once_and_returns_what_the_log_holds(spark, tmp_path):
+    land(tmp_path, schemas.FORECAST_LOG, [(1, AS_OF, hour(40), 0.0, hour(39), 1)])
+    land(tmp_path, schemas.PRICES, [(100 + i, 1, hour(i), 5.0) for i in range(40)])
+    linear.ridge_forecast(spark, tmp_path, tmp_path)
+    land(tmp_path, schemas.PRICES, [(0, 1, hour(20), 90.0), *((200 + i, 2, hour(i), 7.0) for i in range(40))])
+    for _ in range(2):
+        returned = linear.ridge_forecast(spark, tmp_path, tmp_path)
+    assert rows_of(returned.selectExpr("geo_id", "round(predicted_price, 6)")) == [(1, 5)] * 24 + [(2, 7)] * 24
+    logged = read_input(spark, tmp_path, schemas.FORECAST_LOG)
+    assert logged.count() == 49
+    assert_same_rows(logged.where("predicted_price > 0").select(returned.columns), returned)
+
+
 def test_a_top_up_starts_from_nothing_but_not_from_a_damaged_table(spark, tmp_path):
     entries = [entry(1, hour(offset, AS_OF), offset) for offset in (-385, 0, 0.5, 1)]
     land(tmp_path, schemas.INDICATOR_RESPONSES, [indicator_response(1, "1293", body(entries))])

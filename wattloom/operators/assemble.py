@@ -30,6 +30,18 @@ def market_pairs(weather: DataFrame, prices: DataFrame, demand: DataFrame, keys:
     return with_prices(weather, prices, keys=keys).join(hourly, [*keys, "ts"], "left")
 
 
+def distinct_pairs(weather: DataFrame, prices: DataFrame, demand: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
+    """The distinct rows of `market_pairs` with their number of `copies`. Equal rows are counted, never paired."""
+
+    def counted(rows: DataFrame, measures: Sequence[str], name: str) -> DataFrame:
+        return rows.groupBy(*keys, "ts", *measures).agg(F.count("*").alias(name))
+
+    on = [*keys, "ts"]
+    pairs = counted(weather, WEATHER_MEASURES, "_weather").join(counted(prices, ["price"], "_prices"), on)
+    joined = pairs.join(splittable(per_hour(demand, demand_statistics(), keys)), on, "left")
+    return joined.withColumn("copies", F.expr("_weather * _prices")).drop("_weather", "_prices")
+
+
 def market_hours(weather: DataFrame, prices: DataFrame, demand: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
     """One row for each instant that has both weather and a price row, from the rows stored first."""
     paired = with_prices(first_per_instant(weather, keys), first_per_instant(prices, keys), keys=keys)
@@ -43,7 +55,20 @@ def recent_hours(
 
     Price and demand are null where they are missing and after `as_of`, when they cannot be known yet.
     """
-    start, ts = history_start(as_of), F.col("ts")
-    spine = first_per_instant(weather.where(ts.between(start, outlook_end(as_of))), keys)
-    priced = with_prices(spine, first_per_instant(prices.where(ts.between(start, as_of)), keys), "left", keys)
-    return with_demand(priced, demand.where(within_hours(start, as_of)), keys)
+    return weather_hours(weather, prices, demand, history_start(as_of), as_of, outlook_end(as_of), keys)
+
+
+def weather_hours(
+    weather: DataFrame,
+    prices: DataFrame,
+    demand: DataFrame,
+    first: datetime,
+    known_until: datetime,
+    last: datetime,
+    keys: Sequence[str] = AREA,
+) -> DataFrame:
+    """Every weather hour from `first` through `last`, with the price and demand of those up to `known_until`."""
+    ts = F.col("ts")
+    spine = first_per_instant(weather.where(ts.between(first, last)), keys)
+    priced = with_prices(spine, first_per_instant(prices.where(ts.between(first, known_until)), keys), "left", keys)
+    return with_demand(priced, demand.where(within_hours(first, known_until)), keys)

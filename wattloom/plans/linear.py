@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.terms import trend
 from wattloom.market import AREA, DEFAULT_AS_OF, HORIZON
-from wattloom.models.ledger import log_rows
+from wattloom.models.ledger import log_once, log_rows
 from wattloom.models.linear import Calibration, CalibrationModel, HourlyMean, SeasonalRidge
 from wattloom.models.metrics import fold_scores, per_horizon
 from wattloom.models.protocol import FIRST_STAGE_OUTPUT, Learner
@@ -15,10 +15,9 @@ from wattloom.models.stacking import Stack, out_of_fold
 from wattloom.operators.folds import origins
 from wattloom.operators.series import Series
 from wattloom.scratch import checkpoint
-from wattloom.session import run_together
 from wattloom.sources import schemas
-from wattloom.sources.inputs import read_input, working_copy
-from wattloom.sources.tables import Batch, Warehouse
+from wattloom.sources.inputs import read_input
+from wattloom.sources.tables import Warehouse
 
 
 def ridge_direct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +50,7 @@ def ridge_forecast(
     prices = _price_rows(spark, data_dir)
     model = SeasonalRidge().fit(origins(prices).frame)
     scored = model.predict(_last_rows(prices.frame.where("price IS NOT NULL")), "prediction")
-    run, log = run_together(
-        spark,
-        lambda: checkpoint(log_rows(scored, "prediction", as_of)),
-        lambda: working_copy(Warehouse(spark, out_dir), data_dir, schemas.FORECAST_LOG),
-    )
-    log.append(run, Batch(f"ridge forecast {as_of.timestamp()}"))
-    return run
+    return log_once(Warehouse(spark, out_dir), data_dir, log_rows(scored, "prediction", as_of), "ridge", as_of, as_of)
 
 
 def stacked_custom(
