@@ -25,6 +25,19 @@ def test_a_stream_takes_its_pace_and_shows_its_result(spark, tmp_path, capsys):
     assert written(spark, tmp_path, "daily_candles_prices").select("batch_number").distinct().count() == 2
 
 
+def test_model_options_become_settings(monkeypatch, spark):
+    def train(spark, data_dir, settings=None):
+        """A stand-in for a job that trains."""
+        received.append(settings)
+        return spark.range(0)
+
+    received = []
+    monkeypatch.setattr(cli, "JOBS", (train,))
+    cli.main(["train", "somewhere", "--trees", "40", "--depth", "3", "--inner-folds", "2"])
+    trees = received[0].regressor()
+    assert (trees.getMaxIter(), trees.getMaxDepth(), received[0].inner_folds) == (40, 3, 2)
+
+
 def test_a_scheduled_job_must_be_told_the_time(capsys):
     with pytest.raises(SystemExit):
         cli.main(["daily_run", "somewhere"])

@@ -4,11 +4,26 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 from zoneinfo import ZoneInfo
 
 from wattloom.market import ZONE
-from wattloom.plans import features, frames, ingest, linear, monitoring, production, quality, reports, training, upkeep
+from wattloom.models.boosting import boosted_trees
+from wattloom.models.forecaster import Settings
+from wattloom.plans import (
+    features,
+    frames,
+    ingest,
+    linear,
+    monitoring,
+    production,
+    quality,
+    replay,
+    reports,
+    training,
+    upkeep,
+)
 from wattloom.session import get_session
 from wattloom.streaming import feeds, forecasts, prices
 from wattloom.streaming.runner import Pace
@@ -32,7 +47,12 @@ JOBS = (
     frames.training_frame,
     features.feature_matrix,
     reports.tariff_mean_price,
+    reports.ohlc_daily,
+    reports.ohlc_weekly,
+    reports.bar_profile,
+    reports.box_stats,
     reports.dashboard_reports,
+    reports.market_cube,
     linear.ridge_forecast,
     linear.ridge_backtest,
     training.retrain,
@@ -40,7 +60,9 @@ JOBS = (
     training.feature_importances,
     production.forecast,
     production.daily_run,
+    replay.replay_production,
     monitoring.stale_models,
+    monitoring.forecast_log_audit,
     monitoring.forecast_metrics,
     monitoring.latest_forecasts,
     feeds.stream_indicator_load,
@@ -65,13 +87,28 @@ def moment(text: str) -> datetime:
 OPTIONS = {
     "out_dir": {"help": "folder for the tables and models that the job keeps; may be DATA_DIR itself"},
     "as_of": {"type": moment, "required": True, "help": "the time that counts as now, like 2024-12-30"},
-    "since": {"type": moment, "required": True, "help": "forecast from the hours after this time"},
-    "model_path": {"help": "a saved model to use instead of training one"},
+    "first_day": {"type": date.fromisoformat, "required": True, "help": "the first local day to replay"},
+    "last_day": {"type": date.fromisoformat, "required": True, "help": "the last local day to replay"},
+    "model_path": {"help": "a saved model to use instead of the latest registered one"},
     "strict": {"action": "store_true", "help": "fail on missing or unreadable times"},
-    "year": {"type": int, "help": "the year that the candles cover"},
+    "year": {"type": int, "help": "the local year to cover"},
+    "month": {"type": int, "help": "the local month to cover"},
+    "country": {"help": "the country whose holidays count"},
+    "x": {"help": "the calendar column to group by"},
+    "y": {"help": "the measure to describe"},
     "gap": {"type": int, "help": "origins to withhold before each test block"},
     "lateness": {"help": "ignore readings that are later than this, like '60 days'"},
 }
+# The options of a job that trains: those of the whole forecaster, and those of its trees.
+MODEL_OPTIONS = {
+    "ridge_alpha": {"type": float, "help": "the penalty of the linear stage"},
+    "inner_folds": {"type": int, "help": "the blocks of out-of-fold predictions that the trees learn from"},
+}
+TREE_OPTIONS = {
+    "trees": {"type": int, "help": "the number of boosted trees"},
+    "depth": {"type": int, "help": "the depth of each tree"},
+    "step": {"type": float, "help": "the learning rate"},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -85,8 +122,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--master", help="the Spark master, if spark-submit does not name one")
         parameters = inspect.signature(job).parameters
-        for name in sorted(parameters.keys() & OPTIONS.keys()):
-            command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[name])
+        offered = {name: option for name, option in OPTIONS.items() if name in parameters}
+        if "settings" in parameters:
+            offered |= MODEL_OPTIONS | TREE_OPTIONS
+        for name, option in offered.items():
+            command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **option)
         if "pace" in parameters:
             command.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
             command.add_argument("--interval", help="keep running and look for files this often, like '1 minute'")
@@ -98,7 +138,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
 
-    options = {name: value for name, value in vars(args).items() if name in OPTIONS}
+    options, of_model, of_trees = (
+        {name: value for name, value in vars(args).items() if name in known}
+        for known in (OPTIONS, MODEL_OPTIONS, TREE_OPTIONS)
+    )
+    if of_model or of_trees:
+        options["settings"] = Settings(regressor=partial(boosted_trees, **of_trees), **of_model)
     if "interval" in args:
         options["pace"] = Pace(args.files_per_batch, args.interval)
     result = args.job(get_session(args.master), args.data_dir, **options)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOUR_MICROS, add_hours, epoch_hour, floor_hour, hour_start
 from wattloom.market import AREA, DEMAND_STATS
+from wattloom.scratch import checkpoint
 from wattloom.session import shuffle_partitions
 
 GRID_CHUNK_HOURS = 1024
@@ -41,8 +42,8 @@ def per_hour(df: DataFrame, statistics: Mapping[str, Column], keys: Sequence[str
 
 def resample(df: DataFrame, statistics: Mapping[str, Column], keys: Sequence[str] = AREA) -> DataFrame:
     """`per_hour` for every hour from a series' first through its last, with nulls in the empty ones."""
-    grid = hour_grid(time_bounds(df.withColumn("ts", floor_hour()), keys), keys)
-    return grid.join(per_hour(df, statistics, keys), [*keys, "ts"], "left")
+    hours = checkpoint(per_hour(df, statistics, keys))
+    return hour_grid(time_bounds(hours, keys), keys).join(hours.hint("merge"), [*keys, "ts"], "left")
 
 
 def demand_statistics() -> dict[str, Column]:

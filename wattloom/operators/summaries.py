@@ -1,6 +1,7 @@
 """The aggregates behind charts: candles, profiles, boxes, quartiles and trend lines."""
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
 HOLIDAY_MARKER_HEIGHT = 1.01
 HIGHEST_SCALE_START = 40.0
+NO_COLOR = "all"
 
 
 def day_of(zone: str = ZONE) -> Column:
@@ -84,11 +86,12 @@ def bars(df: DataFrame, x: str, value: str = "price", keys: Sequence[str] = AREA
     )
 
 
-def boxes(series: Series, by: Sequence[str], value: str = "price") -> DataFrame:
+def boxes(series: Series, by: Sequence[str], value: str = "price", also: Sequence[Column] = ()) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers, for each group `by` within each series.
 
     Quartiles interpolate between the two values around position `p * (n - 1)`. They are picked by
     rank, because Spark's exact `percentile` would hold all values of a group in one task's memory.
+    `also` holds further aggregates of the same groups.
     """
     values = series.transform(lambda rows: rows.select(*series.keys, *by, value, "ts").dropna())
     ranked = values.subdivide(by, [value, "ts"]).numbered()
@@ -108,6 +111,7 @@ def boxes(series: Series, by: Sequence[str], value: str = "price") -> DataFrame:
         F.min(inside).alias("whisker_low"),
         F.max(inside).alias("whisker_high"),
         F.count_if(inside.isNull()).alias("n_outliers"),
+        *also,
     )
 
 
@@ -117,6 +121,33 @@ def boxes_of_measures(series: Series, by: Sequence[str], measures: Sequence[str]
     return boxes(stacked, [*by, "measure"], "value")
 
 
+def cube(df: DataFrame, dimensions: Sequence[str], measures: Sequence[str], keys: Sequence[str] = AREA) -> DataFrame:
+    """Count and mean of each measure `y` by every dimension `x` and every pair (`color`, `x`), with values as text.
+
+    Single dimensions also get their box. Pairs are aggregated for all measures at once and only then made long.
+    """
+    if not dimensions or not measures:
+        raise ValueError("A cube needs at least one dimension and one measure.")
+
+    def axis(role: str, name: str) -> list[Column]:
+        return [F.lit(name).alias(role), F.col(name).cast("string").alias(f"{role}_value")]
+
+    def by_single(rows: DataFrame) -> DataFrame:
+        along = rows.select(*keys, "ts", *measures, F.inline(F.array(*(F.struct(*axis("x", x)) for x in dimensions))))
+        return along.unpivot([*keys, "ts", "x", "x_value"], list(measures), "y", "value")
+
+    group = [*keys, "x", "x_value", "color", "color_value"]
+    series = Series.of(df, keys).transform(by_single)
+    singles = boxes(series, ["x", "x_value", "y"], "value", also=[F.avg("value").alias("mean")])
+    summary = singles.withColumns({"color": F.lit(NO_COLOR), "color_value": F.lit(NO_COLOR)})
+    if pairs := [F.struct(*axis("x", x), *axis("color", color)) for color, x in combinations(dimensions, 2)]:
+        means = [F.struct(F.lit(y).alias("y"), F.count(y).alias("n"), F.avg(y).alias("mean")) for y in measures]
+        cells = df.select(*keys, *measures, F.inline(F.array(*pairs))).dropna(subset=["x_value", "color_value"])
+        wide = cells.groupBy(*group).agg(F.array(*means).alias("means"))
+        summary = summary.unionByName(wide.select(*group, F.inline("means")).where("n > 0"), allowMissingColumns=True)
+    return summary.select(*group, "y", "n", "mean", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
+
+
 def estimated_quartiles(df: DataFrame, by: Sequence[str], value: str, rank_error: float) -> DataFrame:
     """Exact `n`, `lowest` and `highest`, and quartiles whose rank is off by at most `rank_error * n`.
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.calendar import CALENDAR_FIELDS, MARKET_REGIMES
 from wattloom.functions.terms import NET_LOAD_FIELDS
-from wattloom.market import AREA, DEFAULT_AS_OF, MARKET_MEASURES
-from wattloom.operators.assemble import market_pairs, recent_hours
+from wattloom.market import AREA, COUNTRY, DEFAULT_AS_OF, MARKET_MEASURES
+from wattloom.operators.assemble import distinct_pairs, market_pairs, recent_hours
 from wattloom.operators.dedupe import first_per_instant
 from wattloom.operators.enrich import with_calendar, with_net_load
 from wattloom.operators.grid import demand_statistics, per_hour, resample
-from wattloom.operators.quality import clean_rows
 from wattloom.scratch import materialize
 from wattloom.sources import schemas
 from wattloom.sources.inputs import read_holidays, read_input, read_market_inputs
@@ -60,12 +59,17 @@ def scoring_frame(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
     return recent_hours(*read_market_inputs(spark, data_dir), as_of)
 
 
-def report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_frame(spark: SparkSession, data_dir: str, country: str = COUNTRY) -> DataFrame:
     """The complete, distinct rows of the market frame with calendar, holiday, net-load and tariff columns."""
-    rows = reportable(market_pairs(*read_market_inputs(spark, data_dir)))
-    return with_calendar(rows, read_holidays(spark, data_dir)).select(*REPORT_COLUMNS)
+    rows = reportable(counted_market(spark, data_dir))
+    return with_calendar(rows, read_holidays(spark, data_dir), country).select(*REPORT_COLUMNS)
 
 
-def reportable(market: DataFrame) -> DataFrame:
-    """The rows that reports use, with net load relative to the sun and wind of just these rows."""
-    return with_net_load(materialize(clean_rows(market)))
+def counted_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct rows of the market frame with their `copies`, joined once and written for the steps that follow."""
+    return materialize(distinct_pairs(*read_market_inputs(spark, data_dir)))
+
+
+def reportable(counted: DataFrame) -> DataFrame:
+    """The rows without any null, with net load relative to the sun and wind of just these rows."""
+    return with_net_load(counted.drop("copies").dropna())

@@ -2,14 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import local_date
-from wattloom.market import AREA, DEFAULT_AS_OF
+from wattloom.market import AREA, DEFAULT_AS_OF, HORIZON, MODEL_MAX_AGE
 from wattloom.models.ledger import logged_predictions, model_ages, newest_predictions, with_price_at
 from wattloom.models.metrics import mae, mean_over_horizons, rmse
 from wattloom.operators.dedupe import first_per_instant
+from wattloom.operators.series import Series
+from wattloom.operators.windows import latest_value
+from wattloom.scratch import checkpoint
 from wattloom.sources import schemas
 from wattloom.sources.inputs import read_input
 from wattloom.sources.schemas import TableSpec
@@ -61,6 +64,47 @@ def latest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return table.read()
 
 
+def forecast_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which an area's forecast is missing, was cut short, was logged twice or had no fresh model.
+
+    There is a row for every local date from an area's first origin to its last. It counts that day's runs, those with
+    all 24 prices, those whose latest model was missing or over a week old, and the surplus copies of log rows.
+    """
+    log = read_input(spark, data_dir, schemas.FORECAST_LOG)
+    horizon_bit = F.expr(f"IF(predicted_price IS NOT NULL AND h BETWEEN 1 AND {HORIZON}, shiftleft(1L, h), 0)")
+    runs = log.groupBy(*log.columns).count().groupBy(*AREA, "origin_ts", F.col("execution_timestamp").alias("ts")).agg(
+        (F.bit_count(F.bit_or(horizon_bit)) == HORIZON).alias("complete"), F.expr("sum(count - 1) AS surplus")
+    )
+    age = F.unix_micros("ts") - F.unix_micros("model_trained_at")
+    dated = _with_model_times(runs, read_input(spark, data_dir, schemas.MODEL_REGISTRY))
+    days = dated.groupBy(*AREA, local_date("origin_ts").alias("local_date")).agg(
+        F.count("*").alias("n_runs"),
+        F.count_if("complete").alias("n_complete"),
+        F.count_if(age.isNull() | (age > MODEL_MAX_AGE.total_seconds() * 1e6)).alias("n_stale"),
+        F.sum("surplus").alias("duplicate_rows"),
+        F.max("model_trained_at").alias("model_trained_at"),
+    )
+    following = F.lead("local_date").over(Window.partitionBy(*AREA).orderBy("local_date"))
+    spans = days.withColumn("through", F.coalesce(F.date_sub(following, 1), "local_date"))
+    filled = spans.withColumn("day", F.explode(F.sequence("local_date", "through")))
+    counts = ("n_runs", "n_complete", "n_stale", "duplicate_rows")
+    return filled.selectExpr(
+        *AREA,
+        "day AS local_date",
+        *(f"IF(day = local_date, {name}, 0) AS {name}" for name in counts),
+        "IF(day = local_date, model_trained_at, NULL) AS model_trained_at",
+    )
+
+
+def _with_model_times(runs: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the latest training at or before each run's `ts`, carried along one timeline of runs and trainings."""
+    trainings = registry.dropna().selectExpr(*AREA, "trained_at AS ts", "double(unix_micros(trained_at)) AS trained")
+    timeline = runs.unionByName(trainings.distinct(), allowMissingColumns=True)
+    ordered = Series.of(checkpoint(timeline.withColumn("is_run", F.col("trained").isNull())), order=["ts", "is_run"])
+    carried = ordered.with_features([latest_value("trained", "latest")]).frame.where("is_run")
+    return carried.withColumn("model_trained_at", F.timestamp_micros(F.col("latest").cast("long")))
+
+
 def _with_prices(spark: SparkSession, data_dir: str, **time_columns: str) -> DataFrame:
     """The logged predictions with the realised price at each of the given times, under the given names."""
     prices = first_per_instant(read_input(spark, data_dir, schemas.PRICES))

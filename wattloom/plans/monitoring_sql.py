@@ -1,6 +1,6 @@
 """The results of the monitoring jobs, stated in DuckDB SQL."""
 
-from wattloom.plans.common_sql import AS_OF, KNOWN_PRICES, local
+from wattloom.plans.common_sql import AS_OF, KNOWN_PRICES, local, without_nan
 
 _PREDICTIONS = "(SELECT DISTINCT * FROM forecast_log WHERE NOT isnan(predicted_price))"
 
@@ -27,3 +27,18 @@ SKILL_BY_HORIZON = f"""SELECT h, count(*) AS n, avg(miss) AS bias, avg(abs(miss)
 LATEST_FORECASTS = f"""SELECT geo_id, forecast_timestamp, execution_timestamp, h, predicted_price FROM {_PREDICTIONS}
     QUALIFY row_number() OVER (
         PARTITION BY geo_id, forecast_timestamp ORDER BY execution_timestamp DESC, h, predicted_price) = 1"""
+
+LOG_AUDIT = f"""WITH runs AS (
+        SELECT geo_id, CAST({local("origin_ts")} AS DATE) AS local_date, origin_ts, execution_timestamp,
+            count(DISTINCT h) FILTER (h BETWEEN 1 AND 24 AND predicted_price IS NOT NULL) = 24 AS complete,
+            count(*) - count(DISTINCT (h, forecast_timestamp, predicted_price)) AS surplus
+        FROM {without_nan("forecast_log", ["predicted_price"])} GROUP BY 1, 2, 3, 4),
+    dated AS (SELECT *, (SELECT max(trained_at) FROM model_registry m
+        WHERE m.geo_id = r.geo_id AND trained_at <= execution_timestamp) AS trained FROM runs r),
+    days AS (SELECT geo_id,
+        CAST(unnest(generate_series(min(local_date), max(local_date), INTERVAL 1 DAY)) AS DATE) AS local_date
+        FROM runs GROUP BY 1)
+    SELECT geo_id, local_date, count(origin_ts) AS n_runs, count(*) FILTER (complete) AS n_complete,
+        count(origin_ts) FILTER (trained IS NULL OR trained < execution_timestamp - INTERVAL 168 HOUR) AS n_stale,
+        CAST(coalesce(sum(surplus), 0) AS BIGINT) AS duplicate_rows, max(trained) AS model_trained_at
+    FROM days LEFT JOIN dated USING (geo_id, local_date) GROUP BY 1, 2"""

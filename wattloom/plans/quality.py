@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.market import AREA, MARKET_MEASURES, WEATHER_MEASURES
-from wattloom.operators.assemble import market_pairs
 from wattloom.operators.grid import absent_hours, gaps
 from wattloom.operators.quality import coverage_by_day, edges, null_counts, take_stock
+from wattloom.plans.frames import counted_market
 from wattloom.sources import schemas
-from wattloom.sources.inputs import read_input, read_market_inputs
+from wattloom.sources.inputs import read_input
 from wattloom.sources.tables import Warehouse
 
 MEASURES_OF_TABLE = {schemas.PRICES: ["price"], schemas.WEATHER: WEATHER_MEASURES, schemas.DEMAND: ["demand_value"]}
@@ -54,7 +54,7 @@ def edge_rows(spark: SparkSession, data_dir: str, head: int = 1, tail: int = 100
 
 def market_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each area's span, missing hours, duplicate rows and missing values in the market frame."""
-    return assess_market(Warehouse(spark, out_dir), market_pairs(*read_market_inputs(spark, data_dir)))
+    return assess_market(Warehouse(spark, out_dir), counted_market(spark, data_dir))
 
 
 def assess_market(warehouse: Warehouse, market: DataFrame) -> DataFrame:

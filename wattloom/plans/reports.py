@@ -1,6 +1,6 @@
 """Jobs that produce the tables behind the price charts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.calendar import calendar_fields, in_period
 from wattloom.functions.clock import local_date, local_hour
-from wattloom.market import AREA, WEATHER_MEASURES
+from wattloom.market import AREA, COUNTRY, WEATHER_MEASURES
 from wattloom.operators import summaries
-from wattloom.operators.assemble import market_hours, market_pairs
+from wattloom.operators.assemble import market_hours
 from wattloom.operators.dedupe import first_per_instant
-from wattloom.operators.enrich import with_holidays, with_tariff
+from wattloom.operators.enrich import with_calendar, with_holidays, with_tariff
 from wattloom.operators.grid import per_hour
 from wattloom.operators.series import Series
-from wattloom.plans.frames import reportable
+from wattloom.plans.frames import counted_market, report_frame, reportable
 from wattloom.plans.quality import assess_market
-from wattloom.scratch import materialize
 from wattloom.session import run_together
 from wattloom.sources import schemas
 from wattloom.sources.inputs import read_holidays, read_input, read_market_inputs
@@ -29,55 +28,98 @@ PROFILES = {"hourly": ("month", "hour"), "week": ("month", "dow"), "daily": ("ye
 WEEKDAY_BOXES = {"price": "dow_price_box", "net_load_proxy": "dow_net_load_box"}
 # Named (year, month) selections; None leaves that part open.
 DEFAULT_SELECTIONS = {"year": (2024, None), "month": (None, 10), "year_month": (2021, 6)}
+CUBE_DIMENSIONS = ("year", "month", "day", "dow", "hour", "tariff_period", "holiday_name")
+CUBE_MEASURES = ("price", "demand_hourly_mean", "net_load_proxy", *WEATHER_MEASURES)
 
 
-def tariff_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def tariff_mean_price(spark: SparkSession, data_dir: str, country: str = COUNTRY) -> DataFrame:
     """What power costs on average in each area and tariff band, with every hour weighted equally."""
     prices = read_input(spark, data_dir, schemas.PRICES).where("price IS NOT NULL")
-    hours = with_tariff(per_hour(prices, {"price": F.avg("price")}), read_holidays(spark, data_dir))
+    hours = with_tariff(per_hour(prices, {"price": F.avg("price")}), read_holidays(spark, data_dir), country=country)
     return hours.groupBy(*AREA, "tariff_period").agg(F.count("*").alias("n_hours"), F.avg("price").alias("mean_price"))
 
 
-def ohlc_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A price candle for each area and local day."""
-    return summaries.candles(_kept_prices(spark, data_dir), summaries.day_of())
+def ohlc_daily(spark: SparkSession, data_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """A price candle for each area and local day, of all history or of a local year, month or both."""
+    return summaries.candles(_kept_prices(spark, data_dir).where(in_period(year, month)), summaries.day_of())
 
 
-def ohlc_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A price candle for each area and local week, noting the weeks that hold a holiday."""
-    prices = with_holidays(_kept_prices(spark, data_dir), read_holidays(spark, data_dir))
-    return summaries.candles(prices, summaries.week_of())
+def ohlc_weekly(
+    spark: SparkSession, data_dir: str, year: int | None = None, month: int | None = None, country: str = COUNTRY
+) -> DataFrame:
+    """A price candle for each area and local week, noting the weeks that hold a holiday of `country`."""
+    prices = _kept_prices(spark, data_dir).where(in_period(year, month))
+    return summaries.candles(with_holidays(prices, read_holidays(spark, data_dir), country), summaries.week_of())
 
 
-def ohlc_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+def ohlc_holidays(
+    spark: SparkSession, data_dir: str, year: int | None = None, month: int | None = None, country: str = COUNTRY
+) -> DataFrame:
     """The holiday markers of the daily candle chart."""
-    marked = with_holidays(read_input(spark, data_dir, schemas.PRICES), read_holidays(spark, data_dir))
+    prices = read_input(spark, data_dir, schemas.PRICES).where(in_period(year, month))
+    marked = with_holidays(prices, read_holidays(spark, data_dir), country)
     on_holidays = first_per_instant(marked.where("is_national_holiday = 1").drop("holiday_name"))
     return summaries.holiday_markers(summaries.candles(on_holidays, summaries.day_of()))
 
 
-def mean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean price by month and hour, by month and weekday, and by year and day of month."""
-    return summaries.mean_profiles(_kept_prices(spark, data_dir).withColumns(calendar_fields()), PROFILES)
+def mean_profile(
+    spark: SparkSession,
+    data_dir: str,
+    profiles: Mapping[str, tuple[str, str]] = PROFILES,
+    y: str = "price",
+    country: str = COUNTRY,
+) -> DataFrame:
+    """The mean of `y` for each named (color, x) pair; by default by month and hour, month and weekday, year and day."""
+    return summaries.mean_profiles(_chart_rows(spark, data_dir, y, country), profiles, y)
 
 
-def bar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean price by hour of day, with the colour scale of its bar chart."""
-    return summaries.bars(_kept_prices(spark, data_dir).withColumn("hour", local_hour()), "hour")
+def bar_profile(
+    spark: SparkSession, data_dir: str, x: str = "hour", y: str = "price", country: str = COUNTRY
+) -> DataFrame:
+    """The mean of a measure by a calendar column, with the colour scale of its bar chart."""
+    return summaries.bars(_chart_rows(spark, data_dir, y, country), x, y)
 
 
-def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price distribution of each area and tariff band: quartiles, whiskers and outliers."""
+def box_stats(
+    spark: SparkSession, data_dir: str, x: str = "tariff_period", y: str = "price", country: str = COUNTRY
+) -> DataFrame:
+    """The distribution of a measure by area and calendar column: quartiles, whiskers and outliers."""
+    if y != "price":
+        return summaries.boxes(Series.of(report_frame(spark, data_dir, country)), [x], y)
     prices = Series.stored(read_input(spark, data_dir, schemas.PRICES))
-    labelled = prices.transform(partial(with_tariff, calendar=read_holidays(spark, data_dir)))
-    return summaries.boxes(labelled, ["tariff_period"])
+    labelled = prices.transform(partial(with_calendar, calendar=read_holidays(spark, data_dir), country=country))
+    return summaries.boxes(labelled, [x])
 
 
-def dual_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distributions of price and of net load by weekday, side by side."""
-    clean = reportable(market_pairs(*read_market_inputs(spark, data_dir)))
-    dated = Series.of(clean.withColumn("dow", F.weekday(local_date())))
-    return summaries.boxes_of_measures(dated, ["dow"], list(WEEKDAY_BOXES))
+def dual_box_stats(
+    spark: SparkSession,
+    data_dir: str,
+    x: str = "dow",
+    measures: Sequence[str] = tuple(WEEKDAY_BOXES),
+    country: str = COUNTRY,
+) -> DataFrame:
+    """The distributions of several measures side by side; by default of price and net load by weekday."""
+    return summaries.boxes_of_measures(Series.of(report_frame(spark, data_dir, country)), [x], measures)
+
+
+def market_cube(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    dimensions: Sequence[str] = CUBE_DIMENSIONS,
+    measures: Sequence[str] = CUBE_MEASURES,
+    country: str = COUNTRY,
+    year: int | None = None,
+    month: int | None = None,
+) -> DataFrame:
+    """Write one summary table, `market_cube`, from which any profile, bar or box chart can be drawn.
+
+    It holds each area's count and mean of every measure by every dimension and every pair of them, and the box for
+    single dimensions. The rows are those of `report_frame`, of all history or of a local year, month or both.
+    A rerun replaces the table.
+    """
+    rows = report_frame(spark, data_dir, country).where(in_period(year, month))
+    return Warehouse(spark, out_dir).publish("market_cube", summaries.cube(rows, dimensions, measures))
 
 
 def approx_demand_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +174,7 @@ def dashboard_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables. Returns the six reports in long form, one row per area, report, group and statistic.
     """
     warehouse = Warehouse(spark, out_dir)
-    market = materialize(market_pairs(*read_market_inputs(spark, data_dir)))
+    market = counted_market(spark, data_dir)
     _, reports = run_together(
         spark,
         lambda: warehouse.publish("market_quality", assess_market(warehouse, market)),
@@ -177,5 +219,12 @@ def _long_form(reports: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
+def _chart_rows(spark: SparkSession, data_dir: str, measure: str, country: str) -> DataFrame:
+    """All prices with their calendar columns, or for any other measure, the rows of `report_frame`."""
+    if measure != "price":
+        return report_frame(spark, data_dir, country)
+    return with_calendar(_kept_prices(spark, data_dir), read_holidays(spark, data_dir), country)
+
+
 def _kept_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_per_instant(read_input(spark, data_dir, schemas.PRICES))

@@ -97,3 +97,17 @@ _DASHBOARD_CANDLES = f"""SELECT geo_id, 'candles', CAST(local_date AS VARCHAR),
 
 DASHBOARD = f"""WITH frame AS MATERIALIZED {REPORT_ROWS}
     {" UNION ALL ".join([*_DASHBOARD_PROFILES, *_DASHBOARD_BOXES, _DASHBOARD_CANDLES])}"""
+
+_DIMENSIONS = ("year", "month", "day", "dow", "hour", "tariff_period", "holiday_name")
+_AXES = ", ".join(f"({place}, '{name}', CAST({name} AS VARCHAR))" for place, name in enumerate(_DIMENSIONS))
+
+CHART_CUBE = f"""WITH readings AS (
+        UNPIVOT {REPORT_ROWS} ON price, demand_hourly_mean, net_load_proxy, {WEATHER_LIST} INTO NAME y VALUE reading),
+    singles AS (SELECT * FROM readings, LATERAL (VALUES {_AXES}) axis(x_place, x, x_value)),
+    means AS (
+        SELECT geo_id, x, x_value, 'all' AS color, 'all' AS color_value, y, count(*) AS n, avg(reading) AS mean
+        FROM singles GROUP BY ALL)
+    SELECT * FROM means JOIN ({_boxes("singles", "geo_id, x, x_value, y", "reading")}) USING (geo_id, x, x_value, y, n)
+    UNION ALL BY NAME
+    SELECT geo_id, x, x_value, color, color_value, y, count(*) AS n, avg(reading) AS mean
+    FROM singles, LATERAL (VALUES {_AXES}) axis(place, color, color_value) WHERE place < x_place GROUP BY ALL"""
