@@ -1,24 +1,19 @@
 """The self-join of documents on the Jaccard similarity of their word n-grams."""
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import rows_of, run_starts, slices, text_or_empty, whole_groups, with_computed
+from wattloom.llm.batches import rows_of, text_or_empty, with_computed
 from wattloom.llm.chosen_path import SKETCH_TOKENS, ChosenPaths, min_hashes
 from wattloom.llm.components import connected_components
+from wattloom.llm.exact_links import ExactLinks
 from wattloom.llm.words import Words, mix
 from wattloom.operators.joins import broadcast_if_small
 from wattloom.scratch import materialize
 
-BLOCK_SHINGLES = 600_000
-MATRIX_CELLS = 1 << 22
-
 
 def jaccard_classes(
     documents: DataFrame,
@@ -40,8 +35,8 @@ def jaccard_classes(
     is its own class. Rows that share an id must be repeats, and count as copies. An empty table gives no rows.
 
     Texts with the same words are first reduced to one set. Chosen paths then find groups of candidates, in as many
-    runs as the recall takes. Within each group, every similarity is computed exactly, in tiles of two blocks of about
-    `block_sets` sets, so no link is false. A tile reports counts and a spanning forest, never its pairs.
+    runs as the recall takes. Within each group the links are then established exactly, in blocks of about
+    `block_sets` sets, so no link is false or counted twice.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("node"), text_or_empty(text).alias("text"))
     random = np.random.default_rng(seed)
@@ -55,9 +50,9 @@ def jaccard_classes(
         n_runs = paths.runs_needed(missed, depth)
 
     groups = connected_components(materialize(candidates.distinct()))
-    tiles = _tiles(groups, sets, texts, block_sets)
-    compare = partial(_compare_tiles, width=width, threshold=paths.threshold)
-    compared = materialize(tiles.mapInArrow(compare, "node long, other long, n_links long"))
+    members = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
+    members = materialize(members.join(sets.select("node", "size", "copies").hint("merge"), "node"))
+    compared = materialize(ExactLinks(texts, width, paths.threshold, block_sets).within(members))
     classes = connected_components(compared.select("node", "other"))
     degrees = materialize(compared.groupBy("node").agg(F.sum("n_links").alias("n_links")))
 
@@ -100,87 +95,3 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     shared = [F.first(name).alias(name) for name in ("size", "roots", "sketch")]
     taking_part = sketched.where(F.col("words").isNotNull())
     return taking_part.groupBy("words").agg(F.min("node").alias("node"), F.count("*").alias("copies"), *shared)
-
-
-def _tiles(groups: DataFrame, sets: DataFrame, texts: DataFrame, block_sets: int) -> DataFrame:
-    """Deal each group into blocks, and send the text of each set to one tile per block of its group."""
-    members = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
-    members = materialize(members.join(sets.select("node", "size", "copies").hint("merge"), "node"))
-    needed = F.greatest(F.count("*") / block_sets, F.least(F.sum("size") / BLOCK_SHINGLES, F.count("*")))
-    n_blocks = materialize(members.groupBy("root").agg(F.ceil(needed).alias("n_blocks")))
-    dealt = members.join(broadcast_if_small(n_blocks), "root")
-    dealt = materialize(dealt.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")))
-
-    sent = texts.join(broadcast_if_small(dealt), "node").selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS facing")
-    tile = F.xxhash64("root", F.least("block", "facing"), F.greatest("block", "facing"))
-    side = F.signum(F.col("block") - F.col("facing")).cast("byte")
-    tiled = sent.select(tile.alias("tile"), side.alias("side"), "node", "copies", "text")
-    return tiled.repartition("tile").sortWithinPartitions("tile", "node")
-
-
-def _compare_tiles(batches: Iterator[pa.RecordBatch], width: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """For each set with links in a tile: the documents it is linked to there, and the least set they connect it to."""
-    for rows, offsets in whole_groups(_without_repeats(batches), "tile"):
-        nodes, copies, sides = (rows[name].to_numpy() for name in ("node", "copies", "side"))
-        shingle_sets = _shingle_sets(rows["text"], width)
-        least, n_links = nodes.copy(), np.zeros(len(nodes), np.int64)
-        for start, end in zip(offsets, offsets[1:]):
-            left, right = np.flatnonzero(sides[start:end] <= 0), np.flatnonzero(sides[start:end] >= 0)
-            similar = np.zeros((end - start, end - start), bool)
-            sets = [next(shingle_sets) for _ in range(start, end)]
-            similar[np.ix_(left, right)] = _similarities(sets, left, right) >= threshold
-            similar |= similar.T
-            np.fill_diagonal(similar, False)
-            n_links[start:end] = similar @ copies[start:end]
-            least[start:end] = nodes[start + _first_connected(similar)]
-        yield pa.record_batch({"node": nodes, "other": least, "n_links": n_links}).filter(n_links > 0)
-
-
-def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass on one of the rows that a repeated document sends to a tile."""
-    previous = None
-    for batch in filter(len, batches):
-        keys = np.column_stack([batch["tile"].to_numpy(), batch["node"].to_numpy()])
-        is_new = np.concatenate([[tuple(keys[0]) != previous], (keys[1:] != keys[:-1]).any(axis=1)])
-        previous = tuple(keys[-1])
-        yield batch if is_new.all() else batch.filter(is_new)
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    for part in slices(texts):
-        shingles, offsets = Words.folded(part).shingles(width)
-        for start, end in zip(offsets, offsets[1:]):
-            ordered = np.sort(shingles[start:end])
-            yield ordered[run_starts(ordered)]
-
-
-def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact Jaccard similarities, from products of the incidence matrix of the shingles that occur more than once."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    shingles = shingles[order]
-    begins = np.concatenate([[True], shingles[1:] != shingles[:-1], [True]])
-    is_shared = ~(begins[:-1] & begins[1:])
-    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order[is_shared]]
-    columns = np.cumsum(begins[:-1][is_shared]) - 1
-
-    common = np.zeros((len(left), len(right)))
-    n_columns, step = columns.max(initial=-1) + 1, max(1, MATRIX_CELLS // len(sets))
-    for first in range(0, n_columns, step):
-        entries = slice(*np.searchsorted(columns, [first, first + step]))
-        incidence = np.zeros((len(sets), min(step, n_columns - first)), np.float32)
-        incidence[owners[entries], columns[entries] - first] = 1
-        common += incidence[left] @ incidence[right].T
-    return common / (sizes[left, None] + sizes[right] - common)
-
-
-def _first_connected(adjacent: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row of its component."""
-    first = np.full(len(adjacent), -1)
-    for row in range(len(adjacent)):
-        frontier = [row] if first[row] < 0 else []
-        while len(frontier):
-            first[frontier] = row
-            frontier = np.flatnonzero(adjacent[frontier].any(axis=0) & (first < 0))
-    return first
