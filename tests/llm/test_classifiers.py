@@ -50,7 +50,8 @@ def test_toxic_texts_are_found_without_any_clean_example(spark):
             words += draw.choices(INSULTS if number >= 500 else INSULTS[:-1], k=2 + len(words) // 50)
         texts.append(" ".join(draw.sample(words, len(words))))
     rows = documents(spark, texts)
-    found = scores(ToxicityModel.fit(rows, rows.where("doc_id % 5 = 0 AND doc_id < 500"), prior=0.2), rows)
+    confirmed = rows.where("doc_id % 5 = 0 AND doc_id < 500")
+    found = scores(ToxicityModel.fit(rows, confirmed, prior=0.2, bag_size=600), rows)
     is_toxic = np.arange(1500) % 5 == 0
     assert (found[~is_toxic] < 0.5).all()
     assert (found[500:][is_toxic[500:]] >= 0.5).mean() > 0.97

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import Kernel, matrix_of, rows_of, run_starts, slices, text_or_empty, with_computed
+from wattloom.llm.batches import Kernel, lists_of, run_starts, slices, text_or_empty, with_computed
 from wattloom.llm.positive_unlabelled import fit_non_negative, sigmoid
 from wattloom.llm.samples import sample_with_texts
 from wattloom.llm.words import Words
@@ -20,7 +22,8 @@ from wattloom.scratch import materialize
 SLOT_BITS = 22
 STEM_BYTES = (4, 5, 6, 7)
 SMOOTHING_WORDS = 100
-MIN_EVIDENCE = 5.0
+# A term must occur in this share of the confirmed documents, and stand out there by this z-score.
+MIN_SHARE, MIN_EVIDENCE = 0.005, 5.0
 
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -41,44 +44,51 @@ class ToxicityModel:
         prior: float,
         *,
         max_confirmed: int = 4000,
-        max_unlabelled: int = 16000,
+        bag_size: int = 16000,
         max_terms: int = 512,
         seed: int = 0,
     ) -> ToxicityModel:
         """Learn from the `doc_id`s in `confirmed` and from `documents`, of which the share `prior` is toxic.
 
-        The fit uses at most `max_confirmed` toxic documents and `max_unlabelled` documents drawn from the whole corpus.
-        Executors count their terms to choose the `max_terms` that mark the toxic ones most clearly. Without any
+        The fit uses at most `max_confirmed` toxic documents, and the whole corpus as unlabelled text. Terms are counted
+        in both to choose the `max_terms` that mark the toxic ones most clearly. The corpus is then dealt into bags of
+        about `bag_size` documents, a task fits a classifier to each bag, and the model is their mean. Without any
         confirmed document, or any such term, every text gets the prior as its score.
         """
         if not 0 <= prior <= 1:
             raise ValueError("The prior is a share, from 0 to 1.")
-        toxic = sample_with_texts(confirmed.select("doc_id"), documents, max_confirmed, seed)
-        unlabelled = sample_with_texts(documents.select("doc_id"), documents, max_unlabelled, seed + 1)
-        sample = toxic.withColumn("toxic", F.lit(True)).unionByName(unlabelled.withColumn("toxic", F.lit(False)))
-        sample = materialize(sample.withColumn("text", text_or_empty("text")))
-
-        terms = _telling_terms(sample, max_terms)
+        corpus = documents.select("doc_id", text_or_empty("text").alias("text"))
+        toxic = materialize(sample_with_texts(confirmed.select("doc_id"), corpus, max_confirmed, seed))
+        n_documents = corpus.count()
+        terms = _telling_terms(toxic, corpus, n_documents, max_terms)
         if not len(terms):
             share = np.clip(prior, 1e-6, 1 - 1e-6)
             return cls(terms, np.zeros(0), float(np.log(share / (1 - share))))
 
-        def new_kernel() -> Kernel:
-            rates = _rates_of(terms)
-            return lambda texts: (rows_of(rates(texts)),)
+        positives = documents.sparkSession.sparkContext.broadcast(_described(toxic, terms).toArrow())
+
+        def fit_bag(bag: pa.Table) -> pa.Table:
+            fitted = np.append(*fit_non_negative(_dense(positives.value, len(terms)), _dense(bag, len(terms)), prior))
+            return pa.table({"index": np.arange(len(fitted)), "value": fitted})
 
-        described = with_computed(sample, F.col("text"), "rates array<float>", new_kernel)
-        table = described.drop("text").toArrow().sort_by("doc_id")
-        rates, is_toxic = matrix_of(table["rates"], len(terms)), table["toxic"].to_numpy()
-        return cls(terms, *fit_non_negative(rates[is_toxic], rates[~is_toxic], prior))
+        bag_of = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "rates"), math.ceil(n_documents / bag_size))
+        bags = _described(corpus, terms).withColumn("bag", bag_of).groupBy("bag")
+        means = bags.applyInArrow(fit_bag, "index long, value double").groupBy("index").avg("value")
+        *weights, bias = (mean for _, mean in sorted(means.collect()))
+        return cls(terms, np.array(weights), bias)
 
     def score(self, documents: DataFrame, *, text: str = "text") -> DataFrame:
         """Add `score`, from 0 to 1, for each whole text, without a shuffle. Null and empty texts get the bias alone."""
         terms, weights, bias = self.terms, self.weights, self.bias
 
         def new_kernel() -> Kernel:
-            rates = _rates_of(terms)
-            return lambda texts: (sigmoid(rates(texts) @ weights + bias),)
+            column_of = _columns_of(terms)
+
+            def score(texts: pa.Array) -> tuple:
+                owners, columns, rates = _rates(texts, column_of)
+                return (sigmoid(np.bincount(owners, rates * weights[columns], len(texts)) + bias),)
+
+            return score
 
         return with_computed(documents, text_or_empty(text), "score double", new_kernel)
 
@@ -94,47 +104,73 @@ def _term_slots(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners, ((heads & np.uint64((1 << 8 * size) - 1)) * _SCATTER >> 64 - SLOT_BITS).view(np.int64)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The slots that occur in a larger share of toxic than of unlabelled documents, by a two-proportion z-score."""
-    sizes = dict(sample.groupBy("toxic").count().collect())
-    if len(sizes) < 2:
+def _telling_terms(toxic: DataFrame, corpus: DataFrame, n_documents: int, max_terms: int) -> np.ndarray:
+    """The slots that occur in a larger share of the toxic documents than of all, by a two-proportion z-score."""
+    n_toxic = toxic.count()
+    if not n_toxic:
         return np.zeros(0, np.int64)
-    n_toxic, n_unlabelled = sizes[True], sizes[False]
-    counts = sample.select("text", "toxic").mapInArrow(_document_counts, "slot int, toxic int, unlabelled int")
-    totals = counts.groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
-    pooled = (F.col("toxic") + F.col("unlabelled")) / (n_toxic + n_unlabelled + 1)
-    excess = F.col("toxic") / n_toxic - F.col("unlabelled") / n_unlabelled
-    evidence = excess / F.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_unlabelled))
-    best = totals.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "slot").limit(max_terms)
-    return np.array([row.slot for row in best.collect()], np.int64)
-
-
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and unlabelled documents of a task each slot occurs."""
-    counts = np.zeros((2, 1 << SLOT_BITS), np.int32)
-    for batch in batches:
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        for side, chosen in zip(counts, (toxic, ~toxic)):
-            for texts in slices(batch["text"].filter(chosen)):
-                pairs = np.concatenate([owner << SLOT_BITS | slot for owner, slot in _term_slots(Words.folded(texts))])
-                pairs.sort()
-                np.add.at(side, pairs[run_starts(pairs)] & (1 << SLOT_BITS) - 1, np.int32(1))
-    slots = np.flatnonzero(counts[0] | counts[1]).astype(np.int32)
-    yield pa.record_batch({"slot": slots, "toxic": counts[0, slots], "unlabelled": counts[1, slots]})
-
-
-def _rates_of(terms: np.ndarray) -> partial:
+    slots, in_toxic = _document_counts(toxic, at_least=MIN_SHARE * n_toxic)
+    _, in_corpus = _document_counts(corpus, among=slots)
+    pooled = (in_toxic + in_corpus) / (n_toxic + n_documents + 1)
+    excess = in_toxic / n_toxic - in_corpus / n_documents
+    evidence = excess / np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_documents))
+    best = np.argsort(-evidence, kind="stable")[:max_terms]
+    return slots[best[evidence[best] >= MIN_EVIDENCE]]
+
+
+def _document_counts(rows: DataFrame, at_least: float = 1, among: np.ndarray | None = None) -> list[np.ndarray]:
+    """The sorted slots, out of a fixed number of them, that occur in enough texts, and in how many they do."""
+    wanted = rows.sparkSession.sparkContext.broadcast(among)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOT_BITS, np.int32)
+        for texts in (texts for batch in batches for texts in slices(batch["text"])):
+            pairs = np.concatenate([owner << SLOT_BITS | slot for owner, slot in _term_slots(Words.folded(texts))])
+            pairs.sort()
+            np.add.at(counts, pairs[run_starts(pairs)] & len(counts) - 1, np.int32(1))
+        slots = np.flatnonzero(counts) if wanted.value is None else wanted.value[counts[wanted.value] > 0]
+        yield pa.record_batch({"slot": slots, "n": counts[slots]})
+
+    totals = rows.select("text").mapInArrow(count, "slot long, n int").groupBy("slot").agg(F.sum("n").alias("n"))
+    return [column.to_numpy() for column in totals.where(F.col("n") >= at_least).toArrow().sort_by("slot").columns]
+
+
+def _columns_of(terms: np.ndarray) -> np.ndarray:
+    """For each slot, its place among `terms` counted from 1, or 0."""
     column_of = np.zeros(1 << SLOT_BITS, np.min_scalar_type(len(terms)))
     column_of[terms] = np.arange(1, len(terms) + 1)
-    return partial(_rates, column_of=column_of, n_terms=len(terms))
+    return column_of
 
 
-def _rates(texts: pa.Array, column_of: np.ndarray, n_terms: int) -> np.ndarray:
-    """Each term's occurrences per hundred words, damped for very short texts and for very high rates."""
+def _rates(texts: pa.Array, column_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts, columns and the term's occurrences per hundred words, damped for very short texts and very high rates."""
     words, cells = Words.folded(texts), []
     for owners, slots in _term_slots(words):
         columns = column_of[slots]
         found = np.flatnonzero(columns)
-        cells.append(owners[found] * n_terms + columns[found] - 1)
-    counts = np.bincount(np.concatenate(cells), minlength=len(texts) * n_terms).reshape(len(texts), n_terms)
-    return np.log1p(100 * counts / (words.counts + SMOOTHING_WORDS)[:, None], dtype=np.float32)
+        cells.append((owners[found] << SLOT_BITS) + columns[found] - 1)
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    owners, columns = np.divmod(cells, 1 << SLOT_BITS)
+    return owners, columns, np.log1p(100 * counts / (words.counts[owners] + SMOOTHING_WORDS), dtype=np.float32)
+
+
+def _described(rows: DataFrame, terms: np.ndarray) -> DataFrame:
+    """Replace each text by the `columns` and `rates` of the terms that it holds."""
+
+    def describe(texts: pa.Array, column_of: np.ndarray) -> list[pa.Array]:
+        owners, columns, rates = _rates(texts, column_of)
+        return [lists_of(values, owners, len(texts)) for values in (columns, rates)]
+
+    def new_kernel() -> Kernel:
+        return partial(describe, column_of=_columns_of(terms))
+
+    return with_computed(rows, F.col("text"), "columns array<int>, rates array<float>", new_kernel).drop("text")
+
+
+def _dense(described: pa.Table, n_terms: int) -> np.ndarray:
+    """The rates as a matrix, in an order of rows that does not depend on their arrival."""
+    ordered = described.sort_by("doc_id").combine_chunks()
+    columns, rates = (pc.list_flatten(ordered[name]).to_numpy() for name in ("columns", "rates"))
+    matrix = np.zeros((len(ordered), n_terms), np.float32)
+    matrix[pc.list_parent_indices(ordered["columns"]).to_numpy(), columns] = rates
+    return matrix
