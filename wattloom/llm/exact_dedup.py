@@ -67,7 +67,7 @@ def find_copies(
             preferred(F.when(F.col("id").isNotNull(), F.struct("id", "run"))), F.min(F.struct("id", "run"))
         ).alias("winner"),
     )
-    united = materialize(open_heads.join(groups, "bytes").select("run", "size", "winner"))
+    united = materialize(open_heads.join(materialize(groups).hint("merge"), "bytes").select("run", "size", "winner"))
     return runs.join(broadcast_if_small(united), "run", "left").select(
         F.col("id").alias(id_column),
         F.coalesce("winner.id", "head_id").alias("keep_id"),
