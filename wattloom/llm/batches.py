@@ -1,17 +1,20 @@
 """Ways to run NumPy code over the rows of a task in bounded memory."""
 
+import gc
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], Sequence]
 
@@ -43,13 +46,29 @@ def with_computed(
             for values in slices(batch, slice_size):
                 columns = [_as_arrow(column, field.type) for column, field in zip(kernel(values), arrow_fields)]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+        del kernel
+        _release_memory()
 
+    _limit_batches(df.sparkSession)
     # The kernels are deterministic. The mark only keeps the optimizer from running one again for a filter.
     computed = F.arrow_udf(compute, fields).asNondeterministic()(source)
     name = unused_name()
     return df.withColumn(name, computed).withColumns({field: F.col(name)[field] for field in fields.names}).drop(name)
 
 
+def map_batches(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """`mapInArrow` on small batches, after which the worker holds on to nothing."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    _limit_batches(df.sparkSession)
+    return df.mapInArrow(run, schema)
+
+
 def slices(values: pa.Array, size: int = SLICE_BYTES, max_rows: int = 1024) -> Iterator[pa.Array]:
     """Cut texts or lists into runs of about `size` bytes or elements. A longer value stays whole."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -121,5 +140,21 @@ class Memo(dict):
         return value
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Texts fill Spark's default batch of 64 MB, of which a task holds several copies off the heap.
+
+    A size that the session has chosen stands.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep the peak of every step that they have run."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_arrow(column: Sequence, kind: pa.DataType) -> pa.Array:
     return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

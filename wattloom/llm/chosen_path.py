@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import matrix_of, whole_groups
+from wattloom.llm.batches import map_batches, matrix_of, whole_groups
 from wattloom.operators.joins import broadcast_if_small
 from wattloom.scratch import materialize
 
@@ -119,7 +119,8 @@ class ChosenPaths:
         distinct = buckets.where(F.size("nodes") > 1).groupBy("nodes").agg(F.min("path").alias("path"))
         filled = distinct.select("path", F.explode("nodes").alias("node")).join(sketches.hint("merge"), "node")
         link = partial(_link_buckets, min_agreement=self.min_agreement)
-        return filled.repartition("path").sortWithinPartitions("path", "node").mapInArrow(link, "node long, other long")
+        together = filled.repartition("path").sortWithinPartitions("path", "node")
+        return map_batches(together, link, "node long, other long")
 
 
 def min_hashes(tokens: np.ndarray, offsets: np.ndarray, multipliers: np.ndarray) -> np.ndarray:

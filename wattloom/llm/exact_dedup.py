@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.llm.batches import map_batches
 from wattloom.operators.joins import broadcast_if_small
 from wattloom.scratch import materialize
 
@@ -58,7 +59,7 @@ def find_copies(
         f"id {id_type}, text_sha256 string, head_id {id_type}, run_size long, is_head boolean,"
         "run long, bytes binary"
     )
-    runs = materialize(ordered.mapInArrow(_compare_neighbours, schema))
+    runs = materialize(map_batches(ordered, _compare_neighbours, schema))
 
     open_heads = runs.where(F.col("bytes").isNotNull())
     groups = open_heads.groupBy("bytes").agg(

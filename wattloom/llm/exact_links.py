@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import run_starts, slices, whole_groups
+from wattloom.llm.batches import map_batches, run_starts, slices, whole_groups
 from wattloom.llm.words import Words
 from wattloom.operators.joins import broadcast_if_small
 from wattloom.scratch import materialize
@@ -44,7 +44,7 @@ class ExactLinks:
         totals = materialize(core.groupBy("root").agg(F.min("node").alias("other"), F.sum("copies").alias("total")))
         implied = core.join(broadcast_if_small(totals), "root").selectExpr("node", "other", "total - copies AS n_links")
         compare = partial(_compare_tiles, width=self.width, threshold=self.threshold)
-        return self._tiles(members).mapInArrow(compare, "node long, other long, n_links long").unionByName(implied)
+        return map_batches(self._tiles(members), compare, "node long, other long, n_links long").unionByName(implied)
 
     def _with_core(self, members: DataFrame) -> DataFrame:
         """Add `in_core`. Each block of a large group gets the same few sampled members to form the consensus from."""
@@ -59,7 +59,7 @@ class ExactLinks:
         sampled = large.selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS block")
         sampled = sampled.selectExpr("explode(samples) AS node", "xxhash64(root, block) AS tile", f"{SAMPLE} AS side")
         select = partial(_near_consensus, width=self.width, similarity=(1 + self.threshold) / 2 + 1e-9)
-        core = materialize(self._with_texts(dealt.union(sampled)).transform(_by_tile).mapInArrow(select, "node long"))
+        core = materialize(map_batches(_by_tile(self._with_texts(dealt.union(sampled))), select, "node long"))
         marks = broadcast_if_small(core).withColumn("in_core", F.lit(True))
         return members.join(marks, "node", "left").fillna({"in_core": False})
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import Kernel, lists_of, run_starts, slices, text_or_empty, with_computed
+from wattloom.llm.batches import Kernel, lists_of, map_batches, run_starts, slices, text_or_empty, with_computed
 from wattloom.llm.positive_unlabelled import fit_non_negative, sigmoid
 from wattloom.llm.samples import sample_with_texts
 from wattloom.llm.words import Words
@@ -131,7 +131,7 @@ def _document_counts(rows: DataFrame, at_least: float = 1, among: np.ndarray | N
         slots = np.flatnonzero(counts) if wanted.value is None else wanted.value[counts[wanted.value] > 0]
         yield pa.record_batch({"slot": slots, "n": counts[slots]})
 
-    totals = rows.select("text").mapInArrow(count, "slot long, n int").groupBy("slot").agg(F.sum("n").alias("n"))
+    totals = map_batches(rows.select("text"), count, "slot long, n int").groupBy("slot").agg(F.sum("n").alias("n"))
     return [column.to_numpy() for column in totals.where(F.col("n") >= at_least).toArrow().sort_by("slot").columns]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattloom.llm.batches import slices, text_or_empty
+from wattloom.llm.batches import BATCH_BYTES, map_batches, slices, text_or_empty
 from wattloom.llm.warc_format import (
     BLANK_LINE,
     VERSION_PREFIX,
@@ -39,7 +39,6 @@ UNKNOWN_URI = "about:blank"
 HTML = "text/html; charset=utf-8"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MAX_MEMBER_BYTES = (1 << 24) - 1
-BATCH_BYTES = 4 << 20
 
 
 def write_archives(
@@ -62,7 +61,7 @@ def write_archives(
     render = partial(_render_pages, date=captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
     described = linked.select(F.col("html").cast("binary"), "page_id", "url", "capture", "original")
     # Every gzip member written here ends in a zero byte. It is left off and serves as the text writer's line end.
-    members = described.mapInArrow(render, "value binary").select(F.col("value").cast("string"))
+    members = map_batches(described, render, "value binary").select(F.col("value").cast("string"))
     members.write.text(path, compression="none", lineSep="\0")
     folder = Storage(pages.sparkSession, path)
     for name in folder.names():
@@ -85,7 +84,7 @@ def read_records(spark: SparkSession, path: str, *, with_payload: bool = True) -
     columns = F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary")
     parts = streamed.select(*columns).unionByName(whole.select(*columns))
     schema = StructType([field for field in StructType.fromDDL(RECORDS) if with_payload or field.name != "payload"])
-    records = parts.mapInArrow(partial(_parse_files, schema=to_arrow_schema(schema)), schema)
+    records = map_batches(parts, partial(_parse_files, schema=to_arrow_schema(schema)), schema)
     return records.withColumn("date", F.col("date").try_cast("timestamp"))
 
 
