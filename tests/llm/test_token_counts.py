@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from wattloom.llm import queries
-from wattloom.llm.token_counts import count_after_merging, with_token_counts
+from wattloom.llm.token_counts import count_after_merging, rank_merges, with_token_counts
 from wattloom.llm.vocabulary_files import vocabulary_path
 
 PARTS = [
@@ -26,7 +26,7 @@ def test_the_heap_merges_like_a_repeated_search_for_the_lowest_rank(word, merges
     while possible := [(ranks[pair], at) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]:
         _, at = min(possible)
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    assert count_after_merging(list(word), ranks) == len(symbols)
+    assert count_after_merging(list(word), rank_merges(ranks)) == len(symbols)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -50,6 +50,14 @@ def test_options_that_would_change_the_count_are_refused(spark, tmp_path):
         with_token_counts(documents(spark, ["a"]), str(tmp_path / "dropout.json"))
 
 
+def test_a_tokenizer_whose_words_reach_across_line_feeds_is_refused(spark, tmp_path):
+    description = json.loads(Path(vocabulary_path("word_bpe_49k.json")).read_text()) | {"normalizer": None}
+    description["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": r"\w+|[^\w\s]+\n*"}
+    (tmp_path / "lines.json").write_text(json.dumps(description))
+    with pytest.raises(ValueError, match="must end before"):
+        with_token_counts(documents(spark, ["a"]), str(tmp_path / "lines.json"))
+
+
 def test_the_job_counts_every_document(spark, sample_dir, sample_documents):
     tokenizer = Tokenizer.from_file(vocabulary_path(queries.COUNTING_VOCABULARY))
     counts = map(len, tokenizer.encode_batch(list(sample_documents.text), add_special_tokens=False))

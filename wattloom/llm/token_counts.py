@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -12,56 +12,95 @@ from tokenizers import Tokenizer
 from wattloom.llm.batches import Kernel, Memo, text_or_empty, with_computed
 from wattloom.llm.vocabulary_files import read_vocabulary_file
 
-# Cuts a text wherever a blank or line feed follows something other than white space.
-CHUNKS = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+# The Latin, Greek and Cyrillic letters lie below this code point.
+END_OF_COMMON_LETTERS = 0x530
+# A text with every kind of cut, which a tokenizer must split alike whole and in chunks.
+PROBE = "Ab cd, éf.\nGh\n\nij  kl!? 12\nmn's \n op"
 
-Ranks = Mapping[tuple[str, str], int]
+# The rank of each merge, by its left symbol and then by its right one.
+Ranks = Mapping[str | None, Mapping[str, int]]
 
 
 def with_token_counts(documents: DataFrame, tokenizer_file: str, *, text: str = "text") -> DataFrame:
     """Add `n_tokens`, the length of each whole text under a byte-level BPE file of the `tokenizers` library.
 
     Nothing is added, truncated or padded, and a special string inside a text counts as one token. A null text has
-    no tokens. Rows are counted one by one and without a shuffle, so repeated rows get equal counts.
-
-    The file's own normalizer and pre-tokenizer make the words, which must end before a blank or line feed. Each task
-    merges a distinct word once and remembers its count.
+    no tokens. Rows are counted one by one and without a shuffle, so repeated rows get equal counts. Each task merges
+    a distinct word once and remembers its count.
     """
     spark = documents.sparkSession
     rules = spark.sparkContext.broadcast(_rules(json.loads(read_vocabulary_file(spark, tokenizer_file))))
     return with_computed(documents, text_or_empty(text), "n_tokens long", lambda: _counter(**rules.value))
 
 
+def rank_merges(merges: Iterable[tuple[str, str]]) -> Ranks:
+    ranks = {}
+    for rank, (left, right) in enumerate(merges):
+        ranks.setdefault(left, {})[right] = rank
+    return ranks
+
+
 def count_after_merging(symbols: list[str | None], ranks: Ranks) -> int:
     """The number of symbols minus the merges made, lowest rank first and leftmost among equals. Uses up `symbols`.
 
-    The symbols form a doubly linked list, and a heap holds the adjacent pairs that can merge. An entry that an
-    earlier merge has overtaken no longer has its rank, and is skipped when it comes up.
+    The symbols form a doubly linked list, and a heap holds the rank and position of each adjacent pair that can merge,
+    as one number. An entry that an earlier merge has overtaken is no longer `current`, and is skipped when it comes up.
     """
-    count = len(symbols)
-    rank_of = ranks.get
-    heap = [(rank, left) for left, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))) if rank is not None]
-    heapify(heap)
-    # One empty slot ends the list on both sides, as position `count` and as position -1.
+    size = count = len(symbols)
+    # One empty slot ends the list on both sides, as position `size` and as position -1.
     symbols.append(None)
-    before, after = list(range(-1, count)), list(range(1, count + 2))
+    before, after, current = [*range(-1, size)], [*range(1, size + 1)], [None] * (size + 1)
+    heap, partners, none = [], ranks.get, {}
+    for left in range(size - 1):
+        if (rank := partners(symbols[left], none).get(symbols[left + 1])) is not None:
+            current[left] = rank
+            heap.append(rank * size + left)
+    heapify(heap)
     while heap:
-        rank, left = heappop(heap)
-        right = after[left]
-        if rank_of((symbols[left], symbols[right])) != rank:
+        entry = heappop(heap)
+        left = entry % size
+        if current[left] != entry // size:
             continue
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = None
+        previous, right = before[left], after[left]
         following = after[left] = after[right]
         before[following] = left
+        merged = symbols[left] = symbols[left] + symbols[right]
+        current[right] = None
         count -= 1
-        if (rank := rank_of((symbols[before[left]], merged))) is not None:
-            heappush(heap, (rank, before[left]))
-        if (rank := rank_of((merged, symbols[following]))) is not None:
-            heappush(heap, (rank, left))
+        rank = current[previous] = partners(symbols[previous], none).get(merged)
+        if rank is not None:
+            heappush(heap, rank * size + previous)
+        rank = current[left] = partners(merged, none).get(symbols[following])
+        if rank is not None:
+            heappush(heap, rank * size + left)
     return count
 
 
+class WordSplitter:
+    """Cuts text into chunks that recur often, and gives the words of a chunk as a tokenizer would.
+
+    The tokenizer's normalizer and pre-tokenizer are slow. So they are asked once what becomes of each common letter
+    inside a word, and a chunk of only such letters is then spelled from that table.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
+        probed = {code: self.ask(f"a{chr(code)}a") for code in range(END_OF_COMMON_LETTERS) if chr(code).isalpha()}
+        spellings = {code: words[0][1:-1] for code, words in probed.items() if len(words) == 1}
+        letter = f"[{''.join(map(chr, spellings))}]"
+        self._spellings = spellings | {ord(" "): self.ask(" a")[0][:-1]}
+        self._is_plain = re.compile(f" ?{letter}+").fullmatch
+        plain_word, up_to_a_blank = rf" ?{letter}+(?=[ \n!-&(-/:-@])", r"\s*\S+(?:[^\S \n]\s*\S*)*"
+        self.chunks = re.compile(rf"{plain_word}|\n(?={letter})|{up_to_a_blank}|\s+").findall
+
+    def ask(self, text: str) -> list[str]:
+        return [word for word, _ in self._pre_tokenize(self._normalize(text))]
+
+    def words(self, chunk: str) -> list[str]:
+        return [chunk.translate(self._spellings)] if self._is_plain(chunk) else self.ask(chunk)
+
+
 def _rules(description: dict) -> dict:
     """What counting needs from a tokenizer file. Features that would change a count unnoticed are refused."""
     model, added = description["model"], description["added_tokens"]
@@ -71,38 +110,35 @@ def _rules(description: dict) -> dict:
     options += [name for name in ("single_word", "lstrip", "rstrip") if any(token[name] for token in added)]
     if description["normalizer"] and any(token["normalized"] for token in added):
         options.append("normalized")
-    if '"add_prefix_space": true' in json.dumps(description["pre_tokenizer"]):
-        options.append("add_prefix_space")
     if options:
         raise ValueError(f"These tokenizer options are not supported: {', '.join(options)}.")
-    pairs = (tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"])
+
+    without_model = json.dumps(description | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
+    splitter = WordSplitter(Tokenizer.from_str(without_model))
+    if [word for chunk in splitter.chunks(PROBE) for word in splitter.words(chunk)] != splitter.ask(PROBE):
+        raise ValueError("The tokenizer's words must end before blanks, line feeds and punctuation.")
     return {
-        "splitter": json.dumps(description | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}),
-        "ranks": {pair: rank for rank, pair in enumerate(pairs)},
+        "without_model": without_model,
+        "ranks": rank_merges(merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]),
         "word_end": model.get("end_of_word_suffix") or "",
         "specials": sorted((token["content"] for token in added), key=len, reverse=True),
     }
 
 
-def _counter(splitter: str, ranks: Ranks, word_end: str, specials: list[str]) -> Kernel:
-    steps = Tokenizer.from_str(splitter)
-    normalize = steps.normalizer.normalize_str if steps.normalizer else str
-    split = steps.pre_tokenizer.pre_tokenize_str
+def _counter(without_model: str, ranks: Ranks, word_end: str, specials: list[str]) -> Kernel:
+    splitter = WordSplitter(Tokenizer.from_str(without_model))
     special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
 
-    def count_word(word: str) -> int:
-        symbols = list(word)
-        symbols[-1] += word_end
-        return count_after_merging(symbols, ranks)
+    def count_chunk(chunk: str) -> int:
+        count = 0
+        for word in splitter.words(chunk):
+            count += count_after_merging([*word[:-1], word[-1] + word_end], ranks)
+        return count
 
-    of_word = Memo(count_word)
-    of_chunk = Memo(lambda chunk: sum([of_word[word] for word, _ in split(normalize(chunk))])).__getitem__
+    of_chunk = Memo(count_chunk).__getitem__
 
     def count_text(text: str) -> int:
         parts = special.split(text)
-        return len(parts) - 1 + sum(sum(map(of_chunk, CHUNKS.findall(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(map(of_chunk, splitter.chunks(part))) for part in parts)
 
-    def count(texts: pa.Array) -> tuple:
-        return ([count_text(text) for text in texts.to_pylist()],)
-
-    return count
+    return lambda texts: ([count_text(text) for text in texts.to_pylist()],)
