@@ -85,7 +85,7 @@ def test_ridge_forecast_is_logged_once_beside_the_earlier_runs(spark, odd_dir, p
         last = area.rows.price.last_valid_index()
         assert set(rows.origin_ts) == {area.rows.ts[last]}
         assert_close(rows.predicted_price, area.ridge(area.origins)[1][last])
-    log, earlier = written(spark, tmp_path, "forecast_log"), read_untouched(spark, odd_dir, schemas.FORECAST_LOG)
+    log, earlier = written(spark, tmp_path, "forecast_log").drop("logged_by"), read_untouched(spark, odd_dir, schemas.FORECAST_LOG)
     assert earlier.exceptAll(log).count() == 0
     assert_same_rows(log.exceptAll(earlier).select(run.columns), run)
 
