@@ -30,6 +30,7 @@ def assert_like_the_library(spark, path: str, texts: list) -> None:
     expected = library.encode([text or "" for text in texts])
     assert [row.piece_ids for row in rows] == expected
     assert [row.decoded for row in rows] == [library.decode(ids) for ids in expected]
+    assert all(row.round_trip == (row.decoded == (row.text or "")) for row in rows)
 
 
 def test_a_byte_pair_model_gives_the_ids_of_the_library(spark):

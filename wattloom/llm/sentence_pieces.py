@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import string
 import struct
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -21,6 +23,8 @@ from wattloom.llm.vocabulary_files import read_vocabulary_file
 
 BLANK = "▁"
 UNKNOWN_TEXT = " ⁇ "
+# The Latin, Greek and Cyrillic letters.
+COMMON_LETTER = "[A-Za-zÀ-ÖØ-öø-ɏΑ-ωА-я]"
 
 # Field numbers and enumeration values of the model file, as in sentencepiece_model.proto.
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
@@ -58,15 +62,26 @@ class PieceModel:
         return cls(serialized, pieces, model_type == BYTE_PAIR, drops_first_blank)
 
     def encode(self, documents: DataFrame, *, text: str = "text") -> DataFrame:
-        """Add `piece_ids`, the ids of each whole text, without begin or end marks.
+        """Add `piece_ids` for each whole text, without begin or end marks, and `round_trip`: whether they decode to it.
 
         Null and empty texts have no pieces. Characters outside the vocabulary become their bytes, or the unknown
         piece if the model has none for bytes. Rows are encoded one by one, without a shuffle.
         """
         scores = {spelling: score for spelling, score, kind in self.pieces if kind == NORMAL}
         tables = (self.serialized, self.pieces, _word_pattern(scores), compile_lattice(scores, self.is_byte_pair))
-        shared = documents.sparkSession.sparkContext.broadcast(tables)
-        return with_computed(documents, text_or_empty(text), "piece_ids array<int>", lambda: _encoder(*shared.value))
+        shared = documents.sparkSession.sparkContext.broadcast((tables, self._surfaces()))
+
+        def new_kernel() -> Kernel:
+            encode, decode = _encoder(*shared.value[0]), _decoder(*shared.value[1])
+
+            def encode_and_check(texts: pa.Array) -> tuple:
+                (ids,) = encode(texts)
+                (decoded,) = decode(ids)
+                return ids, pc.equal(texts, pa.array(decoded, texts.type))
+
+            return encode_and_check
+
+        return with_computed(documents, text_or_empty(text), "piece_ids array<int>, round_trip boolean", new_kernel)
 
     def decode(self, rows: DataFrame, *, ids: str = "piece_ids") -> DataFrame:
         """Add `decoded`, the text that the ids spell.
@@ -74,19 +89,28 @@ class PieceModel:
         That is the normalised text that was encoded, except that a literal U+2581 comes back as a blank. The result
         is null if the list is null or holds an id that is null or not in the model. Stray bytes become U+FFFD.
         """
-        inner = [_surface(spelling, kind) for spelling, _, kind in self.pieces]
-        prefix = BLANK if self.drops_first_blank else ""
-        leading = [_surface(spelling.removeprefix(prefix), kind) for spelling, _, kind in self.pieces]
-        shared = rows.sparkSession.sparkContext.broadcast((inner, leading))
+        shared = rows.sparkSession.sparkContext.broadcast(self._surfaces())
         return with_computed(rows, F.col(ids), "decoded string", lambda: _decoder(*shared.value))
 
+    def _surfaces(self) -> tuple[list[bytes], list[bytes]]:
+        """What each id spells inside a text, and at its start."""
+        prefix = BLANK if self.drops_first_blank else ""
+        inner = [_surface(spelling, kind) for spelling, _, kind in self.pieces]
+        return inner, [_surface(spelling.removeprefix(prefix), kind) for spelling, _, kind in self.pieces]
+
+
+def _word_pattern(pieces: Collection[str]) -> str:
+    """A pattern that cuts normalised text only where no piece can lie across, so that words can be remembered.
 
-def _word_pattern(pieces: dict[str, float]) -> str:
-    """A pattern that cuts normalised text only where no piece can lie across, so that words can be remembered."""
+    It cuts before a blank, and between a letter and any punctuation that no piece has next to a letter.
+    """
     if any(BLANK in piece.lstrip(BLANK) for piece in pieces):
         return "(?s).+"
-    breaks = BLANK if any("\n" in piece for piece in pieces) else BLANK + "\n"
-    return f"{BLANK}*[^{breaks}]+|{BLANK}+|\n"
+    letter, marks = COMMON_LETTER, set(string.punctuation + "\n")
+    stops = marks - {mark for piece in pieces for mark in re.findall(f"(?s)(?<={letter}).", piece)}
+    leads = marks - {mark for piece in pieces for mark in re.findall(f"(?s).(?={letter})", piece)}
+    stop, lead = (f"[{re.escape(''.join(sorted(chosen)))}]" if chosen else "(?!)" for chosen in (stops, leads))
+    return f"{BLANK}*(?:{letter}+(?={BLANK}|{stop})|{lead}+(?={letter})|[^{BLANK}]+)|{BLANK}+"
 
 
 def _encoder(serialized: bytes, pieces: list[tuple[str, float, int]], word_pattern: str, lattice: dict) -> Kernel:
