@@ -148,13 +148,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_verify(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's piece ids and their number, and whether decoding them gives its text back."""
     model = PieceModel.load(documents.sparkSession, vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
-    digested = documents.select("doc_id", "text", F.xxhash64(_whole_text()).alias("digest"))
-    return model.decode(model.encode(digested)).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (F.xxhash64("decoded") == F.col("digest")).alias("round_trip"),
-    )
+    encoded = model.encode(documents.select("doc_id", "text"))
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "round_trip")
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
