@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from wattloom.llm import queries
+from wattloom.llm.piece_search import LONGEST_IN_STEP
 from wattloom.llm.sentence_pieces import BYTE_PAIR, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
 from wattloom.llm.vocabulary_files import vocabulary_path
 
@@ -37,6 +38,7 @@ def test_a_byte_pair_model_gives_the_ids_of_the_library(spark):
     draw = random.Random(0)
     texts = [*ODD_TEXTS * 2, *("".join(draw.choices(PARTS, k=10)) for _ in range(2000))]
     texts += ["".join(chr(draw.randrange(0x3000)) for _ in range(15)) for _ in range(500)]
+    texts += [part * size for part in ("a", "=", " ", "the") for size in range(1, 2 * LONGEST_IN_STEP)]
     assert_like_the_library(spark, vocabulary_path(queries.PIECE_VOCABULARY), texts)
 
 
@@ -48,9 +50,19 @@ def test_random_scores_and_pieces_across_blanks(spark, tmp_path, model_type):
     pieces += [(piece, -draw.randrange(1, 1 << 12) / 256, NORMAL) for piece in [*"ab▁", *longer]]
     (tmp_path / "toy.model").write_bytes(model_file(pieces, model_type))
     texts = ["".join(draw.choices("aaabbb  z", k=draw.randrange(30))) for _ in range(1000)]
+    texts += ["".join(draw.choices("ab", k=size)) for size in range(2 * LONGEST_IN_STEP)]
     assert_like_the_library(spark, str(tmp_path / "toy.model"), texts)
 
 
+def test_a_table_of_nothing_but_empty_texts_has_no_pieces(spark):
+    assert_like_the_library(spark, vocabulary_path(queries.PIECE_VOCABULARY), [None, "", ""])
+
+
+def test_the_job_encodes_and_verifies_in_one_python_step(spark, capsys):
+    queries.encode_and_verify(documents(spark, ["Hello you"])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_odd_id_lists_and_no_rows(spark):
     model = PieceModel.load(spark, vocabulary_path(queries.PIECE_VOCABULARY))
     hello = SentencePieceProcessor(model_proto=model.serialized).encode("Hello you")

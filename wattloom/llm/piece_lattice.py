@@ -14,22 +14,10 @@ from wattloom.llm.batches import Memo
 
 UNKNOWN_PENALTY = 10.0
 ROOT = 0
-# Far fewer words begin differently than end differently, so the search over this many characters is remembered.
-SHARED_BEGINNING = 7
 
 Automaton = tuple[list[dict[str, int]], list[int], list[int], list[str | None]]
 # The states of a piece while it is merged from its characters: first symbol, last symbol, score of the next merge.
 History = list[tuple[str, str, float]]
-# The state of the automaton, and for each position so far the score of its best path and the last piece on it.
-Search = tuple[int, list[float], list[str]]
-
-
-def compile_lattice(scores: Mapping[str, float], is_byte_pair: bool) -> dict:
-    """The arguments of `Lattice` as plain values, to be built once and broadcast."""
-    if not is_byte_pair:
-        return {"scores": scores, "automaton": build_automaton(scores), "histories": None}
-    histories = {piece: history for piece in scores if (history := _merge_history(piece, scores))}
-    return {"scores": scores, "automaton": build_automaton(histories), "histories": histories}
 
 
 def build_automaton(pieces: Iterable[str]) -> Automaton:
@@ -59,35 +47,36 @@ def build_automaton(pieces: Iterable[str]) -> Automaton:
 
 
 class Lattice:
-    def __init__(self, scores: Mapping[str, float], automaton: Automaton, histories: Mapping[str, History] | None):
+    """A vocabulary's automaton and, for a byte-pair model, its merge histories, with the search over one text."""
+
+    def __init__(self, scores: Mapping[str, float], is_byte_pair: bool):
         self._scores = scores
-        self._automaton = automaton
-        self._histories = histories
-        self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self._may_follow = None if histories is None else Memo(self._stay_apart, 48 << 20)
-        self._begun = Memo(lambda beginning: self._advance((ROOT, [0.0], [""]), beginning), 16 << 20)
+        self.histories = None
+        if is_byte_pair:
+            self.histories = {piece: history for piece in scores if (history := _merge_history(piece, scores))}
+        self.automaton = build_automaton(self.histories if is_byte_pair else scores)
+        self.unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
 
     def segment(self, text: str) -> list[str]:
         """The pieces of normalised text. A character that no piece covers stands alone."""
-        _, _, last_pieces = self._advance(self._begun[text[:SHARED_BEGINNING]], text[SHARED_BEGINNING:])
-        pieces, end = [], len(text)
+        last_pieces, pieces, end = self._last_pieces(text), [], len(text)
         while end:
             pieces.append(last_pieces[end])
             end -= len(last_pieces[end])
         return pieces[::-1]
 
-    def _advance(self, search: Search, text: str) -> Search:
-        """Go on over more text. At each position, the output links list the pieces that end there, longest first."""
-        edges, failure, output, spelled = self._automaton
-        scores, may_follow = self._scores, self._may_follow
-        state, best_scores, last_pieces = search[0], search[1].copy(), search[2].copy()
+    def _last_pieces(self, text: str) -> list[str]:
+        """The last piece on the best path to each position. The output links list the candidates, longest first."""
+        edges, failure, output, spelled = self.automaton
+        scores, may_follow = self._scores, None if self.histories is None else Memo(self._stay_apart, 16 << 20)
+        state, best_scores, last_pieces = ROOT, [0.0], [""]
         for character in text:
             while state and character not in edges[state]:
                 state = failure[state]
             state = edges[state].get(character, ROOT)
 
             last = character
-            best = -inf if may_follow is not None or character in scores else best_scores[-1] + self._unknown_score
+            best = -inf if may_follow is not None or character in scores else best_scores[-1] + self.unknown_score
             match = state if spelled[state] else output[state]
             while match:
                 piece = spelled[match]
@@ -102,13 +91,13 @@ class Lattice:
                 match = output[match]
             best_scores.append(best)
             last_pieces.append(last)
-        return state, best_scores, last_pieces
+        return last_pieces
 
     def _stay_apart(self, pair: tuple[str, str]) -> bool:
         """Whether two neighbours both get complete before any merge across their boundary has its turn."""
         if not pair[0]:
             return True
-        left, right = (iter(self._histories.get(piece) or [(piece, piece, -inf)]) for piece in pair)
+        left, right = (iter(self.histories.get(piece) or [(piece, piece, -inf)]) for piece in pair)
         (_, last, left_score), (first, _, right_score) = next(left), next(right)
         while True:
             across = self._scores.get(last + first, -inf)

@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-import re
-import string
 import struct
 from collections import defaultdict
-from collections.abc import Collection
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wattloom.llm.batches import Kernel, Memo, offsets_of, text_or_empty, with_computed
-from wattloom.llm.piece_lattice import Lattice, compile_lattice
+from wattloom.llm.batches import Kernel, offsets_of, text_or_empty, with_computed
+from wattloom.llm.piece_search import PieceSearch, code_points
 from wattloom.llm.vocabulary_files import read_vocabulary_file
 
 BLANK = "▁"
 UNKNOWN_TEXT = " ⁇ "
-# The Latin, Greek and Cyrillic letters.
-COMMON_LETTER = "[A-Za-zÀ-ÖØ-öø-ɏΑ-ωА-я]"
+# A word is searched once per slice of this many bytes, however often it occurs there.
+ENCODING_BYTES = 2 << 20
+# The code points from which UTF-8 takes two, three and four bytes.
+LONGER_IN_UTF8 = (0x80, 0x800, 0x10000)
 
 # Field numbers and enumeration values of the model file, as in sentencepiece_model.proto.
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
@@ -68,11 +67,12 @@ class PieceModel:
         piece if the model has none for bytes. Rows are encoded one by one, without a shuffle.
         """
         scores = {spelling: score for spelling, score, kind in self.pieces if kind == NORMAL}
-        tables = (self.serialized, self.pieces, _word_pattern(scores), compile_lattice(scores, self.is_byte_pair))
+        # A broadcast refers to classes by name. Pickled this way they travel too, so executors need no install.
+        tables = cloudpickle.dumps((self.serialized, self.pieces, PieceSearch(scores, self.is_byte_pair)))
         shared = documents.sparkSession.sparkContext.broadcast((tables, self._surfaces()))
 
         def new_kernel() -> Kernel:
-            encode, decode = _encoder(*shared.value[0]), _decoder(*shared.value[1])
+            encode, decode = _encoder(*cloudpickle.loads(shared.value[0])), _decoder(*shared.value[1])
 
             def encode_and_check(texts: pa.Array) -> tuple:
                 (ids,) = encode(texts)
@@ -81,7 +81,8 @@ class PieceModel:
 
             return encode_and_check
 
-        return with_computed(documents, text_or_empty(text), "piece_ids array<int>, round_trip boolean", new_kernel)
+        schema = "piece_ids array<int>, round_trip boolean"
+        return with_computed(documents, text_or_empty(text), schema, new_kernel, ENCODING_BYTES)
 
     def decode(self, rows: DataFrame, *, ids: str = "piece_ids") -> DataFrame:
         """Add `decoded`, the text that the ids spell.
@@ -99,48 +100,50 @@ class PieceModel:
         return inner, [_surface(spelling.removeprefix(prefix), kind) for spelling, _, kind in self.pieces]
 
 
-def _word_pattern(pieces: Collection[str]) -> str:
-    """A pattern that cuts normalised text only where no piece can lie across, so that words can be remembered.
-
-    It cuts before a blank, and between a letter and any punctuation that no piece has next to a letter.
-    """
-    if any(BLANK in piece.lstrip(BLANK) for piece in pieces):
-        return "(?s).+"
-    letter, marks = COMMON_LETTER, set(string.punctuation + "\n")
-    stops = marks - {mark for piece in pieces for mark in re.findall(f"(?s)(?<={letter}).", piece)}
-    leads = marks - {mark for piece in pieces for mark in re.findall(f"(?s).(?={letter})", piece)}
-    stop, lead = (f"[{re.escape(''.join(sorted(chosen)))}]" if chosen else "(?!)" for chosen in (stops, leads))
-    return f"{BLANK}*(?:{letter}+(?={BLANK}|{stop})|{lead}+(?={letter})|[^{BLANK}]+)|{BLANK}+"
-
-
-def _encoder(serialized: bytes, pieces: list[tuple[str, float, int]], word_pattern: str, lattice: dict) -> Kernel:
+def _encoder(serialized: bytes, pieces: list[tuple[str, float, int]], search: PieceSearch) -> Kernel:
     normalize = SentencePieceProcessor(model_proto=serialized).normalize
-    split, segment = re.compile(word_pattern).findall, Lattice(**lattice).segment
-    packed = defaultdict(dict)
+    numbers = defaultdict(dict)
     for number, (spelling, _, kind) in enumerate(pieces):
-        packed[kind][spelling] = struct.pack("<i", number)
-    known, of_byte, (unknown,) = packed[NORMAL], packed[BYTE], packed[UNKNOWN].values()
-
-    def fall_back(character: str) -> bytes:
-        return b"".join(of_byte[f"<0x{byte:02X}>"] for byte in character.encode()) if of_byte else unknown
-
-    ids_of = Memo(lambda word: b"".join([known.get(piece) or fall_back(piece) for piece in segment(word)])).__getitem__
-
-    def encode_text(text: str) -> bytes:
-        ids = b"".join(map(ids_of, split(normalize(text))))
-        if of_byte:
-            return ids
-        runs = groupby(ids[at : at + 4] for at in range(0, len(ids), 4))
-        return b"".join(value if value == unknown else b"".join(run) for value, run in runs)
+        numbers[kind][spelling] = number
+    (unknown,) = numbers[UNKNOWN].values()
+    id_of_symbol = np.array([numbers[NORMAL].get(symbol, unknown) for symbol in search.symbols], np.int32)
+    id_of_byte = np.array([numbers[BYTE][f"<0x{byte:02X}>"] for byte in range(256)]) if numbers[BYTE] else None
+
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        offsets = offsets_of(pc.binary_length(words).to_numpy() // 4)
+        characters = np.frombuffer(words.buffers()[2], "<u4", offsets[-1])
+        symbols, positions = search.segment(characters, offsets)
+        ids = id_of_symbol[symbols]
+        if id_of_byte is not None:
+            foreign, counts = characters[positions[ids == unknown]], np.ones(len(ids), np.int64)
+            counts[ids == unknown] += np.searchsorted(LONGER_IN_UTF8, foreign, side="right")
+            ids, positions = np.repeat(ids, counts), np.repeat(positions, counts)
+            ids[ids == unknown] = id_of_byte[np.frombuffer(foreign.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        return pa.ListArray.from_arrays(np.searchsorted(positions, offsets), ids)
 
     def encode(texts: pa.Array) -> tuple:
-        encoded = [encode_text(text) if text else b"" for text in texts.to_pylist()]
-        offsets = offsets_of(np.array([len(ids) // 4 for ids in encoded]))
-        return (pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4")),)
+        normalized = [normalize(text) if text else "" for text in texts.to_pylist()]
+        characters, text_offsets = code_points("".join(normalized)), offsets_of(np.array([*map(len, normalized)]))
+        cuts = search.word_offsets(characters, text_offsets)
+        buffers = [None, pa.py_buffer(4 * cuts), pa.py_buffer(characters)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        per_word = encode_words(words.dictionary).take(words.indices)
+        ids, offsets = per_word.values.to_numpy(), per_word.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        if id_of_byte is None:
+            ids, offsets = _once_per_run(unknown, ids, offsets)
+        return (pa.ListArray.from_arrays(offsets, ids),)
 
     return encode
 
 
+def _once_per_run(value: int, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shorten every run of `value` within a list to one element."""
+    kept = np.ones(len(ids) + 1, bool)
+    kept[1:-1] = (ids[1:] != value) | (ids[:-1] != value)
+    kept[offsets] = True
+    return ids[kept[:-1]], offsets_of(kept[:-1])[offsets]
+
+
 def _decoder(inner: list[bytes], leading: list[bytes]) -> Kernel:
     """Decode by table lookup. A text's first piece that spells anything takes its form from `leading`."""
     surfaces = pa.array(inner + leading, pa.binary())
