@@ -1,14 +1,18 @@
 import random
 import struct
+import subprocess
+import sys
 from itertools import product
 
+import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from wattloom.llm import queries
-from wattloom.llm.piece_search import LONGEST_IN_STEP
+from wattloom.llm.piece_search import LONGEST_IN_STEP, PieceSearch, code_points
 from wattloom.llm.sentence_pieces import BYTE_PAIR, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
 from wattloom.llm.vocabulary_files import vocabulary_path
 
@@ -63,6 +67,13 @@ def test_the_job_encodes_and_verifies_in_one_python_step(spark, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_the_search_runs_where_the_library_is_not_installed():
+    search = PieceSearch({"a": -2.0, "b": -3.0, "ab": -1.0}, is_byte_pair=True)
+    sent = cloudpickle.dumps(lambda: search.segment(code_points("bab"), np.array([0, 3]))[0].tolist())
+    program = "import pickle, sys; sys.modules['wattloom'] = None; print(pickle.load(sys.stdin.buffer)())"
+    assert subprocess.check_output([sys.executable, "-c", program], input=sent).strip() == b"[1, 2]"
+
+
 def test_odd_id_lists_and_no_rows(spark):
     model = PieceModel.load(spark, vocabulary_path(queries.PIECE_VOCABULARY))
     hello = SentencePieceProcessor(model_proto=model.serialized).encode("Hello you")
