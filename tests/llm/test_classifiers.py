@@ -57,6 +57,27 @@ def test_toxic_texts_are_found_without_any_clean_example(spark):
     assert (found[500:][is_toxic[500:]] >= 0.5).mean() > 0.97
 
 
+def test_a_few_insults_are_found_in_a_long_text_and_long_clean_texts_are_left_alone(spark):
+    draw = random.Random(3)
+
+    def text(n_words: int, is_toxic: bool) -> str:
+        return " ".join([prose(draw, n_words), *draw.choices(INSULTS, k=4 * is_toxic)])
+
+    rows = documents(spark, [text(draw.choice([30, 100, 300, 1500]), number % 5 == 0) for number in range(1000)])
+    model = ToxicityModel.fit(rows, rows.where("doc_id % 10 = 0"), prior=0.2)
+    assert (model.weights >= 0).all()
+    is_toxic = [True, False] * 5
+    assert list(scores(model, documents(spark, [text(8000, toxic) for toxic in is_toxic])) >= 0.5) == is_toxic
+
+
+def test_columns_that_may_only_speak_for_the_positive_class_never_speak_against_it():
+    hidden = np.arange(1000) < 300
+    unlabelled = np.column_stack([hidden, ~hidden]).astype(float)
+    weights, bias = fit_non_negative(unlabelled[:100], unlabelled, prior=0.3, n_signs=2)
+    assert weights[0] > 0 == weights[1]
+    assert ((unlabelled @ weights + bias > 0) == hidden).all()
+
+
 def test_the_risk_correction_keeps_hidden_positives_from_being_learnt_as_negative():
     random_numbers = np.random.default_rng(2)
     hidden = np.arange(2000) < 1400

@@ -5,8 +5,14 @@ from collections.abc import Callable
 import numpy as np
 
 
-def descend(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, rate: float) -> np.ndarray:
-    """Follow `gradient` downhill from `start`, with a step size that falls from `rate` to nothing."""
+def descend(
+    gradient: Callable[[np.ndarray], np.ndarray],
+    start: np.ndarray,
+    steps: int,
+    rate: float,
+    floor: np.ndarray | None = None,
+) -> np.ndarray:
+    """Follow `gradient` downhill from `start`, never below `floor`, in steps that shrink from `rate` to nothing."""
     point, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
         slope = gradient(point)
@@ -14,4 +20,6 @@ def descend(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, ste
         square += 0.01 * (slope * slope - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         point -= rate * (1 - (step - 1) / steps) * direction
+        if floor is not None:
+            np.maximum(point, floor, out=point)
     return point

@@ -10,26 +10,36 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_non_negative(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, *, penalty: float = 1e-5, steps: int = 300
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    *,
+    n_signs: int = 0,
+    penalty: float = 2e-5,
+    steps: int = 300,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise `prior * R(positive, 1) + max(0, R(unlabelled, 0) - prior * R(positive, 0))`.
 
     R(rows, y) is the mean sigmoid loss of giving those rows the label y. The second term estimates the loss on the
     negative class, by taking out the positives that hide among the unlabelled rows. It can fall below zero only by
-    overfitting, and a step that finds it there climbs back instead of descending.
+    overfitting, so a step that finds it there follows the first term alone.
+
+    Each unit of weight costs `penalty`, which leaves the columns that explain nothing new at zero. The first `n_signs`
+    columns can only speak for the positive class, so their weights never fall below zero.
     """
     positive, unlabelled = (np.pad(rows, ((0, 0), (0, 1)), constant_values=1) for rows in (positive, unlabelled))
-    decay = np.append(np.full(positive.shape[1] - 1, penalty), 0)
+    is_sign = np.arange(positive.shape[1]) < n_signs
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         on_positive, on_unlabelled = (sigmoid(rows @ weights.astype(rows.dtype)) for rows in (positive, unlabelled))
+        of_penalty = penalty * np.append(np.where(is_sign, 1, np.sign(weights))[:-1], 0)
         of_positive_risk = -prior * _slope_of_mean(on_positive, positive)
-        of_negative_risk = _slope_of_mean(on_unlabelled, unlabelled) + of_positive_risk
         if on_unlabelled.mean() < prior * on_positive.mean():
-            return decay * weights - of_negative_risk
-        return decay * weights + of_positive_risk + of_negative_risk
+            return of_penalty + of_positive_risk
+        of_negative_risk = _slope_of_mean(on_unlabelled, unlabelled) + of_positive_risk
+        return of_penalty + of_positive_risk + of_negative_risk
 
-    weights = descend(gradient, np.zeros(len(decay)), steps, rate=0.1)
+    weights = descend(gradient, np.zeros(len(is_sign)), steps, rate=0.2, floor=np.where(is_sign, 0, -np.inf))
     return weights[:-1], float(weights[-1])
 
 

@@ -21,19 +21,26 @@ from wattloom.scratch import materialize
 
 SLOT_BITS = 22
 STEM_BYTES = (4, 5, 6, 7)
-SMOOTHING_WORDS = 100
-# A term must occur in this share of the confirmed documents, and stand out there by this z-score.
-MIN_SHARE, MIN_EVIDENCE = 0.005, 5.0
+# Differences in length count for little among texts of fewer words than this.
+SMOOTHING_WORDS = 200
+TYPICAL_WORDS = 300
+# A term must occur in this many and this share of the confirmed documents, and stand out there by this z-score.
+MIN_DOCUMENTS, MIN_SHARE, MIN_EVIDENCE = 3, 0.005, 3.0
 
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear model over the rates of `terms`, which are hashed words and word beginnings."""
+    """A linear model over the log counts of `terms`, which are hashed words and word beginnings, and the length.
+
+    No term has a negative weight, so abuse cannot be offset by friendly words. How much more evidence a long text
+    needs is learnt as `length_weight`; dividing by the length would hide a few insults in a long page.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
+    length_weight: float
     bias: float
 
     @classmethod
@@ -63,30 +70,32 @@ class ToxicityModel:
         terms = _telling_terms(toxic, corpus, n_documents, max_terms)
         if not len(terms):
             share = np.clip(prior, 1e-6, 1 - 1e-6)
-            return cls(terms, np.zeros(0), float(np.log(share / (1 - share))))
+            return cls(terms, np.zeros(0), 0.0, float(np.log(share / (1 - share))))
 
         positives = documents.sparkSession.sparkContext.broadcast(_described(toxic, terms).toArrow())
 
         def fit_bag(bag: pa.Table) -> pa.Table:
-            fitted = np.append(*fit_non_negative(_dense(positives.value, len(terms)), _dense(bag, len(terms)), prior))
+            positive, unlabelled = _dense(positives.value, len(terms)), _dense(bag, len(terms))
+            fitted = np.append(*fit_non_negative(positive, unlabelled, prior, n_signs=len(terms)))
             return pa.table({"index": np.arange(len(fitted)), "value": fitted})
 
-        bag_of = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "rates"), math.ceil(n_documents / bag_size))
+        bag_of = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "counts"), math.ceil(n_documents / bag_size))
         bags = _described(corpus, terms).withColumn("bag", bag_of).groupBy("bag")
         means = bags.applyInArrow(fit_bag, "index long, value double").groupBy("index").avg("value")
-        *weights, bias = (mean for _, mean in sorted(means.collect()))
-        return cls(terms, np.array(weights), bias)
+        *weights, length_weight, bias = (mean for _, mean in sorted(means.collect()))
+        return cls(terms, np.array(weights), length_weight, bias)
 
     def score(self, documents: DataFrame, *, text: str = "text") -> DataFrame:
         """Add `score`, from 0 to 1, for each whole text, without a shuffle. Null and empty texts get the bias alone."""
-        terms, weights, bias = self.terms, self.weights, self.bias
+        terms, weights, length_weight, bias = self.terms, self.weights, self.length_weight, self.bias
 
         def new_kernel() -> Kernel:
             column_of = _columns_of(terms)
 
             def score(texts: pa.Array) -> tuple:
-                owners, columns, rates = _rates(texts, column_of)
-                return (sigmoid(np.bincount(owners, rates * weights[columns], len(texts)) + bias),)
+                owners, columns, counts, n_words = _term_counts(texts, column_of)
+                evidence = np.bincount(owners, np.log1p(counts) * weights[columns], len(texts))
+                return (sigmoid(evidence + length_weight * _bounded_length(n_words) + bias),)
 
             return score
 
@@ -105,22 +114,21 @@ def _term_slots(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _telling_terms(toxic: DataFrame, corpus: DataFrame, n_documents: int, max_terms: int) -> np.ndarray:
-    """The slots that occur in a larger share of the toxic documents than of all, by a two-proportion z-score."""
+    """The sorted slots that are stronger in the toxic documents than in all, by a two-sample z-score."""
     n_toxic = toxic.count()
-    if not n_toxic:
-        return np.zeros(0, np.int64)
-    slots, in_toxic = _document_counts(toxic, at_least=MIN_SHARE * n_toxic)
-    _, in_corpus = _document_counts(corpus, among=slots)
-    pooled = (in_toxic + in_corpus) / (n_toxic + n_documents + 1)
-    excess = in_toxic / n_toxic - in_corpus / n_documents
-    evidence = excess / np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_documents))
-    best = np.argsort(-evidence, kind="stable")[:max_terms]
-    return slots[best[evidence[best] >= MIN_EVIDENCE]]
+    slots = _common_slots(toxic, at_least=max(MIN_DOCUMENTS, MIN_SHARE * n_toxic))
+    if not len(slots):
+        return slots
+    in_toxic, in_corpus = _strength_sums(toxic, slots), _strength_sums(corpus, slots)
+    mean, mean_square = (in_toxic + in_corpus) / (n_toxic + n_documents + 1)
+    excess = in_toxic[0] / n_toxic - in_corpus[0] / n_documents
+    evidence = excess / np.sqrt((mean_square - mean**2) * (1 / n_toxic + 1 / n_documents))
+    best = np.argsort(-evidence.round(9), kind="stable")[:max_terms]
+    return np.sort(slots[best[evidence[best] >= MIN_EVIDENCE]])
 
 
-def _document_counts(rows: DataFrame, at_least: float = 1, among: np.ndarray | None = None) -> list[np.ndarray]:
-    """The sorted slots, out of a fixed number of them, that occur in enough texts, and in how many they do."""
-    wanted = rows.sparkSession.sparkContext.broadcast(among)
+def _common_slots(rows: DataFrame, at_least: float) -> np.ndarray:
+    """The sorted slots, out of a fixed number of them, that occur in enough texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SLOT_BITS, np.int32)
@@ -128,11 +136,36 @@ def _document_counts(rows: DataFrame, at_least: float = 1, among: np.ndarray | N
             pairs = np.concatenate([owner << SLOT_BITS | slot for owner, slot in _term_slots(Words.folded(texts))])
             pairs.sort()
             np.add.at(counts, pairs[run_starts(pairs)] & len(counts) - 1, np.int32(1))
-        slots = np.flatnonzero(counts) if wanted.value is None else wanted.value[counts[wanted.value] > 0]
+        slots = np.flatnonzero(counts)
         yield pa.record_batch({"slot": slots, "n": counts[slots]})
 
     totals = map_batches(rows.select("text"), count, "slot long, n int").groupBy("slot").agg(F.sum("n").alias("n"))
-    return [column.to_numpy() for column in totals.where(F.col("n") >= at_least).toArrow().sort_by("slot").columns]
+    return np.sort(totals.where(F.col("n") >= at_least).select("slot").toArrow()["slot"].to_numpy())
+
+
+def _strength_sums(rows: DataFrame, slots: np.ndarray) -> np.ndarray:
+    """For each slot, the sums over all texts of its strength (first row) and of the square of that (second row).
+
+    Strength is the log of a count relative to the root of the text's length. A long text holds rare words by chance,
+    and would otherwise make them all look as telling as a stem that a short one keeps coming back to.
+    """
+    wanted = rows.sparkSession.sparkContext.broadcast(slots)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column_of, (total, square) = _columns_of(wanted.value), np.zeros((2, len(wanted.value)))
+        for texts in (texts for batch in batches for texts in slices(batch["text"])):
+            owners, columns, counts, n_words = _term_counts(texts, column_of)
+            strengths = np.log1p(counts / np.sqrt(1 + n_words / SMOOTHING_WORDS)[owners])
+            np.add.at(total, columns, strengths)
+            np.add.at(square, columns, strengths * strengths)
+        found = np.flatnonzero(total)
+        yield pa.record_batch({"column": found, "total": total[found], "square": square[found]})
+
+    by_task = map_batches(rows.select("text"), add_up, "column long, total double, square double")
+    found, *totals = (column.to_numpy() for column in by_task.groupBy("column").sum("total", "square").toArrow())
+    sums = np.zeros((2, len(slots)))
+    sums[:, found] = totals
+    return sums
 
 
 def _columns_of(terms: np.ndarray) -> np.ndarray:
@@ -142,35 +175,41 @@ def _columns_of(terms: np.ndarray) -> np.ndarray:
     return column_of
 
 
-def _rates(texts: pa.Array, column_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts, columns and the term's occurrences per hundred words, damped for very short texts and very high rates."""
+def _term_counts(texts: pa.Array, column_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text, column and count of each term that occurs, and the number of words in each text."""
     words, cells = Words.folded(texts), []
     for owners, slots in _term_slots(words):
         columns = column_of[slots]
         found = np.flatnonzero(columns)
         cells.append((owners[found] << SLOT_BITS) + columns[found] - 1)
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    owners, columns = np.divmod(cells, 1 << SLOT_BITS)
-    return owners, columns, np.log1p(100 * counts / (words.counts[owners] + SMOOTHING_WORDS), dtype=np.float32)
+    return cells >> SLOT_BITS, cells & (1 << SLOT_BITS) - 1, counts, words.counts
+
+
+def _bounded_length(n_words: np.ndarray) -> np.ndarray:
+    """0 for an empty text and 1 for a typical one. It stays below 2, so no amount of padding outweighs the terms."""
+    return 2 * n_words / (n_words + TYPICAL_WORDS)
 
 
 def _described(rows: DataFrame, terms: np.ndarray) -> DataFrame:
-    """Replace each text by the `columns` and `rates` of the terms that it holds."""
+    """Replace each text by `n_words` and the `columns` and `counts` of the terms that it holds."""
 
-    def describe(texts: pa.Array, column_of: np.ndarray) -> list[pa.Array]:
-        owners, columns, rates = _rates(texts, column_of)
-        return [lists_of(values, owners, len(texts)) for values in (columns, rates)]
+    def describe(texts: pa.Array, column_of: np.ndarray) -> tuple:
+        owners, columns, counts, n_words = _term_counts(texts, column_of)
+        return lists_of(columns, owners, len(texts)), lists_of(counts, owners, len(texts)), n_words
 
     def new_kernel() -> Kernel:
         return partial(describe, column_of=_columns_of(terms))
 
-    return with_computed(rows, F.col("text"), "columns array<int>, rates array<float>", new_kernel).drop("text")
+    schema = "columns array<int>, counts array<int>, n_words long"
+    return with_computed(rows, F.col("text"), schema, new_kernel).drop("text")
 
 
 def _dense(described: pa.Table, n_terms: int) -> np.ndarray:
-    """The rates as a matrix, in an order of rows that does not depend on their arrival."""
+    """The log counts and then the length as a matrix, in an order of rows that does not depend on their arrival."""
     ordered = described.sort_by("doc_id").combine_chunks()
-    columns, rates = (pc.list_flatten(ordered[name]).to_numpy() for name in ("columns", "rates"))
-    matrix = np.zeros((len(ordered), n_terms), np.float32)
-    matrix[pc.list_parent_indices(ordered["columns"]).to_numpy(), columns] = rates
+    columns, counts = (pc.list_flatten(ordered[name]).to_numpy() for name in ("columns", "counts"))
+    matrix = np.zeros((len(ordered), n_terms + 1), np.float32)
+    matrix[pc.list_parent_indices(ordered["columns"]).to_numpy(), columns] = np.log1p(counts)
+    matrix[:, n_terms] = _bounded_length(ordered["n_words"].to_numpy())
     return matrix
