@@ -35,21 +35,31 @@ def with_blocks(numbered: DataFrame, folds: int = FOLDS, gap: int = 0) -> DataFr
     `block` j after training on the first `n_train` rows: all before the block, less the `gap`. Series
     with fewer rows than blocks drop out.
     """
-    rows = F.col("series_rows")
-    blocks_behind = F.floor((rows - 1 - F.col("pos")) / F.greatest(F.floor(rows / (folds + 1)), F.lit(1)))
-    block = F.col("block")
+    rows, block = F.col("series_rows"), F.col("block")
     return (
         numbered.where(rows > folds)
-        .withColumn("block", F.greatest(folds - blocks_behind, F.lit(0)).cast("int"))
+        .withColumn("block", _block_at(F.col("pos"), folds))
         .withColumn("n_train", F.greatest(F.when(block > 0, block_start(block, rows, folds) - gap), F.lit(0)))
     )
 
 
-def training_sets(blocked: DataFrame, fold_column: str, folds: int = FOLDS, gap: int = 0) -> DataFrame:
-    """Repeat each row for every fold that trains on it.
+def with_first_fold(blocked: DataFrame, fold_column: str, folds: int = FOLDS, gap: int = 0) -> DataFrame:
+    """Add the first fold that trains on each row; all later folds do too. Rows that none trains on drop out.
 
     A `gap` withholds that many rows before each test block. With a gap of one horizon, no training
     target lies after the first tested origin.
     """
-    repeated = blocked.withColumn(fold_column, F.expr(f"explode(sequence(1, {folds}))"))
-    return repeated.where(F.col("pos") + gap < block_start(F.col(fold_column), F.col("series_rows"), folds))
+    first = _block_at(F.col("pos") + gap, folds) + 1
+    return blocked.withColumn(fold_column, first).where(F.col(fold_column) <= folds)
+
+
+def training_sets(blocked: DataFrame, fold_column: str, folds: int = FOLDS, gap: int = 0) -> DataFrame:
+    """Repeat each row for every fold that trains on it; see `with_first_fold`."""
+    from_first = F.explode(F.sequence(fold_column, F.lit(folds)))
+    return with_first_fold(blocked, fold_column, folds, gap).withColumn(fold_column, from_first)
+
+
+def _block_at(position: Column, folds: int) -> Column:
+    rows = F.col("series_rows")
+    blocks_behind = F.floor((rows - 1 - position) / F.greatest(F.floor(rows / (folds + 1)), F.lit(1)))
+    return F.greatest(folds - blocks_behind, F.lit(0)).cast("int")
