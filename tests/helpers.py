@@ -103,3 +103,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in floats:
         assert actual[name].is_null().equals(expected[name].is_null()), f"{name} is null in other rows"
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-7, err_msg=name)
+
+
+def shuffled(collected: DataFrame) -> list[tuple[int, int]]:
+    """The rows and the uncompressed bytes of each shuffle that collecting a frame took."""
+    found, plans = {}, [collected._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            plans.append(plan.plan())
+        elif plan.nodeName() == "Exchange":
+            found[plan.id()] = tuple(plan.longMetric(name).value() for name in ("shuffleRecordsWritten", "dataSize"))
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return list(found.values())

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import local_date
 from wattloom.market import AREA, ZONE
+from wattloom.operators.cells import FENCE_TOLERANCE, QUARTILES, WHISKER_REACH, Cells
 from wattloom.operators.series import Series
 
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-WHISKER_REACH = 1.5
-FENCE_TOLERANCE = 1e-9
 HOLIDAY_MARKER_HEIGHT = 1.01
 HIGHEST_SCALE_START = 40.0
 NO_COLOR = "all"
@@ -124,7 +122,8 @@ def boxes_of_measures(series: Series, by: Sequence[str], measures: Sequence[str]
 def cube(df: DataFrame, dimensions: Sequence[str], measures: Sequence[str], keys: Sequence[str] = AREA) -> DataFrame:
     """Count and mean of each measure `y` by every dimension `x` and every pair (`color`, `x`), with values as text.
 
-    Single dimensions also get their box. Pairs are aggregated for all measures at once and only then made long.
+    Single dimensions also get their box. Rows are gathered by series or block before they are multiplied, so only
+    summaries are shuffled after that. Pairs are aggregated for all measures at once and only then made long.
     """
     if not dimensions or not measures:
         raise ValueError("A cube needs at least one dimension and one measure.")
@@ -132,19 +131,24 @@ def cube(df: DataFrame, dimensions: Sequence[str], measures: Sequence[str], keys
     def axis(role: str, name: str) -> list[Column]:
         return [F.lit(name).alias(role), F.col(name).cast("string").alias(f"{role}_value")]
 
-    def by_single(rows: DataFrame) -> DataFrame:
-        along = rows.select(*keys, "ts", *measures, F.inline(F.array(*(F.struct(*axis("x", x)) for x in dimensions))))
-        return along.unpivot([*keys, "ts", "x", "x_value"], list(measures), "y", "value")
-
     group = [*keys, "x", "x_value", "color", "color_value"]
-    series = Series.of(df, keys).transform(by_single)
-    singles = boxes(series, ["x", "x_value", "y"], "value", also=[F.avg("value").alias("mean")])
-    summary = singles.withColumns({"color": F.lit(NO_COLOR), "color_value": F.lit(NO_COLOR)})
-    if pairs := [F.struct(*axis("x", x), *axis("color", color)) for color, x in combinations(dimensions, 2)]:
-        means = [F.struct(F.lit(y).alias("y"), F.count(y).alias("n"), F.avg(y).alias("mean")) for y in measures]
-        cells = df.select(*keys, *measures, F.inline(F.array(*pairs))).dropna(subset=["x_value", "color_value"])
-        wide = cells.groupBy(*group).agg(F.array(*means).alias("means"))
-        summary = summary.unionByName(wide.select(*group, F.inline("means")).where("n > 0"), allowMissingColumns=True)
+    pairs = [F.struct(*axis("x", x), *axis("color", color)) for color, x in combinations(dimensions, 2)]
+    means = [F.struct(F.lit(y).alias("y"), F.count(y).alias("n"), F.avg(y).alias("mean")) for y in measures]
+
+    def with_pairs(boxed: DataFrame, rows: DataFrame) -> DataFrame:
+        uncolored = dict.fromkeys(["color", "color_value"], F.lit(NO_COLOR))
+        singles = boxed.withColumns(uncolored | {"mean": F.expr("total / n")})
+        if not pairs:
+            return singles
+        paired = rows.select(*keys, *measures, F.inline(F.array(*pairs))).dropna(subset=["x_value", "color_value"])
+        wide = paired.groupBy(*group).agg(F.array(*means).alias("means"))
+        return singles.unionByName(wide.select(*group, F.inline("means")).where("n > 0"), allowMissingColumns=True)
+
+    cells = Cells(keys, dimensions, measures)
+    series = Series.of(df.select(*dict.fromkeys([*keys, "ts", *dimensions, *measures])), keys)
+    summary = series.summarize(
+        lambda rows: with_pairs(cells.boxes(rows), rows), lambda rows: with_pairs(cells.boxes_of_blocks(rows), rows)
+    )
     return summary.select(*group, "y", "n", "mean", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
 
 
