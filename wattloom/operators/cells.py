@@ -110,7 +110,8 @@ def _box(values: np.ndarray, bounds: Sequence[float] | None = None) -> tuple:
     reach = (q3 - q1) * WHISKER_REACH + FENCE_TOLERANCE
     inside = values[values.searchsorted(q1 - reach) : values.searchsorted(q3 + reach, "right")]
     whiskers = (inside[0], inside[-1]) if len(inside) else (None, None)
-    return len(values), values.sum(), q1, median, q3, *whiskers, len(values) - len(inside)
+    # A running total rounds as Spark's own sum of the sorted values does.
+    return len(values), values.cumsum()[-1], q1, median, q3, *whiskers, len(values) - len(inside)
 
 
 def _bounds(lowest: np.ndarray, highest: np.ndarray, sizes: np.ndarray) -> np.ndarray:
