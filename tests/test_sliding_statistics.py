@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -60,3 +61,13 @@ def test_exponential_mean_is_the_same_however_the_series_is_cut(values, span, pi
 @given(series)
 def test_exponential_mean_of_span_three_treats_gaps_like_any_other(values):
     np.testing.assert_allclose(running_mean(values, 3), brute_force.exponential_means(values, 3), atol=1e-9)
+
+
+@pytest.mark.parametrize("size", [1, 24, 25, 168, 336])
+def test_long_windows_get_exact_medians_from_one_sort_of_their_shared_values(monkeypatch, size):
+    values = np.random.default_rng(size).normal(size=2003).round(2)
+    values[[3, 900]] = np.nan
+    expected, sort, sorted_values = brute_force.windowed(values, size, np.median), np.sort, []
+    monkeypatch.setattr(np, "sort", lambda windows: sorted_values.append(windows.size) or sort(windows))
+    np.testing.assert_array_equal(sliding_median(values, size), expected)
+    assert len(sorted_values) == 1 and sorted_values[0] < 10 * len(values)
